@@ -1,0 +1,64 @@
+"""The report's KPIs under many parameters at once, from one pass over the ledger and the plan."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from budgetweave.functions.months import each_month, month_index, month_index_of, posted_in
+from budgetweave.operators.joins import stack
+from budgetweave.operators.ledger import in_flows, monthly_actuals
+from budgetweave.operators.plan import EDITION, map_plan
+from budgetweave.operators.reconcile import Sources, reconcile
+from budgetweave.operators.report import kpi_totals
+from budgetweave.scope import DEFAULT_CHART, Chart
+
+
+def kpis_by_edition(
+    ledger: DataFrame,
+    plan: DataFrame,
+    mapping: DataFrame,
+    forecast: DataFrame,
+    chart: Chart = DEFAULT_CHART,
+) -> DataFrame:
+    """The KPIs for every snapshot and year in the plan, and every ``month_end``.
+
+    ``forecast`` is on report keys and has the ``year_num`` it applies to.
+    """
+    plan = plan.where(F.col("snapshot_name").isNotNull() & F.col("year_num").isNotNull())
+    editions = plan.select(*EDITION).distinct()
+    sources = Sources.of(
+        map_plan(plan, mapping, by=EDITION),
+        monthly_actuals(ledger, None, chart, by=["year_num"]).join(editions, "year_num"),
+        forecast.join(editions, "year_num"),
+    )
+    # The bare editions give twelve rows of zeros even where nothing counts.
+    rows = stack(reconcile(sources, by=EDITION), editions)
+    counted = rows.withColumn("month_end", each_month(F.greatest("month_num", F.lit(1))))
+    return kpi_totals(counted, by=[*EDITION, "month_end"])
+
+
+def kpis_as_loaded(
+    ledger: DataFrame,
+    mapped_plan: DataFrame,
+    forecast: DataFrame,
+    year: int,
+    chart: Chart = DEFAULT_CHART,
+) -> DataFrame:
+    """The full-year KPIs at the end of each ``as_of_month``, from the rows loaded by then."""
+    arrival = F.greatest(month_index_of("loaded_at") - month_index(year, 0), F.lit(1)).cast("int")
+    month = F.trunc("posting_date", "month")
+    arrivals = (
+        in_flows(ledger.where(posted_in(year) & (arrival <= 12)), chart)
+        .groupBy("level1", "level3", "level4", month.alias("posting_date"), arrival.alias("arrival"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    known = arrivals.withColumn("as_of_month", each_month(F.col("arrival")))
+    sources = Sources.of(
+        mapped_plan.withColumn("as_of_month", each_month()),
+        monthly_actuals(known, year, chart, by=["as_of_month"]),
+        forecast.withColumn("as_of_month", each_month()),
+    )
+    calendar = ledger.sparkSession.range(1).select(each_month().alias("as_of_month"))
+    rows = stack(reconcile(sources, by=["as_of_month"]), calendar)
+    twelve_rows = Window.orderBy("as_of_month")
+    change = F.col("net_result") - F.lag("net_result").over(twelve_rows)
+    return kpi_totals(rows, by=["as_of_month"]).withColumn("net_change", change)
