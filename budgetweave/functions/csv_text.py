@@ -8,7 +8,7 @@ quantifiers are possessive, which keeps matching linear in the length of a line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from budgetweave.functions.text import empty_to_null, strip
+from budgetweave.functions.text import empty_to_null
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -23,13 +23,14 @@ def split_lines(text: Column | str) -> Column:
 
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but white space."""
-    return strip(line) != ""
+    return line.rlike(r"(?U)\S")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if the quoting is broken."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields)
 
 
 def field_value(field: Column) -> Column:

@@ -33,6 +33,15 @@ def total_if(condition: Column, amount: str) -> Column:
     return total(F.when(condition, F.col(amount)))
 
 
+def month_total(amount: str, month: int) -> Column:
+    """Aggregate: the :func:`total` of one ``month_num``.
+
+    A row of a wide table feeds only a few of its many sums. ``FILTER``, which only SQL text offers,
+    lets it skip the others instead of adding a null to each.
+    """
+    return F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE month_num = {month}), 0) AS {_TOTAL})")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A double quotient, null if the denominator is 0. Decimal division would keep six places."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

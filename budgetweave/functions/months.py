@@ -34,6 +34,12 @@ def each_month(first: Column | int = 1) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(12), F.lit(1)))
 
 
+def by_month(value: str) -> Column:
+    """Aggregate: an array of a column's sums by ``month_num``, null for a month without rows."""
+    sums = ", ".join(f"sum({value}) FILTER (WHERE month_num = {month})" for month in MONTHS)
+    return F.expr(f"array({sums})")
+
+
 def month_index(year: Column | int, month: Column | int) -> Column:
     """Months on one scale across years, so that a difference counts calendar months."""
     return F.lit(year).cast("long") * 12 + month - 1

@@ -34,7 +34,11 @@ def whole_number(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """All runs of letters in the text, in lower case and without Portuguese accents."""
-    unmarked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\p{M}", "")
-    plain = F.translate(unmarked, "áàâãçéêíóôõúü", "aaaaceeiooouu")
-    return F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)
+    """All runs of letters in the text, in lower case; none for a missing text."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_remove(F.split(lowered, r"[^\p{L}\p{M}]+"), "")
+
+
+def without_accents(text: Column | str) -> Column:
+    """The text in lower case without Portuguese accents, be they composed or not."""
+    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), "áàâãçéêíóôõúü", "aaaaceeiooouu")

@@ -6,18 +6,17 @@ Both models see the data only through :func:`known_at_midyear`, which is where t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetweave.functions.money import total_if
-from budgetweave.functions.months import each_month, first_day
+from budgetweave.functions.months import by_month, each_month, first_day
 from budgetweave.models.linear import clipped, fit_probability, fit_value
-from budgetweave.operators.joins import join_on, stack
-from budgetweave.operators.plan import EDITION, edition
+from budgetweave.operators.joins import stack
+from budgetweave.operators.plan import EDITION, budget_lines, edition
 from budgetweave.operators.plan_versions import snapshots_in_force
-from budgetweave.operators.units import CELL, PAIR
+from budgetweave.operators.units import CELL, PAIR, attributed
+from budgetweave.scope import EXPENSE, Scope
 from budgetweave.sources.workspace import materialize
 
 MIDYEAR = 6
 
-_PAIR_YEAR = (*PAIR, "year_num")
 # Months with spending that make a half year regular, and a whole year fit to show a seasonal shape.
 _REGULAR_HALF_YEAR = 4
 _REGULAR_YEAR = 9
@@ -25,24 +24,28 @@ _REGULAR_YEAR = 9
 _LOG_LIMIT = 0.5
 
 
-def known_at_midyear(budget: DataFrame, spending: DataFrame, year: int, snapshot: str) -> DataFrame:
-    """``planned`` and ``actual`` by pair, year and month, as known at the end of June of ``year``.
+def known_at_midyear(
+    plan: DataFrame, targets: DataFrame, expenses: DataFrame, scope: Scope
+) -> DataFrame:
+    """One row per pair and year, with what was known of it at the end of June of the year in scope.
 
-    ``budget`` and ``spending`` cover all years. ``year`` is planned by ``snapshot``, and each earlier
-    year by the snapshot it began with. An amount is null where there are no rows.
+    That year is planned by the snapshot in scope, and each earlier year by the one it began with.
+    ``planned`` and ``actual`` are arrays of twelve, with null for a month without rows. They count
+    whole cents, which doubles add up exactly and so in the same way on every run.
     """
-    key = [*_PAIR_YEAR, "month_num"]
-    up_to_year = budget.where(F.col("year_num") <= year)
-    plans = materialize(up_to_year.groupBy("snapshot_name", *key).agg(F.sum("amount").alias("amount")))
-    opening = snapshots_in_force(plans).where((F.col("month_num") == 1) & (F.col("year_num") < year))
-    planned = stack(plans.join(opening, list(EDITION), "left_semi"), edition(plans, snapshot, year))
-    spent = spending.where(F.col("posting_date") < first_day(year, MIDYEAR + 1))
+    earlier = snapshots_in_force(plan.where(F.col("year_num") < scope.year))
+    opening = materialize(earlier.where(F.col("month_num") == 1))
+    known_plan = stack(
+        plan.join(opening, list(EDITION), "left_semi"), edition(plan, scope.snapshot, scope.year)
+    )
+    spent = expenses.where(F.col("posting_date") < first_day(scope.year, MIDYEAR + 1))
+    cents = F.rint(F.col("amount").cast("double") * 100)
     both = stack(
-        planned.select(*key, F.col("amount").alias("planned")),
-        spent.select(*key, F.col("amount").alias("actual")),
+        budget_lines(known_plan, targets, [EXPENSE]).withColumn("planned", cents),
+        spent.withColumn("actual", cents),
     )
-    sums = [F.sum(name).alias(name) for name in ("planned", "actual")]
-    return materialize(both.groupBy(*key).agg(*sums))
+    pair_years = attributed(both).groupBy(*PAIR, "year_num")
+    return materialize(pair_years.agg(*(by_month(v).alias(v) for v in ("planned", "actual"))))
 
 
 def second_half_forecast(known: DataFrame, year: int) -> DataFrame:
@@ -52,94 +55,113 @@ def second_half_forecast(known: DataFrame, year: int) -> DataFrame:
     earlier years then corrects that for what the plan expects and for last year's level. A pair that
     spends only now and then is given its monthly mean.
     """
-    seasons = materialize(_seasonal_shapes(known.where(F.col("year_num") < year)))
-
-    def adjusted(rows: DataFrame) -> DataFrame:
-        seasonal = rows.join(seasons, ["group_name", "month_num"], "left").fillna(0, ["season"])
-        logs = {f"log_{name}": F.log(name) - F.col("season") for name in ("planned", "actual")}
-        return seasonal.withColumns(logs)
-
-    half_years = _half_year_levels(adjusted(known)).withColumn("month_num", each_month(MIDYEAR + 1))
-    months = adjusted(half_years.join(known, [*_PAIR_YEAR, "month_num"], "left"))
+    is_past, is_current = F.col("year_num") < year, F.col("year_num") == year
+    is_regular = _active_months(MIDYEAR) >= _REGULAR_HALF_YEAR
+    shapes = materialize(_seasonal_shapes(known.where(is_past)))
+    levels = materialize(_levels(known.where(is_regular), shapes))
+    months = levels.withColumn("month_num", each_month(MIDYEAR + 1))
 
     level = F.col("level")
-    features = [
-        clipped(difference, _LOG_LIMIT)
-        for difference in (
-            F.col("late_plan") - F.col("early_plan"),
-            F.col("log_planned") - F.col("late_plan"),
-            F.col("early_plan") - level,
-            F.col("last_year_level") - level,
-        )
+    log_planned, log_actual, season = (
+        F.element_at(name, F.col("month_num")) for name in ("log_planned", "log_actual", "shape")
+    )
+    differences = [
+        F.col("late_plan") - F.col("early_plan"),
+        log_planned - F.col("late_plan"),
+        F.col("early_plan") - level,
+        F.col("last_year_level") - level,
     ]
-    is_regular = F.col("active_months") >= _REGULAR_HALF_YEAR
-    examples = months.where((F.col("year_num") < year) & is_regular & (F.col("actual") > 0))
-    correction = fit_value(examples, features, clipped(F.col("log_actual") - level, _LOG_LIMIT))
-    modelled = F.exp(level + F.col("season") + correction)
-    predicted = F.when(is_regular, modelled).otherwise(F.col("early_spent").cast("double") / MIDYEAR)
-    return months.where(F.col("year_num") == year).select(*CELL, predicted.alias("predicted"))
+    correction = fit_value(
+        months.where(is_past & log_actual.isNotNull()),
+        [clipped(difference, _LOG_LIMIT) for difference in differences],
+        clipped(log_actual - level, _LOG_LIMIT),
+    )
+
+    modelled = months.withColumn("cents", F.exp(level + F.zeroifnull(season) + correction))
+    averaged = (
+        known.where(~is_regular & F.exists(_first("actual", MIDYEAR), F.isnotnull))
+        .withColumn("cents", _sum(_first("actual", MIDYEAR)) / MIDYEAR)
+        .withColumn("month_num", each_month(MIDYEAR + 1))
+    )
+    predicted = (F.col("cents") / 100).alias("predicted")
+    return stack(modelled, averaged).where(is_current).select(*CELL, predicted)
 
 
 def _seasonal_shapes(past: DataFrame) -> DataFrame:
-    """Per group and month, the median log ratio of a pair's spending to its mean of that year.
+    """Each group's ``shape``: by month, the median log ratio of a pair's spending to its year's.
 
     Ratios are kept to two decimals, so an exact median needs only a small table of counts.
     """
-    pair_year = Window.partitionBy(*_PAIR_YEAR)
-    offset = F.log("actual") - F.avg(F.log("actual")).over(pair_year)
+    logs = F.transform("actual", F.ln)
     return (
-        past.where(F.col("actual") > 0)
-        .withColumns({"offset": F.round(offset, 2), "months": F.count("*").over(pair_year)})
-        .where(F.col("months") >= _REGULAR_YEAR)
-        .groupBy("group_name", "month_num")
-        .agg(F.median("offset").alias("season"))
+        past.where(_active_months(12) >= _REGULAR_YEAR)
+        .withColumn("mean", _sum(logs) / _active_months(12))
+        .select("group_name", "mean", F.posexplode(logs).alias("index", "log_actual"))
+        .groupBy("group_name", (F.col("index") + 1).alias("month_num"))
+        .agg((F.median(F.rint((F.col("log_actual") - F.col("mean")) * 100)) / 100).alias("season"))
+        .groupBy("group_name")
+        .agg(by_month("season").alias("shape"))
     )
 
 
-def _half_year_levels(adjusted: DataFrame) -> DataFrame:
-    """For each pair and year with early postings, median log levels of its spending and its plan."""
-    early = F.col("month_num") <= MIDYEAR
+def _levels(pair_years: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add the logs of plan and spending without the seasonal shape, and their median levels."""
+
+    def adjusted(amounts: str) -> Column:
+        return F.transform(amounts, lambda v, index: F.ln(v) - F.zeroifnull(F.col("shape")[index]))
+
     year_before = Window.partitionBy(*PAIR).orderBy("year_num").rangeBetween(-1, -1)
     return (
-        adjusted.groupBy(*_PAIR_YEAR)
-        .agg(
-            F.sum(F.when(early, F.col("actual"))).alias("early_spent"),
-            F.count(F.when(early, F.col("log_actual"))).alias("active_months"),
-            F.median(F.when(early, F.col("log_actual"))).alias("level"),
-            F.median("log_actual").alias("year_level"),
-            F.median(F.when(early, F.col("log_planned"))).alias("early_plan"),
-            F.median(F.when(~early, F.col("log_planned"))).alias("late_plan"),
+        pair_years.join(shapes, "group_name", "left")
+        .withColumns({"log_planned": adjusted("planned"), "log_actual": adjusted("actual")})
+        .drop("planned", "actual")
+        .withColumns(
+            {
+                "level": _median(_first("log_actual", MIDYEAR)),
+                "early_plan": _median(_first("log_planned", MIDYEAR)),
+                "late_plan": _median(F.slice("log_planned", MIDYEAR + 1, 12)),
+                "last_year_level": F.max(_median(F.col("log_actual"))).over(year_before),
+            }
         )
-        .withColumn("last_year_level", F.max("year_level").over(year_before))
-        .where(F.col("early_spent").isNotNull())
     )
 
 
 def overrun_risk(known: DataFrame, year: int, month: int) -> DataFrame:
-    """The ``risk`` that a pair with a positive budget up to ``month`` has exceeded it by then."""
-    early, due = F.col("month_num") <= min(month, MIDYEAR), F.col("month_num") <= month
-    pair_years = (
-        known.groupBy(*_PAIR_YEAR)
-        .agg(
-            total_if(early, "planned").alias("early_budget"),
-            total_if(early, "actual").alias("early_spent"),
-            total_if(due, "planned").alias("budget"),
-            total_if(due, "actual").alias("spent"),
-            F.count_if(early & (F.col("actual") > 0)).alias("active_months"),
-        )
-        .where(F.col("budget") > 0)
+    """For each pair of ``year``, the ``risk`` that its spending is over budget after ``month``."""
+    seen = min(month, MIDYEAR)
+    pair_years = known.select(
+        *PAIR,
+        "year_num",
+        (_active_months(seen) / seen).alias("regularity"),
+        _sum(_first("planned", seen)).alias("early_budget"),
+        _sum(_first("actual", seen)).alias("early_spent"),
+        _sum(_first("planned", month)).alias("budget"),
+        _sum(_first("actual", month)).alias("spent"),
     )
     pace, used = _log_ratio("early_spent", "early_budget"), _log_ratio("early_spent", "budget")
-    features = [
-        clipped(pace, 1.0),
-        clipped(pace, 0.2),
-        clipped(used, 1.0),
-        F.col("active_months") / MIDYEAR,
-    ]
-    examples = pair_years.where(F.col("year_num") < year)
+    features = [clipped(pace, 1.0), clipped(pace, 0.2), clipped(used, 1.0), F.col("regularity")]
+    examples = pair_years.where((F.col("year_num") < year) & (F.col("budget") > 0))
     risk = fit_probability(examples, features, F.col("spent") > F.col("budget"))
     return pair_years.where(F.col("year_num") == year).select(*PAIR, risk.alias("risk"))
 
 
+def _first(months: str, count: int) -> Column:
+    return F.slice(months, 1, count)
+
+
+def _active_months(count: int) -> Column:
+    return F.size(F.filter(_first("actual", count), lambda amount: amount > 0))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
+
+
+def _median(values: Column) -> Column:
+    ordered = F.sort_array(F.array_compact(values))
+    size = F.size(ordered)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
 def _log_ratio(part: str, whole: str) -> Column:
     return F.log1p(F.greatest(part, F.lit(0))) - F.log1p(F.greatest(whole, F.lit(0)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetweave.functions.months import first_day, posted_in
-from budgetweave.functions.text import normalize_key, words
+from budgetweave.functions.text import normalize_key, without_accents, words
 from budgetweave.operators import mapping as mappings
 from budgetweave.operators.plan_audits import nature_totals
 from budgetweave.sources.workspace import cached, materialize
@@ -27,7 +27,7 @@ def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     examples = mappings.normalized(mapping).dropna(subset=["nature", "group_name"])
     natures = nature_totals(plan.where(F.col("nature").isNotNull())).select("nature", "row_count")
     unmapped = natures.join(examples, "nature", "left_anti")
-    terms = F.flatten(F.transform(words("nature"), _word_and_pieces))
+    terms = F.flatten(F.transform(words(without_accents("nature")), _word_and_pieces))
     classifier = LogisticRegression(regParam=1e-3, standardization=False, maxIter=20)
     return _suggest(examples, unmapped, terms, "group_name", classifier)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total, or_zero, ratio, total
-from budgetweave.functions.months import MONTHS
+from budgetweave.functions.months import MONTHS, by_month
 from budgetweave.operators.joins import join_on
 from budgetweave.operators.ordered import running_sums
 from budgetweave.operators.units import CELL, PAIR
@@ -75,7 +75,7 @@ def rephase(budget: DataFrame, past_spending: DataFrame, passes: int = 20) -> Da
     """
     sums = budget.groupBy(*CELL).agg(total("amount").alias("planned"))
     cells = materialize(sums.where(F.col("planned") > 0))
-    budgets = cells.groupBy(*PAIR).agg(_by_month(F.col("planned").cast("double")).alias("budgets"))
+    budgets = cells.groupBy(*PAIR).agg(by_month("planned").cast("array<double>").alias("budgets"))
     pairs = materialize(join_on(budgets, _month_targets(cells, past_spending), ["group_name"]))
     are_few = pairs.select("group_name").distinct().count() <= _MOST_GROUPS_TO_BROADCAST
 
@@ -110,12 +110,7 @@ def _month_targets(cells: DataFrame, past_spending: DataFrame) -> DataFrame:
     year = Window.partitionBy("group_name")
     target = F.sum("planned").over(year).cast("double") * ratio(weight, F.sum(weight).over(year))
     targets = months.withColumn("target", target).groupBy("group_name")
-    return targets.agg(_by_month(F.col("target")).alias("targets"))
-
-
-def _by_month(value: Column) -> Column:
-    """Aggregate over one row per month: an array of twelve, with null for absent months."""
-    return F.array(*(F.max(F.when(F.col("month_num") == month, value)) for month in MONTHS))
+    return targets.agg(by_month("target").alias("targets"))
 
 
 def _elements(by_month: str) -> list[Column]:

@@ -1,22 +1,10 @@
-"""Ledger rows and files as they arrive: their batches, and where an entry is stored."""
+"""Dividing ledger rows and files into batches by when they arrived."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHARD = "shard"
-
-# Entries are stored in runs of consecutive ids, dealt over a fixed number of partitions. A delivery
-# of recent entries then touches only a few of them.
-_IDS_PER_RUN_BITS = 26
-_SHARDS = 128
-
-
-def with_shard(rows: DataFrame, entry_id: str = "entry_id") -> DataFrame:
-    """Add the partition in which tables that are keyed by entry keep this one."""
-    return rows.withColumn(SHARD, F.pmod(F.shiftright(entry_id, _IDS_PER_RUN_BITS), F.lit(_SHARDS)))
-
 
 def loaded_between(start: date | str | None, end: date | str | None) -> Column:
     """Whether ``loaded_at`` is at or after ``start`` and before ``end``. Either may be open."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total
 from budgetweave.operators.joins import join_on
+from budgetweave.operators.medians import exact_medians
 from budgetweave.operators.ordered import previous_row, running_sums
-from budgetweave.sources.workspace import materialize
 
 _ACCOUNT = ("org_unit", "level4")
 _ENTRY = ("entry_id", "posting_date")
@@ -73,30 +73,14 @@ def outliers(ledger: DataFrame, min_rows: int = 30, deviations: int = 20) -> Dat
     """The rows that lie more than ``deviations`` median deviations from their account's median."""
     has_both = F.col("level4").isNotNull() & F.col("amount").isNotNull()
     rows = ledger.where(has_both).select("entry_id", "level4", "amount")
-    amounts = materialize(rows.groupBy("level4", F.col("amount").alias("value")).count())
-    medians = materialize(_medians(amounts, min_rows).withColumnRenamed("median", "median_amount"))
-    gap = F.abs(F.col("value") - F.col("median_amount"))
-    gaps = amounts.join(medians, "level4").groupBy("level4", gap.alias("value"))
-    spreads = _medians(gaps.agg(F.sum("count").alias("count")), min_rows).where(F.col("median") > 0)
-    usual = materialize(
-        medians.join(spreads, "level4").select(
-            "level4", "median_amount", as_total(F.col("median")).alias("median_deviation")
-        )
-    )
+    medians = exact_medians(rows, "level4", F.col("amount")).where(F.col("size") >= min_rows)
+    centred = rows.join(medians.select("level4", F.col("median").alias("median_amount")), "level4")
     distance = F.abs(F.col("amount") - F.col("median_amount"))
-    far_out = rows.join(usual, "level4").where(distance > F.col("median_deviation") * deviations)
-    return far_out.select(*rows.columns, "median_amount", "median_deviation")
-
-
-def _medians(values: DataFrame, min_rows: int) -> DataFrame:
-    """The exact lower median of each large enough account, from its ``count`` of each ``value``."""
-    ranked = running_sums(values, ["level4"], ["value"], {"reached": F.col("count")})
-    sizes = ranked.groupBy("level4").agg(F.sum("count").alias("size"))
+    spread = F.col("median")
     return (
-        join_on(ranked, sizes.where(F.col("size") >= min_rows), ["level4"])
-        .where(F.col("reached") * 2 >= F.col("size"))
-        .groupBy("level4")
-        .agg(F.min("value").alias("median"))
+        centred.join(exact_medians(centred, "level4", distance), "level4")
+        .where((spread > 0) & (distance > spread * deviations))
+        .select(*rows.columns, "median_amount", as_total(spread).alias("median_deviation"))
     )
 
 

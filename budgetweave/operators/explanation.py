@@ -13,7 +13,9 @@ from budgetweave.sources.workspace import materialize
 DIMENSIONS = ("branch", "org_unit", "group_name", "level4")
 
 # The kinds of slice, simplest first, with the dimensions that each one fixes.
+_REST = "rest"
 SLICE_KINDS = {
+    _REST: (),
     "group": ("group_name",),
     "branch": ("branch",),
     "account": ("group_name", "level4"),
@@ -42,26 +44,32 @@ def explain_variance(
     """For each month, up to ``count`` telling slices and a ``rest`` row that add up to its gap.
 
     A slice is the more telling the larger its variance is, both in itself and against the money it
-    moves: its score is the squared variance over that volume. The best slice of each month is taken
-    and its rows are removed before the next is chosen, so no money is explained twice.
+    moves: its score is the squared variance over that volume. Slices are taken best first, skipping
+    any that could overlap one already taken, so no money is explained twice.
 
     ``slice_kind`` says which dimensions a slice fixes, and the others are null.
     """
-    remaining = materialize(
-        join_on(_by_account(budget, spending), branches(org_units), ["org_unit"], "left")
-    )
+    accounts = join_on(_by_account(budget, spending), branches(org_units), ["org_unit"], "left")
+    slices = materialize(_slices(accounts))
+    candidates = slices.where((F.col("slice_kind") != _REST) & (F.col("score") > 0))
+    best_first = [F.desc("score"), "kind_no", *DIMENSIONS]
     chosen = []
     for rank in range(1, count + 1):
-        best = materialize(_best_slices(remaining).withColumn("slice_rank", F.lit(rank)))
-        one_per_month = F.broadcast(best.select(F.struct("*").alias("slice")))
-        remaining = remaining.join(one_per_month, _lies_in(F.col("slice")), "left_anti")
-        chosen.append(best)
-
-    rest = remaining.groupBy("month_num").agg(*_sums())
-    rest = rest.withColumns({"slice_kind": F.lit("rest"), "slice_rank": F.lit(count + 1)})
+        best = materialize(first_rows(candidates, ["month_num"], best_first, 1, "slice_rank"))
+        one_per_month = F.broadcast(best.select("month_num", F.struct("*").alias("taken")))
+        candidates = candidates.join(one_per_month, "month_num").where(_is_apart()).drop("taken")
+        chosen.append(best.withColumn("slice_rank", F.lit(rank)))
+
+    explained = stack(*chosen)
+    taken_out = explained.withColumns({name: -F.col(name) for name in ("planned", "actual")})
+    rest = (
+        stack(slices.where(F.col("slice_kind") == _REST), taken_out)
+        .groupBy("month_num")
+        .agg(F.lit(_REST).alias("slice_kind"), F.lit(count + 1).alias("slice_rank"), *_sums())
+    )
     variance = F.col("actual") - F.col("planned")
     gap = F.sum(variance).over(Window.partitionBy("month_num"))
-    return stack(*chosen, rest).select(
+    return stack(explained, rest).select(
         "month_num",
         "slice_rank",
         "slice_kind",
@@ -95,31 +103,28 @@ def _sums() -> list[Column]:
     return [total(name).alias(name) for name in ("planned", "actual")]
 
 
-def _best_slices(rows: DataFrame) -> DataFrame:
-    """Each month's slice with the highest score. Of equal ones, the simplest is taken."""
-    masks = [
+def _slices(rows: DataFrame) -> DataFrame:
+    """Every slice of every kind and month, with its sums and its score."""
+    grouping_ids = [
         sum(1 << bit for bit, name in enumerate(reversed(DIMENSIONS)) if name not in fixed)
         for fixed in SLICE_KINDS.values()
     ]
-    grouped = rows.groupingSets(
-        [["month_num", *fixed] for fixed in SLICE_KINDS.values()], "month_num", *DIMENSIONS
+    kind_no = F.array_position(F.lit(grouping_ids), F.grouping_id().cast("int")).cast("int")
+    variance = total("actual") - total("planned")
+    score = variance.cast("double") * ratio(variance, total(F.abs("planned") + F.abs("actual")))
+    kinds = [["month_num", *fixed] for fixed in SLICE_KINDS.values()]
+    return (
+        rows.groupingSets(kinds, "month_num", *DIMENSIONS)
+        .agg(kind_no.alias("kind_no"), score.alias("score"), *_sums())
+        .withColumn("slice_kind", F.element_at(F.lit(list(SLICE_KINDS)), F.col("kind_no")))
     )
-    slices = grouped.agg(
-        F.array_position(F.lit(masks), F.grouping_id().cast("int")).cast("int").alias("kind_no"),
-        total(F.abs("planned") + F.abs("actual")).alias("volume"),
-        *_sums(),
-    )
-    variance = F.col("actual") - F.col("planned")
-    score = variance.cast("double") * ratio(variance, F.col("volume"))
-    order = [score.desc(), "kind_no", *DIMENSIONS]
-    best = first_rows(slices.where(variance != 0), ["month_num"], order, 1, "place")
-    kind = F.element_at(F.lit(list(SLICE_KINDS)), F.col("kind_no")).alias("slice_kind")
-    return best.select("month_num", kind, *DIMENSIONS, "planned", "actual")
 
 
-def _lies_in(chosen: Column) -> Column:
-    inside = F.col("month_num") == chosen["month_num"]
+def _is_apart() -> Column:
+    """Whether a slice and the one in ``taken`` fix some dimension to different values."""
+    taken, apart = F.col("taken"), F.lit(False)
     for name in DIMENSIONS:
-        open_kinds = [kind for kind, fixed in SLICE_KINDS.items() if name not in fixed]
-        inside &= chosen["slice_kind"].isin(open_kinds) | F.col(name).eqNullSafe(chosen[name])
-    return inside
+        kinds = [kind for kind, fixed in SLICE_KINDS.items() if name in fixed]
+        both_fix_it = F.col("slice_kind").isin(kinds) & taken["slice_kind"].isin(kinds)
+        apart |= both_fix_it & ~F.col(name).eqNullSafe(taken[name])
+    return apart

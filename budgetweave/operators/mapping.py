@@ -24,9 +24,9 @@ def normalized(mapping: DataFrame) -> DataFrame:
     return keyed(mapping).withColumns(cleaned)
 
 
-def usable(mapping: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
-    """The normalised rows that lead into the report: those with a group and a known flow."""
-    return normalized(mapping).where(F.col("group_name").isNotNull() & F.col("flow").isin(*flows))
+def usable(targets: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
+    """The :func:`normalized` rows that lead into the report: they have a group and a known flow."""
+    return targets.where(F.col("group_name").isNotNull() & F.col("flow").isin(*flows))
 
 
 def coverage(mapping: DataFrame) -> DataFrame:
@@ -53,13 +53,13 @@ def coverage_gap() -> Column:
 
 
 def adopt_proposals(mapping: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Merge submitted mapping records into the mapping.
+    """Merge submitted mapping records into the mapping, which comes out normalised.
 
     The latest usable proposal for a nature replaces all of that nature's rows. ``status`` says
     whether a row was ``inserted``, ``updated`` or ``kept``, and ``file_id`` where it came from.
     """
     current = normalized(mapping)
-    complete = usable(proposals).where(F.col("nature").isNotNull())
+    complete = usable(normalized(proposals)).where(F.col("nature").isNotNull())
     winners = latest_records(complete, ["nature"])
     known = current.select("nature", F.lit("updated").alias("status")).distinct()
     adopted = winners.join(known, "nature", "left").fillna({"status": "inserted"})

@@ -1,0 +1,53 @@
+"""Exact medians of groups of any size, without sorting or shuffling their rows."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from budgetweave.functions.money import ratio
+from budgetweave.operators.joins import stack
+from budgetweave.sources.workspace import materialize
+
+# The first histogram has steps of under 2%, which makes some 4,500 buckets for all of money.
+_STEPS_PER_LOG_UNIT = 64
+_BUCKETS = 8192
+
+
+def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """Each key's ``size`` and lower ``median``. Neither the key nor the value may be null.
+
+    A pass counts the values into a histogram and keeps the bucket that holds the median. The next
+    pass looks only inside that bucket, until it holds one value. That takes two or three scans, and
+    only the histograms, of a bounded size per key, are shuffled.
+    """
+    values = rows.select(key, value.alias("value"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    on_log_scale = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _STEPS_PER_LOG_UNIT)
+    coarse = (
+        _histogram(values, [key], on_log_scale)
+        .withColumn("size", F.sum("count").over(Window.partitionBy(key)))
+        .withColumn("rank", F.shiftright(F.col("size") + 1, 1))
+    )
+    ranges = materialize(_bucket_with_rank(coarse, key))
+
+    while not ranges.where(low < high).isEmpty():
+        inside = values.join(ranges.where(low < high), key).where(value.between(low, high))
+        on_even_scale = F.floor(ratio(value - low, high - low) * _BUCKETS)
+        finer = _histogram(inside, [key, "size", "rank"], on_even_scale)
+        ranges = materialize(stack(ranges.where(low == high), _bucket_with_rank(finer, key)))
+    return ranges.select(key, "size", low.alias("median"))
+
+
+def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    return values.groupBy(*keys, bucket.alias("bucket")).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+
+
+def _bucket_with_rank(histogram: DataFrame, key: str) -> DataFrame:
+    """The bucket that holds the value at ``rank``, with that value's rank inside the bucket."""
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("bucket")) - F.col("count")
+    return (
+        histogram.withColumn("rank", F.col("rank") - before)
+        .where(F.col("rank").between(1, F.col("count")))
+        .select(key, "size", "rank", "low", "high")
+    )

@@ -76,15 +76,15 @@ def split_flows(mapped: DataFrame) -> DataFrame:
     return mapped.withColumn("flow", F.lower("flow")).where(F.col("flow").isin(*FLOWS))
 
 
-def budget_lines(plan: DataFrame, mapping: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
-    """The complete plan rows, once for each usable mapping row of their nature.
+def budget_lines(plan: DataFrame, targets: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
+    """The complete plan rows, once for each usable row of their nature in a normalised mapping.
 
     They gain ``month_num``, ``flow`` and ``group_name``, and their ``nature`` is normalised.
     """
     dated = plan.withColumn("month_num", whole_number("month_text"))
     for condition in _line_checks().values():
         dated = dated.where(condition)
-    return with_targets(dated, mappings.usable(mapping, flows))
+    return with_targets(dated, mappings.usable(targets, flows))
 
 
 def rejected_lines(plan: DataFrame, mapping: DataFrame) -> DataFrame:

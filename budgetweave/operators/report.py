@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.display import format_compact, format_currency, result_sign
-from budgetweave.functions.money import total, total_if
+from budgetweave.functions.money import month_total, total, total_if
 from budgetweave.functions.months import MONTH_NAMES, month_label
 from budgetweave.operators.joins import stack
 from budgetweave.operators.reconcile import VALUES
@@ -71,10 +71,10 @@ def kpis(reconciled: DataFrame, month_end: int = 12) -> DataFrame:
 
 
 def month_cells(month_end: int) -> list[Column]:
-    """Aggregates: ``jan_exec``, ``jan_plan``, ``jan_prev`` and so on, for months without rows too."""
+    """Aggregates: ``jan_exec``, ``jan_plan``, ``jan_prev`` and so on, for empty months too."""
     check_month("month_end", month_end)
     return [
-        total_if(F.col("month_num") == month, measure).alias(f"{name}_{suffix}")
+        month_total(measure, month).alias(f"{name}_{suffix}")
         for month, name in enumerate(MONTH_NAMES[:month_end], start=1)
         for suffix, measure in METRICS.items()
     ]

@@ -61,18 +61,24 @@ def parse_forecast_files(files: DataFrame) -> DataFrame:
     month_text, amount_text = F.col("month_text"), F.col("amount_text")
     month_number = F.when(month_text.rlike(_MONTH_NUMBER), month_text.cast("int"))
     month = F.when(F.col("numbered"), month_number).otherwise(month_from_name("month_name"))
-    is_amount = amount_text.rlike(_AMOUNT)
-    return _lines(headed, positions, complete, "header_lacks_column").select(
+    typed = _computed_once(
+        _lines(headed, positions, complete, "header_lacks_column"),
+        group_name=normalize_key("group_text"),
+        month_num=month,
+        amount=F.when(amount_text.rlike(_AMOUNT), amount_text.cast(schemas.MONEY)),
+    )
+    amount_fault = F.when(amount_text.isNotNull() & F.col("amount").isNull(), "bad_amount")
+    return typed.select(
         "file_id",
         "line_no",
         "org_unit",
         "saved_at",
         F.col("file_kind").alias("flow"),
-        normalize_key("group_text").alias("group_name"),
-        month.alias("month_num"),
-        F.when(is_amount, amount_text.cast(schemas.MONEY)).alias("amount"),
+        "group_name",
+        "month_num",
+        "amount",
         "text",
-        F.coalesce("reason", F.when(~is_amount, "bad_amount")).alias("reason"),
+        F.coalesce("reason", amount_fault).alias("reason"),
     )
 
 
@@ -94,22 +100,21 @@ def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Swap ``file_text`` for its numbered, non-blank ``lines`` and the names in its ``header``."""
-    numbered = F.transform(
-        split_lines("file_text"),
-        lambda text, index: F.struct((index + 1).alias("line_no"), text.alias("text")),
-    )
-    split = files.withColumn("lines", F.filter(numbered, lambda line: has_content(line["text"])))
-    header = F.transform(split_fields(F.get("lines", 0)["text"]), field_value)
-    return split.withColumn("header", header).drop("file_text")
+    """Swap ``file_text`` for its ``lines``, its ``header_no`` and the names in its ``header``."""
+    split = _computed_once(files, lines=split_lines("file_text")).drop("file_text")
+    first_with_content = F.array_position(F.transform("lines", has_content), True).cast("int")
+    located = _computed_once(split, header_no=first_with_content).where(F.col("header_no") > 0)
+    header_line = F.element_at("lines", F.col("header_no"))
+    return _computed_once(located, header=F.transform(split_fields(header_line), field_value))
 
 
 def _lines(
     headed: DataFrame, positions: Mapping[str, Column], good_header: Column, header_fault: str
 ) -> DataFrame:
-    """One row per line after a good header, or just the header line of any other file.
+    """One row per line with content after a good header, or just the header of any other file.
 
-    ``positions`` gives each wanted field its place in the line, from 1, or 0 if it has none.
+    ``positions`` gives each wanted field its place in the line, from 1, or 0 if it has none. Lines
+    are dealt out over all tasks before they are parsed, so one huge file holds nobody up.
     """
     file_fault = F.when(F.col("header").isNull(), "header_broken_quoting")
     files = headed.withColumns(
@@ -119,11 +124,28 @@ def _lines(
             "positions": F.struct(*(at.cast("int").alias(name) for name, at in positions.items())),
         }
     )
-    is_rejected = F.col("file_fault").isNotNull()
-    shown = F.filter("lines", lambda _, index: (index == 0) == is_rejected)
-    lines = files.select("*", F.inline(shown)).drop("lines", "header")
-    lines = lines.withColumn("fields", split_fields(F.col("text")))
-    line_fault = F.when(F.col("fields").isNull(), "broken_quoting")
-    line_fault = line_fault.when(F.size("fields") > F.col("width"), "too_many_fields")
-    fields = {name: field_value(F.get("fields", F.col("positions")[name] - 1)) for name in positions}
-    return lines.withColumns({**fields, "reason": F.coalesce("file_fault", line_fault)})
+    text, line_no, header_no = F.col("text"), F.col("line_no"), F.col("header_no")
+    is_record = (line_no > header_no) & has_content(text)
+    lines = (
+        files.select("*", F.posexplode("lines").alias("index", "text"))
+        .withColumn("line_no", F.col("index") + 1)
+        .drop("lines", "header", "index")
+        .where(F.when(F.col("file_fault").isNull(), is_record).otherwise(line_no == header_no))
+        .repartition("file_id", "line_no")
+    )
+    fields = F.col("fields")
+    values = {name: field_value(F.get(fields, F.col("positions")[name] - 1)) for name in positions}
+    line_fault = F.when(fields.isNull(), "broken_quoting")
+    line_fault = line_fault.when(F.size(fields) > F.col("width"), "too_many_fields")
+    split = _computed_once(lines, fields=split_fields(text))
+    return _computed_once(split, **values, reason=F.coalesce("file_fault", line_fault))
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator.
+
+    Spark pushes a later filter below a projection by copying the projected expressions into it,
+    which would parse each line dozens of times. It does not do so with generated columns.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave.functions.months import posted_in
-from budgetweave.operators import forecast, ledger, plan, reconcile, submissions, units
+from budgetweave.operators import forecast, ledger, mapping, plan, reconcile, submissions, units
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, FLOWS, Scope
 from budgetweave.sources.tables import read_table
 
@@ -61,6 +61,10 @@ class Books:
         """Both plan tables, in the snapshot and year in scope."""
         return self.in_scope(self.whole_plan())
 
+    def targets(self) -> DataFrame:
+        """The mapping in force, normalised."""
+        return mapping.normalized(self.table("nature_map"))
+
     def mapped_plan(self) -> DataFrame:
         """The planned amounts in scope by group, flow and month."""
         return plan.map_plan(self.year_plan(), self.table("nature_map"))
@@ -79,7 +83,7 @@ class Books:
 
     def unit_budgets(self) -> DataFrame:
         """The expense budget lines that name a unit, in all snapshots and years."""
-        lines = plan.budget_lines(self.table("plan_expense"), self.table("nature_map"), [EXPENSE])
+        lines = plan.budget_lines(self.table("plan_expense"), self.targets(), [EXPENSE])
         return units.attributed(lines)
 
     def unit_budget(self) -> DataFrame:

@@ -51,7 +51,8 @@ def overrun_risk(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     risks = midyear.overrun_risk(_known_at_midyear(books), scope.year, scope.last_closed_month)
     pairs = units.to_date(books.unit_budget(), books.unit_spending(), scope.last_closed_month)
     overran = (F.col("actual_ytd") > F.col("planned_ytd")).alias("overran")
-    return risks.join(pairs, list(units.PAIR)).select(*units.PAIR, overran, "risk")
+    budgeted = pairs.where(F.col("planned_ytd") > 0)
+    return budgeted.join(risks, list(units.PAIR)).select(*units.PAIR, overran, "risk")
 
 
 def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,5 @@ def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_at_midyear(books: Books) -> DataFrame:
-    spending = units.attributed(books.postings([EXPENSE]))
-    scope = books.scope
-    return midyear.known_at_midyear(books.unit_budgets(), spending, scope.year, scope.snapshot)
+    plan, expenses = books.table("plan_expense"), books.postings([EXPENSE])
+    return midyear.known_at_midyear(plan, books.targets(), expenses, books.scope)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.months import first_day
 from budgetweave.operators import forecast, mapping, submissions
-from budgetweave.operators.deliveries import SHARD, batch_number, loaded_between
+from budgetweave.operators.deliveries import batch_number, loaded_between
 from budgetweave.plans.books import Books
 from budgetweave.plans.loads import storing
 from budgetweave.scope import DEFAULT_SCOPE, Scope
 from budgetweave.sources.csv_files import write_mapping_csv
+from budgetweave.sources.shards import SHARD
 from budgetweave.sources.store import TableStore
 from budgetweave.sources.tables import check_tables, read_table
 

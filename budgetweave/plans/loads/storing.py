@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.money import total
 from budgetweave.operators import forecast, ledger, plan, submissions
-from budgetweave.operators.deliveries import SHARD, loaded_between, with_shard
+from budgetweave.operators.deliveries import loaded_between
 from budgetweave.operators.joins import stack
+from budgetweave.operators.mapping import normalized
 from budgetweave.scope import DEFAULT_CHART, Chart
+from budgetweave.sources.shards import SHARD, Footprint, with_shard
 from budgetweave.sources.store import TableStore, partition_values
 from budgetweave.sources.workspace import materialize, scratch_scope
 
@@ -61,7 +63,7 @@ def store_snapshots(store: TableStore, rows: DataFrame, mapping: DataFrame) -> D
     """Replace the snapshots that occur in ``rows``, in ``budget_lines`` and ``plan_set_aside``."""
     key = "snapshot_key"
     tables = {
-        "budget_lines": plan.budget_lines(rows, mapping).select(*BUDGET_LINE_COLUMNS),
+        "budget_lines": plan.budget_lines(rows, normalized(mapping)).select(*BUDGET_LINE_COLUMNS),
         "plan_set_aside": plan.rejected_lines(rows, mapping),
     }
     snapshots = rows.select("snapshot_name").distinct().withColumn(key, _snapshot_key())
@@ -78,9 +80,22 @@ def _snapshot_key() -> Column:
 
 
 def merge_entries(store: TableStore, deliveries: DataFrame) -> None:
-    """Merge deliveries into ``entries``. An older or repeated delivery changes nothing."""
-    with store.publishing() as draft:
-        draft.merge("entries", with_shard(deliveries), ledger.current_entries, partition_by=SHARD)
+    """Merge deliveries into ``entries``. An older or repeated delivery changes nothing.
+
+    Only the shards that the batch touches are rewritten, and their other rows are copied as they
+    are, which needs no shuffle while the batch's ids are few enough to broadcast.
+    """
+    batch = with_shard(deliveries)
+    with scratch_scope(), store.publishing() as draft:
+        if not store.has("entries"):
+            draft.replace("entries", ledger.current_entries(batch), partition_by=SHARD)
+            return
+        ids = materialize(batch.select("entry_id").distinct())
+        shards = Footprint.of(with_shard(ids)).shards
+        stored = store.read("entries", shards)
+        contested = stack(batch, stored.join(ids, "entry_id", "left_semi"))
+        merged = stack(ledger.current_entries(contested), stored.join(ids, "entry_id", "left_anti"))
+        draft.replace_partitions("entries", merged, SHARD, shards)
 
 
 def merge_forecast_files(store: TableStore, files: DataFrame) -> None:
@@ -95,19 +110,24 @@ def refresh_actuals(
 ) -> None:
     """Apply to ``monthly_actuals`` the rows loaded since the last refresh and before ``until``.
 
-    A correction must take back what the entry counted before, so the table ``counted_entries`` keeps
-    every entry's current version. The totals change by what its rewritten partitions hold now, less
-    what they held. Both tables and the new high-water mark are published together.
+    A correction must take back what its entry counted before, so each refresh appends the versions
+    it counts to ``counted_versions``. Both tables and the new high-water mark are published together.
+    Rows at the mark itself are read again, in case more of them came, which does no harm.
     """
     since = store.progress.get("applied_until")
     if since is not None and until is not None and str(until) <= since:
         return
-    delivered = with_shard(rows.where(loaded_between(since, until)).drop("org_unit", "memo"))
-    touched, latest = delivered.agg(F.collect_set(SHARD), F.max("loaded_at").cast("string")).first()
-
-    with store.publishing(applied_until=latest or since) as draft:
-        before = store.read_or_empty("counted_entries", delivered.schema, touched)
-        after = draft.merge("counted_entries", delivered, ledger.current_entries, SHARD, touched)
+    batch = with_shard(rows.where(loaded_between(since, until)).drop("org_unit", "memo"))
+    latest = batch.agg(F.max("loaded_at").cast("string")).first()[0]
+
+    with scratch_scope(), store.publishing(applied_until=latest or since) as draft:
+        before = batch.limit(0)
+        if since is not None:
+            nearby = Footprint.of(batch).read(store, "counted_versions", batch.schema)
+            counted = nearby.join(batch.select("entry_id").distinct(), "entry_id", "left_semi")
+            before = materialize(ledger.current_entries(counted))
+        after = ledger.current_entries(stack(batch, before))
+        after = draft.append("counted_versions", after, partition_by=SHARD)
         changes = stack(_contributions(after, 1, chart), _contributions(before, -1, chart))
         totals = (
             stack(changes, store.read_or_empty("monthly_actuals", changes.schema))

@@ -44,7 +44,7 @@ def plan_in_force(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCO
     """All years' monthly actuals beside the plan snapshot that was in force in each month."""
     books = Books(spark, data_dir, scope)
     condensed = plan.condensed(books.whole_plan(), by=plan.EDITION)
-    budget = plan.budget_lines(condensed, books.table("nature_map"))
+    budget = plan.budget_lines(condensed, books.targets())
     return plan_versions.against_plan_in_force(budget, books.postings())
 
 

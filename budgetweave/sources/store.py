@@ -12,7 +12,7 @@ A store has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -54,13 +54,17 @@ class TableStore:
         """How far the writing job has come, as it told :meth:`publishing`."""
         return dict(self._manifest["progress"])
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name has been published."""
+        return name in self._manifest["tables"]
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current files."""
         return [f"{self.path}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A published table, or only some of its partitions."""
-        if name not in self._manifest["tables"]:
+        if not self.has(name):
             raise LookupError(f"no table {name!r} has been published at {self.path}")
         table = self._manifest["tables"][name]
         folders = table["folders"] if partitions is None else _within(table["folders"], partitions)
@@ -70,7 +74,7 @@ class TableStore:
         self, name: str, schema: StructType, partitions: Partitions | None = None
     ) -> DataFrame:
         """As :meth:`read`, but a table that was never published has no rows."""
-        if name not in self._manifest["tables"]:
+        if not self.has(name):
             return empty_table(self.spark, schema)
         return self.read(name, partitions)
 
@@ -123,25 +127,6 @@ class Draft:
         kept = sorted(set(folders) - set(_within(folders, partitions)))
         return self._write(name, rows, partition_by, kept)
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partition_by: str,
-        touched: Partitions | None = None,
-    ) -> DataFrame:
-        """Upsert ``rows``, rewriting only the partitions they touch.
-
-        ``combine`` gets the stored and the new rows together and reduces them to one row per key.
-        The partition column must follow from the key. Pass ``touched`` if it is already known.
-        """
-        if touched is None:
-            touched = partition_values(rows, partition_by)
-        stored = self.store.read_or_empty(name, rows.schema, touched)
-        merged = combine(stored.unionByName(rows))
-        return self.replace_partitions(name, merged, partition_by, touched)
-
     def export_folder(self, name: str) -> str:
         """A new path for files in another format, which :meth:`TableStore.folders` will name."""
         folder = self._new_folder(name)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from budgetweave.operators.deliveries import SHARD, with_shard
 from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.ordered import previous_row
+from budgetweave.sources.shards import SHARD, Footprint, with_shard
 from budgetweave.sources.store import Draft, TableStore, partition_values
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches
@@ -24,7 +24,7 @@ def first_deliveries(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     content = [name for name in feed.columns if name != "loaded_at"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        seen = store.read_or_empty("deliveries", batch.schema, partition_values(batch, SHARD))
+        seen = Footprint.of(batch).read(store, "deliveries", batch.schema)
         firsts = batch.groupBy(*content, SHARD).agg(F.min("loaded_at").alias("loaded_at"))
         draft.append("deliveries", join_on(firsts, seen, content, "left_anti"), partition_by=SHARD)
 
@@ -40,18 +40,18 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     values = F.struct("amount", "posting_date")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        shards = partition_values(batch, SHARD)
+        footprint = Footprint.of(batch)
         delivered = draft.append("history", batch, partition_by=SHARD)
-        earlier = store.read_or_empty("history", batch.schema, shards)
+        earlier = footprint.read(store, "history", batch.schema)
         touched = delivered.select("entry_id").distinct()
         history = stack(delivered, join_on(earlier, touched, ["entry_id"], "left_semi"))
         varying = history.groupBy("entry_id").agg(F.count_distinct(values).alias("variants"))
         varying = materialize(varying.where(F.col("variants") > 1))
 
         changes = with_shard(_changes(history.join(varying, "entry_id", "left_semi")))
-        trail = store.read_or_empty("corrections", changes.schema, shards)
+        trail = store.read_or_empty("corrections", changes.schema, footprint.shards)
         unaffected = trail.join(varying, "entry_id", "left_anti")
-        draft.replace_partitions("corrections", stack(changes, unaffected), SHARD, shards)
+        draft.replace_partitions("corrections", stack(changes, unaffected), SHARD, footprint.shards)
 
     versions = feed.select("entry_id", "loaded_at", "amount", "posting_date")
     return publish_batches(with_shard(versions), store, apply)

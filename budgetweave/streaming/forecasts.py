@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.operators.forecast import UNIT_KEY, addressable
+from budgetweave.operators.joins import stack
 from budgetweave.operators.submissions import (
     RECORD_ORDER,
     accepted,
@@ -31,7 +32,7 @@ def forecast_revisions(files: DataFrame, store: TableStore) -> DataStreamWriter:
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = materialize(batch)
+        lines = materialize(parse_forecast_files(batch))
         record = F.struct(*RECORD_ORDER, "amount")
         by_file = (
             addressable(accepted(lines))
@@ -39,10 +40,11 @@ def forecast_revisions(files: DataFrame, store: TableStore) -> DataStreamWriter:
             .agg(F.min(record).alias("first"), F.max(record).alias("last"))
             .select(*UNIT_KEY, "first", "last", F.lit(1).alias("file_count"))
         )
-        draft.merge("revisions", by_file, combined, partition_by="flow")
+        stored = store.read_or_empty("revisions", by_file.schema)
+        draft.replace("revisions", combined(stack(stored, by_file)))
         draft.append("set_aside", set_aside(lines))
 
-    return publish_batches(parse_forecast_files(files), store, apply)
+    return publish_batches(files, store, apply)
 
 
 def revisions(store: TableStore) -> DataFrame:

@@ -3,14 +3,15 @@
 This is how a job is first brought up to date. It can then go on live from the same ``output``.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetweave.operators.deliveries import SHARD
 from budgetweave.plans.books import Books
 from budgetweave.scope import DEFAULT_SCOPE, Scope
+from budgetweave.sources.shards import SHARD
 from budgetweave.sources.store import TableStore
 from budgetweave.sources.tables import read_table
 from budgetweave.streaming import alerts, entries, forecasts, totals
@@ -51,7 +52,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger feed without repeated deliveries, but with its corrections."""
-    store = _replay_ledger(spark, data_dir, entries.first_deliveries, output)
+    store = _replay_ledger(spark, data_dir, entries.first_deliveries, output, unread=())
     return store.read("deliveries").drop(SHARD)
 
 
@@ -89,9 +90,13 @@ def stream_forecast_files(
 
 
 def _replay_ledger(
-    spark: SparkSession, data_dir: str, job: StreamJob, output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    job: StreamJob,
+    output: str | None,
+    unread: Sequence[str] = ("memo",),
 ) -> TableStore:
     store = TableStore(spark, output)
-    day_loaded = F.unix_date(F.col("loaded_at").cast("date"))
-    replay(read_table(spark, data_dir, "ledger_entries"), day_loaded, job, store)
+    history = read_table(spark, data_dir, "ledger_entries").drop(*unread)
+    replay(history, F.unix_date(F.col("loaded_at").cast("date")), job, store)
     return store

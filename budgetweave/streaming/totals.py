@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.functions.money import total, total_if
+from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.ledger import monthly_actuals, postings
 from budgetweave.operators.reconcile import Sources, reconcile
 from budgetweave.operators.report import kpis
 from budgetweave.scope import DEFAULT_CHART, DEFAULT_SCOPE, Chart, Scope
-from budgetweave.sources.store import Draft, TableStore
+from budgetweave.sources.store import Draft, TableStore, partition_values
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches
 
@@ -30,12 +31,11 @@ def unit_actuals(feed: DataFrame, store: TableStore, chart: Chart = DEFAULT_CHAR
         )
     )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        values = totals.columns[len(key) :]
-        return versions.groupBy(*key).agg(*(F.max_by(v, "row_count").alias(v) for v in values))
-
     def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.merge("actuals", changed, newest, partition_by="year_num")
+        years = partition_values(changed, "year_num")
+        stored = store.read_or_empty("actuals", changed.schema, years)
+        merged = stack(join_on(stored, changed, key, "left_anti"), changed)
+        draft.replace_partitions("actuals", merged, "year_num", years)
 
     return publish_batches(totals, store, apply, "update")
 
@@ -84,7 +84,7 @@ def month_close(
             total_if(is_late, "amount").alias("late_amount"),
         )
         stored = store.read_or_empty("months", totals.schema)
-        draft.replace("months", added_up(stored.unionByName(totals)))
+        draft.replace("months", added_up(stack(stored, totals)))
         draft.append("restatements", batch.where(is_late))
 
     return publish_batches(postings(feed, chart).drop("memo"), store, apply)
