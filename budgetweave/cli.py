@@ -55,7 +55,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         is_required = default is inspect.Parameter.empty
         flag = f"--{name.replace('_', '-')}"
         metavar = "JSON" if parse is json.loads else None
-        command.add_argument(flag, type=parse, default=default, required=is_required, metavar=metavar)
+        command.add_argument(
+            flag, type=parse, default=default, required=is_required, metavar=metavar
+        )
 
     command.add_argument("--data", required=True, help="the folder that holds the input tables")
     command.add_argument("--output", help="the folder in which to publish the result")

@@ -3,20 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from budgetweave.scope import EXPENSE, REVENUE, Chart
+from budgetweave.functions.text import strip
+from budgetweave.scope import FLOWS, REVENUE, Chart
 
 
 def account_flow(chart: Chart) -> Column:
     """The flow of the account class in ``level1``; null for balance-sheet and unknown classes."""
-    level1 = F.col("level1")
-    is_revenue, is_expense = level1.isin(chart.classes(REVENUE)), level1.isin(chart.classes(EXPENSE))
-    return F.when(is_revenue, REVENUE).when(is_expense, EXPENSE)
+    return F.coalesce(*(F.when(F.col("level1").isin(chart.classes(flow)), flow) for flow in FLOWS))
 
 
 def group_label(chart: Chart) -> Column:
     """The upper-cased ``level3``, unless the chart relabels the revenue account in ``level4``."""
-    label = F.upper("level3")
-    for account, own_label in chart.revenue_labels.items():
-        is_account = (F.col("flow") == REVENUE) & (F.upper("level4") == account.upper())
-        label = F.when(is_account, own_label.upper()).otherwise(label)
-    return label
+    return F.coalesce(_own_label(chart), F.upper("level3"))
+
+
+def group_key(chart: Chart) -> Column:
+    """The :func:`group_label` without outer white space.
+
+    Saying outright when it is null lets Spark filter on that without cleaning every label twice.
+    """
+    has_label = F.col("level3").isNotNull() | _own_label(chart).isNotNull()
+    return F.when(has_label, F.coalesce(strip(group_label(chart)), F.lit("")))
+
+
+def _own_label(chart: Chart) -> Column:
+    names = [F.lit(name.upper()) for pair in chart.revenue_labels.items() for name in pair]
+    labels = F.create_map(*names).cast("map<string, string>")
+    return F.when(F.col("flow") == REVENUE, labels[F.upper("level4")])

@@ -39,7 +39,8 @@ def month_total(amount: str, month: int) -> Column:
     A row of a wide table feeds only a few of its many sums. ``FILTER``, which only SQL text offers,
     lets it skip the others instead of adding a null to each.
     """
-    return F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE month_num = {month}), 0) AS {_TOTAL})")
+    filtered_sum = f"sum({amount}) FILTER (WHERE month_num = {month})"
+    return F.expr(f"CAST(coalesce({filtered_sum}, 0) AS {_TOTAL})")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

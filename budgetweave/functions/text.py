@@ -3,19 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property. Spark's plain trim knows only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
+# With (?U), white space is all that Unicode calls so. Spark's own trim knows only the plain space.
+_WITHOUT_PADDING = r"(?Us)\S(?:.*\S)?"
 _WHOLE_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space, including tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _WITHOUT_PADDING, 0)
 
 
 def normalize_key(label: Column | str) -> Column:
@@ -36,9 +31,10 @@ def whole_number(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """All runs of letters in the text, in lower case; none for a missing text."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_remove(F.split(lowered, r"[^\p{L}\p{M}]+"), "")
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def without_accents(text: Column | str) -> Column:
     """The text in lower case without Portuguese accents, be they composed or not."""
-    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), "áàâãçéêíóôõúü", "aaaaceeiooouu")
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
+    return F.translate(unmarked, "áàâãçéêíóôõúü", "aaaaceeiooouu")

@@ -24,8 +24,9 @@ def rank_entries(entries: DataFrame) -> DataFrame:
     """
     observed = materialize(entries.select(*_SHOWN, _observations().alias("observations")))
     rows = observed.select(*_SHOWN, F.inline("observations"))
+    facet, excess = F.col("facet"), F.col("excess")
     facet_scores = [
-        F.zeroifnull(F.max(F.when(F.col("facet") == number, F.col("excess")))).alias(f"{name}_score")
+        F.zeroifnull(F.max(F.when(facet == number, excess))).alias(f"{name}_score")
         for number, name in enumerate(FACETS)
     ]
     scores = [F.col(f"{name}_score") for name in FACETS]

@@ -1,6 +1,7 @@
 """What the first half of a year says about the second, learned from all units' earlier years.
 
-Both models see the data only through :func:`known_at_midyear`, which is where the future is cut off.
+Both models see the data only through :func:`known_at_midyear`, which is where the future is cut
+off.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +53,8 @@ def second_half_forecast(known: DataFrame, year: int) -> DataFrame:
     """``predicted`` spending from July to December for each pair with postings in the first half.
 
     A regular pair is forecast as its level so far times its group's seasonal shape. A regression on
-    earlier years then corrects that for what the plan expects and for last year's level. A pair that
-    spends only now and then is given its monthly mean.
+    earlier years then corrects that for what the plan expects and for last year's level. A pair
+    that spends only now and then is given its monthly mean.
     """
     is_past, is_current = F.col("year_num") < year, F.col("year_num") == year
     is_regular = _active_months(MIDYEAR) >= _REGULAR_HALF_YEAR

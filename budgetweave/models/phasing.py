@@ -41,7 +41,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, attempts: int = 3)
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        search = KMeans(k=clusters, maxIter=30, predictionCol="cluster_id")
+        # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+        search = KMeans(k=clusters, maxIter=30, solver="row", predictionCol="cluster_id")
         with cached(points.select("features")) as features:
             models = [search.setSeed(seed).fit(features) for seed in range(attempts)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

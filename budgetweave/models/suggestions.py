@@ -19,10 +19,10 @@ _GRAM_LENGTH = 4
 
 
 def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
-    """A ``suggested_group`` and ``confidence`` for each plan nature that the mapping gives no group.
+    """A ``suggested_group`` and ``confidence`` for each plan nature that is mapped to no group.
 
-    Natures share much of their wording across groups, so a logistic regression has to find the words
-    that matter. Pieces of words let it recognise plurals and misspellings.
+    Natures share much of their wording across groups, so a logistic regression has to find the
+    words that matter. Pieces of words let it recognise plurals and misspellings.
     """
     examples = mappings.normalized(mapping).dropna(subset=["nature", "group_name"])
     natures = nature_totals(plan.where(F.col("nature").isNotNull())).select("nature", "row_count")

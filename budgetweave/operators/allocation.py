@@ -20,15 +20,15 @@ _WHOLE = "decimal(38,0)"
 
 # Month factors take some 200 bytes per group, so this many groups broadcast as about 10 MB.
 _MOST_GROUPS_TO_BROADCAST = 50_000
-_PASSES_PER_PLAN = 5
+_PASSES_PER_PLAN = 3
 
 
 def spread_over_actions(budget: DataFrame, spending: DataFrame) -> DataFrame:
     """Split each cell's spending over its actions in proportion to their positive budgets.
 
-    Shares are cut to four decimals, and what that leaves goes, 0.0001 each, to the actions that lost
-    most. All of it is counted in whole steps of 0.0001, so a cell's shares add up exactly. Spending
-    in a cell without such actions stays in one row without an action.
+    Shares are cut to four decimals, and what that leaves goes, 0.0001 each, to the actions that
+    lost most. All of it is counted in whole steps of 0.0001, so a cell's shares add up exactly.
+    Spending in a cell without such actions stays in one row without an action.
     """
     spent = spending.groupBy(*CELL).agg(total("amount").alias("actual")).where(F.col("actual") != 0)
     weights = (
@@ -70,8 +70,8 @@ def rephase(budget: DataFrame, past_spending: DataFrame, passes: int = 20) -> Da
 
     This is iterative proportional fitting: a pass scales each month to its target, and then each
     unit back to its annual total. A cell always equals its budget times a factor of its month times
-    a factor of its unit, and the latter follows from the former. So the only thing that changes from
-    pass to pass is twelve numbers per group, and the cells are read again but never rewritten.
+    a factor of its unit, and the latter follows from the former. So the only thing that changes
+    from pass to pass is twelve numbers per group, and the cells are read again but never rewritten.
     """
     sums = budget.groupBy(*CELL).agg(total("amount").alias("planned"))
     cells = materialize(sums.where(F.col("planned") > 0))
@@ -92,7 +92,7 @@ def rephase(budget: DataFrame, past_spending: DataFrame, passes: int = 20) -> Da
     scaled = pairs.withColumns({"factors": F.lit([1.0] * 12), "unit_factor": F.lit(1.0)})
     for done in range(1, passes + 1):
         factors = scaled.groupBy("group_name").agg(next_factors.alias("factors"))
-        if done % _PASSES_PER_PLAN == 0:
+        if done % _PASSES_PER_PLAN == 0 or done == passes:
             factors = materialize(factors)
         scaled = with_factors(factors).withColumn("unit_factor", unit_factor)
 
@@ -120,10 +120,11 @@ def _elements(by_month: str) -> list[Column]:
 def cut_budgets(pairs: DataFrame, percent: int = 10) -> DataFrame:
     """Cut each group's budget by one factor for all units, but no unit below what it has spent.
 
-    ``pairs`` has the whole year's ``planned_ytd`` and ``actual_ytd``. Take the units in order of the
-    share they have used. If the first few take the cut and the rest keep what they have committed,
-    one division gives the factor that meets the target. Every such factor is at least the true one,
-    and the right split gives it, so the answer is their minimum and needs no iteration.
+    ``pairs`` has the whole year's ``planned_ytd`` and ``actual_ytd``. Take the units in order of
+    the share they have used. If the first few take the cut and the rest keep what they have
+    committed, one division gives the factor that meets the target. Every such factor is at least
+    the true one, and the right split gives it, so the answer is their minimum and needs no
+    iteration.
     """
     budget, committed = F.col("budget"), F.col("committed")
     spent = F.least(F.greatest("actual_ytd", F.lit(0)), "planned_ytd")

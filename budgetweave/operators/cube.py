@@ -47,7 +47,8 @@ def slice_facts(facts: DataFrame, entity: int, first_month: int, last_month: int
 
     As in a cube browser, a cell without any amount is left out and one that sums to zero stays.
     """
-    in_slice = (F.col("entity_code") == entity) & F.col("year_month").between(first_month, last_month)
+    in_months = F.col("year_month").between(first_month, last_month)
+    in_slice = (F.col("entity_code") == entity) & in_months
     return (
         facts.where(in_slice & F.col("amount").isNotNull())
         .groupBy(*ATTRIBUTES)

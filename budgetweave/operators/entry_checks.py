@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total
 from budgetweave.operators.joins import join_on
-from budgetweave.operators.medians import exact_medians
 from budgetweave.operators.ordered import previous_row, running_sums
+from budgetweave.operators.quantiles import exact_quantile
 
 _ACCOUNT = ("org_unit", "level4")
 _ENTRY = ("entry_id", "posting_date")
@@ -42,8 +42,8 @@ def likely_duplicates(entries: DataFrame, within_days: int = 3) -> DataFrame:
 def match_reversals(entries: DataFrame) -> DataFrame:
     """Each negative current entry, with the latest like positive one that was still open, if any.
 
-    This is bracket matching. Count up for a positive entry and down for a negative one, and call the
-    upper end of an entry's step its level. Steps through one level alternate in direction, so a
+    This is bracket matching. Count up for a positive entry and down for a negative one, and call
+    the upper end of an entry's step its level. Steps through one level alternate in direction, so a
     negative entry cancels the entry before it on its level, and nothing if it is the first there.
     """
     like = [*_ACCOUNT, "magnitude"]
@@ -73,18 +73,21 @@ def outliers(ledger: DataFrame, min_rows: int = 30, deviations: int = 20) -> Dat
     """The rows that lie more than ``deviations`` median deviations from their account's median."""
     has_both = F.col("level4").isNotNull() & F.col("amount").isNotNull()
     rows = ledger.where(has_both).select("entry_id", "level4", "amount")
-    medians = exact_medians(rows, "level4", F.col("amount")).where(F.col("size") >= min_rows)
-    centred = rows.join(medians.select("level4", F.col("median").alias("median_amount")), "level4")
+    medians = exact_quantile(rows, "level4", F.col("amount")).where(F.col("size") >= min_rows)
+    centres = medians.select("level4", F.col("quantile").alias("median_amount"))
+    centred = rows.join(centres, "level4")
     distance = F.abs(F.col("amount") - F.col("median_amount"))
-    spread = F.col("median")
+    spread = F.col("quantile")
     return (
-        centred.join(exact_medians(centred, "level4", distance), "level4")
+        centred.join(exact_quantile(centred, "level4", distance), "level4")
         .where((spread > 0) & (distance > spread * deviations))
         .select(*rows.columns, "median_amount", as_total(spread).alias("median_deviation"))
     )
 
 
-def monetary_unit_sample(entries: DataFrame, interval: int = 100_000, start: int = 50_000) -> DataFrame:
+def monetary_unit_sample(
+    entries: DataFrame, interval: int = 100_000, start: int = 50_000
+) -> DataFrame:
     """Lay the entries' absolute amounts end to end, and draw those under evenly spaced points.
 
     The points lie at ``start``, which must be within the first ``interval``, and every ``interval``

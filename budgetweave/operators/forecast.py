@@ -16,8 +16,8 @@ UNIT_KEY = ("org_unit", "flow", "group_name", "month_num")
 def on_report_keys(revenue_forecast: DataFrame, expense_forecast: DataFrame) -> DataFrame:
     """Every row of both forecasts as ``flow``, ``group_name``, ``month_num`` and ``amount``.
 
-    A forecast gives its months as ``month_num`` or as ``month_name``. An unknown name becomes a null
-    month, which keeps the row out of the report.
+    A forecast gives its months as ``month_num`` or as ``month_name``. An unknown name becomes a
+    null month, which keeps the row out of the report.
     """
     return stack(_keyed(revenue_forecast, REVENUE), _keyed(expense_forecast, EXPENSE))
 

@@ -1,7 +1,7 @@
 """Hierarchies and connected components, in a number of passes that is logarithmic in their depth.
 
-Every pass is stored in the shared folder. Its joins then read plain scans, so adaptive execution can
-split a node that very many others point to.
+Every pass is stored in the shared folder, so a lost executor costs at most part of one pass. A node
+that very many others point to is either pre-aggregated or split by :func:`join_on`.
 """
 
 from collections.abc import Sequence
@@ -62,7 +62,7 @@ def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     beyond = state.select(
         F.col("node").alias("ahead"), F.struct("ahead", "top", "links", "least").alias("beyond")
     )
-    extended = climbing.join(beyond, "ahead").select(
+    extended = join_on(climbing, beyond, ["ahead"]).select(
         "node",
         "beyond.ahead",
         "beyond.top",
@@ -89,7 +89,7 @@ def _cycle_sums(nodes: DataFrame, state: DataFrame, measures: Sequence[str]) ->
     """
     rootless = state.where(F.col("ahead").isNotNull())
     cycles = rootless.select(F.col("node").alias("ahead"), F.col("least").alias("cycle"))
-    trapped = rootless.select("node", "ahead").join(cycles, "ahead")
+    trapped = join_on(rootless.select("node", "ahead"), cycles, ["ahead"])
     shared = F.struct(*(F.sum(name).alias(name) for name in measures))
     sums = trapped.join(nodes, "node").groupBy("cycle").agg(shared.alias("shared"))
     members = trapped.select(F.col("ahead").alias("node"), "cycle").distinct()

@@ -14,7 +14,9 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null matches null. Each key appears once in the result.
 
     There is no broadcast hint: Spark broadcasts a side that it measures as small and shuffles both

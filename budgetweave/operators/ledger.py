@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetweave.functions.accounts import account_flow, group_label
+from budgetweave.functions.accounts import account_flow, group_key, group_label
 from budgetweave.functions.money import total_or_null
 from budgetweave.functions.months import posted_in
-from budgetweave.functions.text import strip
 from budgetweave.scope import DEFAULT_CHART, FLOWS, REVENUE, Chart
 
 # What decides between two deliveries of an entry: the later one, then the greater values.
@@ -29,7 +28,7 @@ def in_flows(
 ) -> DataFrame:
     """The rows whose account class belongs to one of the flows, with that ``flow``."""
     rows = ledger.where(F.col("level1").isin(chart.classes(*flows)))
-    return rows.withColumn("flow", account_flow(chart))
+    return rows.withColumn("flow", F.lit(flows[0]) if len(flows) == 1 else account_flow(chart))
 
 
 def booked(ledger: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def postings(
     They gain ``flow``, ``year_num``, ``month_num`` and the normalised report ``group_name``.
     """
     rows = with_period(in_flows(booked(ledger), chart, flows))
-    return rows.withColumn("group_name", strip(group_label(chart)))
+    return rows.withColumn("group_name", group_key(chart))
 
 
 def non_postings(ledger: DataFrame, chart: Chart = DEFAULT_CHART) -> DataFrame:

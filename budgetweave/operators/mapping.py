@@ -10,6 +10,7 @@ from budgetweave.functions.text import empty_to_null, normalize_key
 from budgetweave.operators.joins import stack
 from budgetweave.operators.submissions import latest_records
 from budgetweave.scope import EXPENSE, FLOWS, REVENUE
+from budgetweave.sources.workspace import materialize
 
 
 def keyed(mapping: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def adopt_proposals(mapping: DataFrame, proposals: DataFrame) -> DataFrame:
     """
     current = normalized(mapping)
     complete = usable(normalized(proposals)).where(F.col("nature").isNotNull())
-    winners = latest_records(complete, ["nature"])
+    winners = materialize(latest_records(complete, ["nature"]))
     known = current.select("nature", F.lit("updated").alias("status")).distinct()
     adopted = winners.join(known, "nature", "left").fillna({"status": "inserted"})
     kept = current.join(winners, "nature", "left_anti").withColumn("status", F.lit("kept"))

@@ -22,8 +22,8 @@ def running_sums(
 ) -> DataFrame:
     """Add, under each name in ``terms``, the sum of that term up to and including the row.
 
-    Sums restart with each combination of ``keys``, or never if there are none. The ``order`` columns
-    ascend and must tell the rows of a group apart. Terms must not be null.
+    Sums restart with each combination of ``keys``, or never if there are none. The ``order``
+    columns ascend and must tell the rows of a group apart. Terms must not be null.
     """
     sliced = _sliced(rows, keys, order)
     earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -86,7 +86,9 @@ def _crossing_groups(sliced: DataFrame) -> DataFrame:
     return sliced.join(F.broadcast(last_groups), _GROUP, "left_semi")
 
 
-def _apply_carries(local: DataFrame, carries: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+def _apply_carries(
+    local: DataFrame, carries: DataFrame, results: Mapping[str, Column]
+) -> DataFrame:
     """Finish the results. Only its first and last group give a slice a carry, so they are few."""
     carried = local.join(F.broadcast(carries), [_GROUP, _SLICE], "left")
     return carried.withColumns(dict(results)).drop(_GROUP, _SLICE, _CARRY)

@@ -18,16 +18,11 @@ EDITION = ("snapshot_name", "year_num")
 
 
 def in_common_schema(plan: DataFrame) -> DataFrame:
-    """The columns of the expense plan, with typed nulls for those that a plan does not have."""
-    present = set(plan.columns)
-    return plan.select(
-        [
-            column.name
-            if column.name in present
-            else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in schemas.PLAN
-        ]
-    )
+    """The expense plan's columns and types. A revenue plan gets nulls for who spends on what."""
+    types = {column.name: column.dataType.simpleString() for column in schemas.PLAN}
+    absent = set(types) - set(schemas.REVENUE_PLAN.names) - set(plan.columns)
+    values = {name: "NULL" if name in absent else name for name in types}
+    return plan.selectExpr(*(f"CAST({values[name]} AS {types[name]}) AS {name}" for name in types))
 
 
 def combine(expense_plan: DataFrame, revenue_plan: DataFrame) -> DataFrame:
@@ -88,7 +83,7 @@ def budget_lines(plan: DataFrame, targets: DataFrame, flows: Sequence[str] = FLO
 
 
 def rejected_lines(plan: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The plan rows, as written, that give no budget line, with the first ``reason`` that applies."""
+    """The plan rows, as written, that give no budget line, each with its first ``reason``."""
     dated = plan.withColumns({"month_num": whole_number("month_text"), "written": F.col("nature")})
     covered = with_targets(dated, mappings.coverage(mapping), "left")
     faults = [F.when(check, None).otherwise(fault) for fault, check in _line_checks().items()]

@@ -48,7 +48,7 @@ def revision_history(plan: DataFrame) -> DataFrame:
     line = ["year_num", "org_unit", "action_name", "nature_code"]
     taken = snapshot_month("snapshot_name")
     in_sequence = Window.partitionBy("year_num").orderBy(taken, "snapshot_name")
-    snapshots = (
+    snapshots = materialize(
         plan.select(*EDITION)
         .distinct()
         .withColumn("position", F.when(taken.isNotNull(), F.row_number().over(in_sequence)))
@@ -113,7 +113,8 @@ def against_plan_in_force(budget: DataFrame, postings: DataFrame) -> DataFrame:
     """Each group's monthly actuals beside the budget of the snapshot in force in that month."""
     period = ["year_num", "month_num"]
     key = ["flow", "group_name", *period]
-    budgets = materialize(budget.groupBy("snapshot_name", *key).agg(F.sum("amount").alias("amount")))
+    sums = budget.groupBy("snapshot_name", *key).agg(F.sum("amount").alias("amount"))
+    budgets = materialize(sums)
     in_force = snapshots_in_force(budgets)
     planned = budgets.join(in_force, [*period, "snapshot_name"])
     variance = (F.col("actual") - F.col("planned")).alias("variance_amount")

@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size, without sorting or shuffling their rows."""
+"""Exact quantiles of groups of any size, without sorting or shuffling their rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ _STEPS_PER_LOG_UNIT = 64
 _BUCKETS = 8192
 
 
-def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Each key's ``size`` and lower ``median``. Neither the key nor the value may be null.
+def exact_quantile(rows: DataFrame, key: str, value: Column, percent: int = 50) -> DataFrame:
+    """Each key's ``size`` and ``quantile``: the value at ``percent`` of its rows, rounded up.
 
-    A pass counts the values into a histogram and keeps the bucket that holds the median. The next
-    pass looks only inside that bucket, until it holds one value. That takes two or three scans, and
-    only the histograms, of a bounded size per key, are shuffled.
+    A pass counts the values into a histogram and keeps the bucket that holds that place. The next
+    pass looks only inside the bucket, until it holds one value. That takes two or three scans, and
+    only the histograms, of a bounded size per key, are shuffled. No key or value may be null.
     """
     values = rows.select(key, value.alias("value"))
     value, low, high = F.col("value"), F.col("low"), F.col("high")
@@ -25,7 +25,7 @@ def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
     coarse = (
         _histogram(values, [key], on_log_scale)
         .withColumn("size", F.sum("count").over(Window.partitionBy(key)))
-        .withColumn("rank", F.shiftright(F.col("size") + 1, 1))
+        .withColumn("rank", F.ceil(F.col("size") * percent / 100))
     )
     ranges = materialize(_bucket_with_rank(coarse, key))
 
@@ -34,7 +34,7 @@ def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
         on_even_scale = F.floor(ratio(value - low, high - low) * _BUCKETS)
         finer = _histogram(inside, [key, "size", "rank"], on_even_scale)
         ranges = materialize(stack(ranges.where(low == high), _bucket_with_rank(finer, key)))
-    return ranges.select(key, "size", low.alias("median"))
+    return ranges.select(key, "size", low.alias("quantile"))
 
 
 def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:

@@ -1,9 +1,10 @@
 """Lining up plan, actuals and forecasts by flow, group and month, and picking the final value.
 
-A source may have several rows for a key, such as one for each revenue account of a group. The report
-pairs every row with every row of the other sources and counts all the pairs. :func:`reconcile` does
-so too, and :func:`reconcile_collapsed` sums each source first instead. Either way the sources are
-already aggregated, so their size follows the chart of accounts and not the ledger.
+A source may have several rows for a key, such as one for each revenue account of a group. The
+report pairs every row with every row of the other sources and counts all the pairs.
+:func:`reconcile` does so too, and :func:`reconcile_collapsed` sums each source first instead.
+Either way the sources are already aggregated, so their size follows the chart of accounts and not
+the ledger.
 """
 
 from collections.abc import Sequence

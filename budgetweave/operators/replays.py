@@ -48,7 +48,8 @@ def kpis_as_loaded(
     month = F.trunc("posting_date", "month")
     arrivals = (
         in_flows(ledger.where(posted_in(year) & (arrival <= 12)), chart)
-        .groupBy("level1", "level3", "level4", month.alias("posting_date"), arrival.alias("arrival"))
+        .withColumns({"posting_date": month, "arrival": arrival})
+        .groupBy("level1", "level3", "level4", "posting_date", "arrival")
         .agg(F.sum("amount").alias("amount"))
     )
     known = arrivals.withColumn("as_of_month", each_month(F.col("arrival")))

@@ -10,7 +10,7 @@ from budgetweave.functions.money import (
     total,
     value_source,
 )
-from budgetweave.operators.joins import join_on, stack
+from budgetweave.operators.joins import join_on, side_by_side, stack
 from budgetweave.operators.reconcile import KEY, MEASURES, Sources, reconcile
 from budgetweave.operators.similarity import nearest_labels
 from budgetweave.sources.workspace import materialize
@@ -81,6 +81,52 @@ def label_mismatches(sources: Sources, month_end: int = 12, max_distance: int =
     )
 
 
+def forecast_effects(sources: Sources, month_end: int = 12) -> DataFrame:
+    """What became of each key of the manual forecast, and by how much it moved the report.
+
+    ``impact`` is the key's reported value less what it would be without any forecast. ``effect``
+    says why: the month is ``not_reported``, the forecast is ``ignored_as_zero``, it is
+    ``overtaken_by_actual``, it is negative and ``forces_plan``, or it is ``applied``. A key whose
+    rows fare differently is ``mixed``.
+    """
+    _, sources = _stored(sources)
+    actual, forecast = F.col("actual"), F.col("forecast")
+    effect = (
+        F.when(forecast == 0, "ignored_as_zero")
+        .when(forecast < 0, "forces_plan")
+        .when(actual > forecast, "overtaken_by_actual")
+        .otherwise("applied")
+    )
+    reported = reconcile(sources, month_end).withColumn("effect", effect)
+    without = reconcile(sources._replace(forecast=sources.forecast.limit(0)), month_end)
+    entered = sources.forecast.withColumn("is_entered", F.lit(True))
+    shared_effect = (
+        F.when(F.count("effect") == 0, "not_reported")
+        .when(F.min("effect") == F.max("effect"), F.min("effect"))
+        .otherwise("mixed")
+    )
+    return (
+        stack(entered, reported, without.withColumn("final_value", -F.col("final_value")))
+        .groupBy(*KEY)
+        .agg(
+            F.count("is_entered").alias("forecast_rows"),
+            total("amount").alias("forecast"),
+            shared_effect.alias("effect"),
+            total("final_value").alias("impact"),
+        )
+        .where(F.col("forecast_rows") > 0)
+    )
+
+
+def repeated_deliveries(postings: DataFrame, current_postings: DataFrame) -> DataFrame:
+    """The report cells whose actual would change if only each entry's last version counted."""
+    return (
+        side_by_side(KEY, reported_actual=postings, current_actual=current_postings)
+        .withColumn("excess", F.col("reported_actual") - F.col("current_actual"))
+        .where(F.col("excess") != 0)
+    )
+
+
 def _stored(sources: Sources) -> tuple[DataFrame, Sources]:
     """Compute the sources once, for several uses: as one table with a ``source``, and apart."""
     named = sources._asdict().items()

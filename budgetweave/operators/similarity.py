@@ -32,7 +32,8 @@ def nearest_labels(
         .select(*keys, "length", "piece", piece_text(0), text.alias("nearest_label"))
     )
     probes = (
-        wanted.withColumn("length", each(F.length(text) - max_distance, F.length(text) + max_distance))
+        wanted.withColumn("growth", each(-max_distance, max_distance))
+        .withColumn("length", F.length(text) + F.col("growth"))
         .withColumn("piece", each(0, max_distance))
         .withColumn("shift", each(-max_distance, max_distance))
         .select(*keys, "length", "piece", piece_text(F.col("shift")), label)

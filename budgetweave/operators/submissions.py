@@ -77,14 +77,15 @@ def parse_forecast_files(files: DataFrame) -> DataFrame:
         "group_name",
         "month_num",
         "amount",
+        "month_name",
         "text",
         F.coalesce("reason", amount_fault).alias("reason"),
     )
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The parsed lines that are good records."""
-    return lines.where(F.col("reason").isNull()).drop("text", "reason")
+    """The parsed lines that are good records, without the text that they were read from."""
+    return lines.where(F.col("reason").isNull()).drop("month_name", "text", "reason")
 
 
 def set_aside(lines: DataFrame) -> DataFrame:

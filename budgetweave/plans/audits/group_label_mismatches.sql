@@ -8,7 +8,8 @@ WITH labels AS (
     GROUP BY ALL
 ), compared AS (
     SELECT flow, o.group_name, a.group_name AS nearest_label,
-           array_to_string(list_distinct(string_split(o.group_name || a.group_name, '')), '') AS used,
+           array_to_string(list_distinct(string_split(o.group_name || a.group_name, '')), '')
+               AS used,
            array_to_string(list_transform(range(1, 128), lambda n: chr(n::INTEGER)), '') AS plain
     FROM labels o JOIN labels a USING (flow)
     WHERE NOT o.in_actuals AND a.in_actuals
@@ -18,7 +19,9 @@ WITH labels AS (
                ::INTEGER AS edit_distance
     FROM compared
     WHERE edit_distance <= 3
-    QUALIFY row_number() OVER (PARTITION BY flow, group_name ORDER BY edit_distance, nearest_label) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY flow, group_name ORDER BY edit_distance, nearest_label
+    ) = 1
 )
 SELECT flow, group_name, in_plan, in_forecast, nearest_label, edit_distance,
        coalesce(sum(final_value), 0) AS final_value

@@ -11,6 +11,8 @@ FROM (
     FROM keyed_mapping
     GROUP BY ALL
 ) m
-LEFT JOIN (SELECT * FROM keyed_plan WHERE snapshot_name = 'PPA 2026 - 2026/Jan' AND year_num = 2026) p
+LEFT JOIN (
+    SELECT * FROM keyed_plan WHERE snapshot_name = 'PPA 2026 - 2026/Jan' AND year_num = 2026
+) p
     ON p.nature_key IS NOT DISTINCT FROM m.nature_key
 GROUP BY m.nature_key, map_rows, target_count

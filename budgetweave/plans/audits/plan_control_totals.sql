@@ -2,7 +2,8 @@
 WITH bridge AS (
     SELECT snapshot_name, year_num, sum(amount) AS source_amount,
            sum(amount) FILTER (k IS NULL) AS unmapped_amount,
-           sum(amount) FILTER (k > 0 AND (month_num BETWEEN 1 AND 12) IS NOT TRUE) AS bad_month_amount,
+           sum(amount) FILTER (k > 0 AND (month_num BETWEEN 1 AND 12) IS NOT TRUE)
+               AS bad_month_amount,
            sum(amount * (k - 1)) FILTER (month_num BETWEEN 1 AND 12) AS repeated_amount
     FROM keyed_plan p
     LEFT JOIN (SELECT nature_key, count(*) AS k FROM keyed_mapping WHERE usable GROUP BY ALL) m

@@ -19,7 +19,11 @@ class Books:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, **tables: DataFrame
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        scope: Scope = DEFAULT_SCOPE,
+        **tables: DataFrame,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
@@ -28,7 +32,7 @@ class Books:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
-        if name not in self._tables:
+        if name not in self._tables and self.data_dir is not None:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
@@ -45,9 +49,13 @@ class Books:
         rows = self.table("ledger_entries")
         return ledger.monthly_actuals(rows, self.scope.year, self.scope.chart, flows)
 
-    def entries(self) -> DataFrame:
-        """The current version of every entry, without the memo that would weigh on the shuffle."""
-        return ledger.current_entries(self.table("ledger_entries").drop("memo"))
+    def entries(self, last_needed: str) -> DataFrame:
+        """The current version of every entry, up to a column of ``ledger.VERSION_ORDER``.
+
+        The later columns cannot change the earlier ones, and would only weigh on the shuffle.
+        """
+        unneeded = ledger.VERSION_ORDER[ledger.VERSION_ORDER.index(last_needed) + 1 :]
+        return ledger.current_entries(self.table("ledger_entries").drop(*unneeded))
 
     def whole_plan(self) -> DataFrame:
         """Both plan tables, with all snapshots and years."""
@@ -71,7 +79,8 @@ class Books:
 
     def forecast(self) -> DataFrame:
         """Both forecasts in force, on the report's keys."""
-        return forecast.on_report_keys(self.table("forecast_revenue"), self.table("forecast_expense"))
+        revenue, expense = self.table("forecast_revenue"), self.table("forecast_expense")
+        return forecast.on_report_keys(revenue, expense)
 
     def sources(self) -> reconcile.Sources:
         """Plan, actuals and forecast, ready to be reconciled."""
@@ -81,14 +90,10 @@ class Books:
         """The reconciled rows behind the report."""
         return reconcile.reconcile(self.sources(), self.scope.month_end)
 
-    def unit_budgets(self) -> DataFrame:
-        """The expense budget lines that name a unit, in all snapshots and years."""
-        lines = plan.budget_lines(self.table("plan_expense"), self.targets(), [EXPENSE])
-        return units.attributed(lines)
-
     def unit_budget(self) -> DataFrame:
         """The expense budget lines in scope that name a unit."""
-        return self.in_scope(self.unit_budgets())
+        rows = self.in_scope(self.table("plan_expense"))
+        return units.attributed(plan.budget_lines(rows, self.targets(), [EXPENSE]))
 
     def unit_spending(self) -> DataFrame:
         """The expense postings of the year in scope that name a unit and a group."""

@@ -16,9 +16,11 @@ from budgetweave.plans.stages import jobs as stages
 from budgetweave.plans.units import jobs as units
 from budgetweave.streaming import jobs as streaming
 
+_AREAS = (report, loads, extracts, units, audits, ledger, planning, learning, streaming, stages)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for area in (report, loads, extracts, units, audits, ledger, planning, learning, streaming, stages)
+    for area in _AREAS
     for name, job in vars(area).items()
     if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
 }

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, written for DuckDB.
 
-Each lies in a ``.sql`` file beside its job. They are written for clarity and not for scale, and share
-no code with the jobs, so the tests use them as an independent check. A line ``-- uses: a, b`` makes
-other definitions available to a file under their names.
+Each lies in a ``.sql`` file beside its job. They are written for clarity and not for scale, and
+share no code with the jobs, so the tests use them as an independent check. A line ``-- uses: a, b``
+makes other definitions available to a file under their names.
 """
 
 import re

@@ -1,4 +1,5 @@
-SELECT snapshot_caption AS snapshot_name, unit_caption AS org_unit, initiative_caption AS initiative,
+SELECT snapshot_caption AS snapshot_name, unit_caption AS org_unit,
+       initiative_caption AS initiative,
        action_caption AS action_name, code_caption AS nature_code, nature_caption AS nature,
        2026 AS year_num, month_caption AS month_text, adjusted_value AS amount
 FROM cube_export

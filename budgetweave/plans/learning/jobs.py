@@ -12,7 +12,6 @@ from budgetweave.plans.books import Books
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, Scope
 from budgetweave.sources.csv_files import write_forecast_csv
 from budgetweave.sources.store import TableStore
-from budgetweave.sources.tables import read_table
 
 
 def seasonal_trend_forecast(
@@ -65,7 +64,7 @@ def posting_group_suggestions(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """An account group for each of the year's entries, learned from earlier years' memos."""
-    entries = ledger.current_entries(read_table(spark, data_dir, "ledger_entries"))
+    entries = Books(spark, data_dir).entries("memo")
     return suggestions.for_entries(ledger.in_flows(entries, scope.chart), scope.year)
 
 
@@ -79,8 +78,7 @@ def plan_phasing_clusters(
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entries ranked for review by how unusual amount, timing, unit, account and memo are."""
-    entries = ledger.current_entries(read_table(spark, data_dir, "ledger_entries"))
-    return anomalies.rank_entries(entries)
+    return anomalies.rank_entries(Books(spark, data_dir).entries("memo"))
 
 
 def _known_at_midyear(books: Books) -> DataFrame:

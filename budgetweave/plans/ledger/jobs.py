@@ -18,7 +18,7 @@ def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current entry with its line number and the running balance of its account."""
-    return balances.account_statement(Books(spark, data_dir).entries())
+    return balances.account_statement(Books(spark, data_dir).entries("level4"))
 
 
 def drill_through(
@@ -48,12 +48,12 @@ def missing_accruals(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
 
 def duplicate_postings(spark: SparkSession, data_dir: str, *, within_days: int = 3) -> DataFrame:
     """Entries that look keyed twice: the same unit, account and amount within a few days."""
-    return entry_checks.likely_duplicates(Books(spark, data_dir).entries(), within_days)
+    return entry_checks.likely_duplicates(Books(spark, data_dir).entries("org_unit"), within_days)
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative entry with the entry that it reverses, or with none if there is none."""
-    return entry_checks.match_reversals(Books(spark, data_dir).entries())
+    return entry_checks.match_reversals(Books(spark, data_dir).entries("org_unit"))
 
 
 def posting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def posting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """A repeatable sample of the year's expense entries, drawn in proportion to their size."""
-    expenses = ledger.in_flows(Books(spark, data_dir).entries(), scope.chart, [EXPENSE])
+    expenses = ledger.in_flows(Books(spark, data_dir).entries("level1"), scope.chart, [EXPENSE])
     return entry_checks.monetary_unit_sample(expenses.where(posted_in(scope.year)))
 
 

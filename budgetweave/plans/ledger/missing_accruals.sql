@@ -7,7 +7,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT org_unit, level4, CAST(t + back AS INTEGER) AS month_num,
-       max(amount) FILTER (back = 1) AS last_amount, list(amount ORDER BY amount)[3] AS typical_amount
+       max(amount) FILTER (back = 1) AS last_amount,
+       list(amount ORDER BY amount)[3] AS typical_amount
 FROM (SELECT *, unnest(range(0, 7)) AS back FROM months)
 WHERE month_num BETWEEN 1 AND 9
 GROUP BY org_unit, level4, month_num

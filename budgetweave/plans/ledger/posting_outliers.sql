@@ -1,8 +1,10 @@
 WITH centred AS (
-    SELECT entry_id, level4, amount, median_amount, abs(amount::DECIMAL(38, 4) - median_amount) AS gap
+    SELECT entry_id, level4, amount, median_amount,
+           abs(amount::DECIMAL(38, 4) - median_amount) AS gap
     FROM ledger_entries
     JOIN (
-        SELECT level4, list(amount ORDER BY amount NULLS LAST)[(count(amount) + 1) // 2] AS median_amount
+        SELECT level4,
+               list(amount ORDER BY amount NULLS LAST)[(count(amount) + 1) // 2] AS median_amount
         FROM ledger_entries
         GROUP BY level4
         HAVING count(amount) >= 30

@@ -91,11 +91,11 @@ def merge_entries(store: TableStore, deliveries: DataFrame) -> None:
             draft.replace("entries", ledger.current_entries(batch), partition_by=SHARD)
             return
         ids = materialize(batch.select("entry_id").distinct())
-        shards = Footprint.of(with_shard(ids)).shards
-        stored = store.read("entries", shards)
-        contested = stack(batch, stored.join(ids, "entry_id", "left_semi"))
-        merged = stack(ledger.current_entries(contested), stored.join(ids, "entry_id", "left_anti"))
-        draft.replace_partitions("entries", merged, SHARD, shards)
+        footprint = Footprint.of(with_shard(ids))
+        rivals = footprint.read(store, "entries", batch.schema).join(ids, "entry_id", "left_semi")
+        bystanders = store.read("entries", footprint.shards).join(ids, "entry_id", "left_anti")
+        merged = stack(ledger.current_entries(stack(batch, rivals)), bystanders)
+        draft.replace_partitions("entries", merged, SHARD, footprint.shards)
 
 
 def merge_forecast_files(store: TableStore, files: DataFrame) -> None:
@@ -111,8 +111,8 @@ def refresh_actuals(
     """Apply to ``monthly_actuals`` the rows loaded since the last refresh and before ``until``.
 
     A correction must take back what its entry counted before, so each refresh appends the versions
-    it counts to ``counted_versions``. Both tables and the new high-water mark are published together.
-    Rows at the mark itself are read again, in case more of them came, which does no harm.
+    it counts to ``counted_versions``. Both tables and the new high-water mark are published
+    together. Rows at the mark itself are read again, in case more of them came, which does no harm.
     """
     since = store.progress.get("applied_until")
     if since is not None and until is not None and str(until) <= since:

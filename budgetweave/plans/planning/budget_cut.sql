@@ -9,7 +9,9 @@ WITH RECURSIVE budgets AS (
     SELECT DISTINCT group_name, 0::DOUBLE, 0.5::DOUBLE FROM budgets
     UNION ALL
     SELECT group_name,
-           factor + if(sum(greatest(committed, budget * (factor + step))) <= 0.9 * sum(budget), step, 0),
+           factor + if(
+               sum(greatest(committed, budget * (factor + step))) <= 0.9 * sum(budget), step, 0
+           ),
            step / 2
     FROM bisection JOIN budgets USING (group_name)
     WHERE step > 1e-16
@@ -17,5 +19,6 @@ WITH RECURSIVE budgets AS (
 )
 SELECT org_unit, group_name, budget, committed, greatest(committed, budget * factor) AS new_budget,
        10 * sum(committed) OVER own <= 9 * sum(budget) OVER own AS target_met
-FROM budgets JOIN (SELECT group_name, max(factor) AS factor FROM bisection GROUP BY ALL) USING (group_name)
+FROM budgets JOIN (SELECT group_name, max(factor) AS factor FROM bisection GROUP BY ALL)
+    USING (group_name)
 WINDOW own AS (PARTITION BY group_name)

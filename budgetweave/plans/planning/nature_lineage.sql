@@ -13,8 +13,10 @@ WITH RECURSIVE coded AS (
 ), members AS (
     SELECT nature_key, min(origin) AS family FROM reach GROUP BY ALL
 ), families AS (
-    SELECT family, count(DISTINCT nature_key) AS name_count, count(DISTINCT nature_code) AS code_count,
-           CASE WHEN count(DISTINCT nullif(group_name, '')) = 1 THEN max(group_name) END AS family_group
+    SELECT family, count(DISTINCT nature_key) AS name_count,
+           count(DISTINCT nature_code) AS code_count,
+           CASE WHEN count(DISTINCT nullif(group_name, '')) = 1 THEN max(group_name) END
+               AS family_group
     FROM members JOIN coded USING (nature_key) LEFT JOIN keyed_mapping USING (nature_key)
     GROUP BY family
 )

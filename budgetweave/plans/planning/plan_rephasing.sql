@@ -22,7 +22,9 @@ WITH RECURSIVE cells AS (
     SELECT org_unit, group_name, month_num, planned, target,
            shifted * sum(planned) OVER unit / sum(shifted) OVER unit, passes + 1
     FROM (
-        SELECT *, rephased * target / sum(rephased) OVER (PARTITION BY group_name, month_num) AS shifted
+        SELECT *,
+               rephased * target / sum(rephased) OVER (PARTITION BY group_name, month_num)
+                   AS shifted
         FROM fitting
         WHERE passes < 20
     )

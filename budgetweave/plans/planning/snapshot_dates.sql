@@ -4,7 +4,8 @@ SELECT DISTINCT snapshot_name,
        make_date(
            CAST(snapshot_name[-8:-5] AS INTEGER),
            list_position(
-               string_split('Jan Fev Mar Abr Mai Jun Jul Ago Set Out Nov Dez', ' '), snapshot_name[-3:]
+               string_split('Jan Fev Mar Abr Mai Jun Jul Ago Set Out Nov Dez', ' '),
+               snapshot_name[-3:]
            ),
            1
        ) AS taken

@@ -1,5 +1,7 @@
 """The budget report and the tables that it is made of."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,17 @@ from budgetweave import schemas
 from budgetweave.operators import ledger, plan, replays, report
 from budgetweave.operators import reconcile as reconciling
 from budgetweave.plans.books import Books
+from budgetweave.plans.extracts.database import extract_ledger, extract_plan
 from budgetweave.plans.report.publishing import backfill_kpis, publish_report, read_csv_inputs
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, REVENUE, Scope
 from budgetweave.sources.csv_files import write_csv
+from budgetweave.sources.database import Database
 from budgetweave.sources.store import TableStore
 from budgetweave.sources.tables import check_tables, read_table
 
+# A preview ends with the first open month.
+PREVIEW_SCOPE = Scope(month_end=DEFAULT_SCOPE.last_closed_month + 1)
+
 
 def budget_report(
     spark: SparkSession,
@@ -34,10 +41,40 @@ def budget_report(
     return publish_report(Books(spark, data_dir, scope, **edited), TableStore(spark, output))
 
 
+def budget_report_from_database(
+    spark: SparkSession,
+    url: str,
+    scope: Scope = DEFAULT_SCOPE,
+    output: str | None = None,
+    *,
+    mapping_csv: str,
+    revenue_forecast_csv: str | None = None,
+    expense_forecast_csv: str | None = None,
+    ledger_table: str = "ledger_entries",
+    expense_table: str = "plan_expense",
+    revenue_table: str = "plan_revenue",
+    jdbc_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The whole run, with the ledger and the plan read from the database at a JDBC URL."""
+    database = Database(url, jdbc_options or {})
+    books = Books(
+        spark,
+        None,
+        scope,
+        ledger_entries=extract_ledger(spark, database, ledger_table, scope.year).withColumn(
+            "amount", F.col("amount").cast(schemas.MONEY)
+        ),
+        plan_expense=extract_plan(spark, database, expense_table, scope),
+        plan_revenue=extract_plan(spark, database, revenue_table, scope),
+        **read_csv_inputs(spark, mapping_csv, revenue_forecast_csv, expense_forecast_csv),
+    )
+    return publish_report(books, TableStore(spark, output))
+
+
 def budget_report_display(
     spark: SparkSession,
     data_dir: str,
-    scope: Scope = Scope(month_end=10),
+    scope: Scope = PREVIEW_SCOPE,
     output: str | None = None,
 ) -> DataFrame:
     """A preview of the three reports as readers get them, also written as one CSV per section."""
@@ -131,8 +168,8 @@ def report_backfill(
 ) -> DataFrame:
     """Store the KPIs of every snapshot, year and cutoff month.
 
-    Years that ``output`` already holds are skipped, except ``redo_year``. The forecasts count only in
-    the year in scope.
+    Years that ``output`` already holds are skipped, except ``redo_year``. The forecasts count only
+    in the year in scope.
     """
     store = TableStore(spark, output)
     return backfill_kpis(Books(spark, data_dir, scope), store, redo_year)
@@ -142,5 +179,9 @@ def kpi_history(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
     """What the full-year KPIs showed at each month's end, given the postings loaded by then."""
     books = Books(spark, data_dir, scope)
     return replays.kpis_as_loaded(
-        books.table("ledger_entries"), books.mapped_plan(), books.forecast(), scope.year, scope.chart
+        books.table("ledger_entries"),
+        books.mapped_plan(),
+        books.forecast(),
+        scope.year,
+        scope.chart,
     )

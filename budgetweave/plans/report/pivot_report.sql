@@ -8,7 +8,9 @@ FROM (
         SELECT *, sum(final_value) OVER (PARTITION BY section, group_name, is_total) AS period_total
         FROM report_rows
     )
-    ON month_name IN ('jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez')
+    ON month_name IN (
+        'jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'
+    )
     USING sum(actual) AS exec, sum(planned) AS plan, sum(forecast) AS prev
     GROUP BY section, group_name, is_total, period_total
 )

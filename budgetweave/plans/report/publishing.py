@@ -33,7 +33,8 @@ def read_csv_inputs(
 def publish_report(books: Books, store: TableStore) -> DataFrame:
     """Publish ``reconciled``, ``kpis`` and one table per section, all together or not at all.
 
-    The ledger and the plan are read once, for the first table. Returns the stored sections, stacked.
+    The ledger and the plan are read once, for the first table. Returns the stored sections,
+    stacked.
     """
     scope = books.scope
     run = {"year": scope.year, "snapshot": scope.snapshot, "month_end": scope.month_end}

@@ -12,7 +12,7 @@ from budgetweave.functions.display import format_compact, format_currency, resul
 from budgetweave.functions.money import total
 from budgetweave.functions.months import month_from_name, month_label, posted_in
 from budgetweave.functions.text import normalize_key, whole_number
-from budgetweave.operators import ledger, mapping, plan, reconcile, report
+from budgetweave.operators import ledger, mapping, plan, reconcile, report, submissions
 from budgetweave.operators.joins import stack
 from budgetweave.plans.books import Books
 from budgetweave.plans.report.publishing import publish_report
@@ -45,13 +45,17 @@ def sorted_actuals(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
     return ledger.in_label_order(Books(spark, data_dir, scope).actuals())
 
 
-def expense_plan_rows(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def expense_plan_rows(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The expense plan's rows of the snapshot and year."""
     books = Books(spark, data_dir, scope)
     return books.in_scope(plan.in_common_schema(books.table("plan_expense")))
 
 
-def revenue_plan_rows(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def revenue_plan_rows(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The revenue plan's rows of the snapshot and year, padded to the expense plan's columns."""
     books = Books(spark, data_dir, scope)
     return books.in_scope(plan.in_common_schema(books.table("plan_revenue")))
@@ -75,9 +79,11 @@ def plan_month_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_month_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a month in the forecasts, with the number that it is read as."""
+    """Each month name in the forecasts in force or submitted, with the number it is read as."""
     books = Books(spark, data_dir)
-    rows = stack(books.table("forecast_revenue"), books.table("forecast_expense"))
+    lines = submissions.parse_forecast_files(books.table("csv_files"))
+    submitted = lines.where(F.col("reason").isNull())
+    rows = stack(books.table("forecast_revenue"), books.table("forecast_expense"), submitted)
     return _tally(rows, "month_name").withColumn("month_num", month_from_name("month_name"))
 
 

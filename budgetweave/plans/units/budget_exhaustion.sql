@@ -5,7 +5,8 @@ SELECT org_unit, group_name, planned_ytd AS budget, coalesce(sum(amount), 0) AS
 FROM unit_variance
 LEFT JOIN (
     SELECT org_unit, group_name, posting_date, amount,
-           sum(amount) OVER (PARTITION BY org_unit, group_name ORDER BY posting_date) AS spent_by_then
+           sum(amount) OVER (PARTITION BY org_unit, group_name ORDER BY posting_date)
+               AS spent_by_then
     FROM ledger_load
     WHERE flow = 'despesa' AND year_num = 2026
 ) USING (org_unit, group_name)

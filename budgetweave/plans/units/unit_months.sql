@@ -1,6 +1,7 @@
 -- The year's expense budget and spending of each unit, group and month that has either.
 -- uses: plan_load, ledger_load
-SELECT org_unit, group_name, month_num, coalesce(planned, 0) AS planned, coalesce(actual, 0) AS actual
+SELECT org_unit, group_name, month_num, coalesce(planned, 0) AS planned,
+       coalesce(actual, 0) AS actual
 FROM (
     SELECT org_unit, group_name, month_num, sum(amount) AS planned
     FROM plan_load

@@ -16,7 +16,9 @@ SELECT org_unit,
        group_name, coalesce(COLUMNS('.*_(exec|plan|prev)$'), 0) AS "\0", period_total, is_total
 FROM (
     PIVOT shown
-    ON month_name IN ('jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez')
+    ON month_name IN (
+        'jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'
+    )
     USING sum(actual) AS exec, sum(planned) AS plan, sum(forecast) AS prev
     GROUP BY org_unit, group_name, is_total, period_total
 )

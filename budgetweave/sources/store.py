@@ -28,7 +28,7 @@ Partitions = Collection[int | str]
 
 
 def partition_values(frame: DataFrame, column: str) -> list[Any]:
-    """The partitions that the rows fall into: one value for each folder they would be written to."""
+    """The partitions that the rows fall into: one value for each folder they would go to."""
     return [row[0] for row in frame.select(column).distinct().collect()]
 
 

@@ -28,8 +28,8 @@ def budget_alerts(
     """Keep ``alerts``: the first moment at which each pair reached each percentage of its budget.
 
     Between batches, the table ``spending`` remembers each pair's total and its latest moment. Rows
-    of one moment count together, so an alert of that latest moment is judged again if the next batch
-    continues it. A row that arrives behind that moment counts as part of it.
+    of one moment count together, so an alert of that latest moment is judged again if the next
+    batch continues it. A row that arrives behind that moment counts as part of it.
     """
     annual = budget.groupBy(*PAIR).agg(total("amount").alias("budget"))
     budgets = materialize(annual.where(F.col("budget") > 0))
@@ -46,7 +46,10 @@ def budget_alerts(
         rows = stack(carried, join_on(batch, latest, PAIR, "left"))
         moments = rows.groupBy(*PAIR, F.greatest("loaded_at", "latest").alias("loaded_at"))
         timeline = running_sums(
-            moments.agg(total("amount").alias("amount")), PAIR, ["loaded_at"], {"spent": F.col("amount")}
+            moments.agg(total("amount").alias("amount")),
+            PAIR,
+            ["loaded_at"],
+            {"spent": F.col("amount")},
         )
         reached = _reached(timeline.join(budgets, list(PAIR)), thresholds)
         raised = store.read_or_empty("alerts", reached.schema).join(latest, list(PAIR))
@@ -60,10 +63,12 @@ def budget_alerts(
 def _reached(timeline: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Every moment and threshold at which spending stands at or above that share of the budget."""
     threshold = F.explode(F.lit(list(thresholds))).alias("threshold_pct")
-    moments = timeline.select(*PAIR, threshold, F.col("loaded_at").alias("alerted_at"), "budget", "spent")
+    alerted_at = F.col("loaded_at").alias("alerted_at")
+    moments = timeline.select(*PAIR, threshold, alerted_at, "budget", "spent")
     return moments.where(F.col("spent") * 100 >= F.col("budget") * F.col("threshold_pct"))
 
 
 def _earliest(reached: DataFrame) -> DataFrame:
-    firsts = [F.min_by(name, "alerted_at").alias(name) for name in ("alerted_at", "budget", "spent")]
+    values = ("alerted_at", "budget", "spent")
+    firsts = [F.min_by(name, "alerted_at").alias(name) for name in values]
     return reached.groupBy(*PAIR, "threshold_pct").agg(*firsts)

@@ -48,7 +48,7 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         varying = history.groupBy("entry_id").agg(F.count_distinct(values).alias("variants"))
         varying = materialize(varying.where(F.col("variants") > 1))
 
-        changes = with_shard(_changes(history.join(varying, "entry_id", "left_semi")))
+        changes = with_shard(_changes(join_on(history, varying, ["entry_id"], "left_semi")))
         trail = store.read_or_empty("corrections", changes.schema, footprint.shards)
         unaffected = trail.join(varying, "entry_id", "left_anti")
         draft.replace_partitions("corrections", stack(changes, unaffected), SHARD, footprint.shards)
@@ -74,12 +74,14 @@ def _changes(history: DataFrame) -> DataFrame:
     )
 
 
-def reversal_candidates(feed: DataFrame, store: TableStore, within_days: int = 30) -> DataStreamWriter:
+def reversal_candidates(
+    feed: DataFrame, store: TableStore, within_days: int = 30
+) -> DataStreamWriter:
     """Append to ``pairs`` the entries of opposite amounts that arrive within days of each other.
 
-    Time is cut into periods of that length, and an entry's deliveries in a period are reduced to the
-    first and the last. A negative entry then meets only its own and the two adjacent periods, so the
-    work follows the number of pairs found and not the age of the account.
+    Time is cut into periods of that length, and an entry's deliveries in a period are reduced to
+    the first and the last. A negative entry then meets only its own and the two adjacent periods,
+    so the work follows the number of pairs found and not the age of the account.
     """
     span = within_days * _MICROSECONDS_PER_DAY
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -1,9 +1,14 @@
-"""Reading a folder as a stream, publishing each batch exactly once, and replaying stored history."""
+"""Reading a folder as a stream, publishing each batch exactly once, and replaying history.
+
+A batch's changes and its number are published together. A batch that Spark repeats after a failure
+is therefore either applied for the first time or recognised and skipped. The stream's checkpoint
+lives in the store, so that the two always count the same batches.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from budgetweave.operators.deliveries import batch_number
@@ -12,6 +17,9 @@ from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize, scratch_scope
 
 StreamJob = Callable[[DataFrame, TableStore], DataStreamWriter]
+Change = Callable[[Draft, DataFrame], None]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -19,54 +27,75 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def publish_batches(
-    stream: DataFrame,
-    store: TableStore,
-    apply: Callable[[Draft, DataFrame], object],
-    output_mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that lets ``apply`` change the store's tables once for each batch.
+def publish_batches(stream: DataFrame, store: TableStore, apply: Change) -> DataStreamWriter:
+    """A writer that lets ``apply`` change the store's tables once with each batch of rows."""
+    return _writer(stream, store, apply, prepare=lambda batch: batch)
 
-    The tables and the batch's number are published together. A batch that Spark repeats after a
-    failure is therefore either applied for the first time or recognised and skipped. The stream's
-    checkpoint lives in the store, so that the two always count the same batches.
+
+def publish_totals(totals: DataFrame, store: TableStore, apply: Change) -> DataStreamWriter:
+    """A writer that hands ``apply`` all rows of a streaming aggregation after each batch.
+
+    An aggregation advances its state by being computed, so it is computed exactly once per batch.
     """
+    return _writer(totals, store, apply, prepare=materialize).outputMode("complete")
+
 
+def _writer(
+    stream: DataFrame, store: TableStore, apply: Change, prepare: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            if output_mode != "append":
-                # An aggregation advances its state by being computed, so do that exactly once.
-                batch = materialize(batch)
+            rows = prepare(batch)
             if batch_id > store.progress.get("batch_id", -1):
                 with store.publishing(batch_id=batch_id) as draft:
-                    apply(draft, batch)
+                    apply(draft, rows)
+
+    checkpoint = str(store.path / "_checkpoint")
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", str(store.path / "_checkpoint"))
+def start(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job, optionally with its state in fewer partitions than the session shuffles into.
+
+    Every state partition commits files in every batch, which is wasted on a few thousand keys.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def replay(
-    history: DataFrame, arrival: Column, job: StreamJob, store: TableStore, batches: int = 3
+    history: DataFrame,
+    arrival: Column,
+    job: StreamJob,
+    store: TableStore,
+    batches: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Bring a job up to date by streaming stored rows through it, in order of ``arrival``.
 
-    The rows are written in batches to a backlog in the store, and moved to ``<store>/feed`` one batch
-    at a time. A replay that was stopped goes on with what is left of its backlog, and the live job
-    can take over afterwards by reading the same feed.
+    The rows are written in batches to a backlog in the store, and moved to ``<store>/feed`` one
+    batch at a time. A replay that was stopped goes on with what is left of its backlog, and the
+    live job can take over afterwards by reading the same feed.
     """
-    if not store.progress.get("has_backlog"):
-        with store.publishing(has_backlog=True) as draft:
+    if not store.has("backlog"):
+        with store.publishing() as draft:
             _write_backlog(history, arrival, batches, draft.export_folder("backlog"))
 
-    backlog, feed = SharedPath(store.spark, *store.folders("backlog")), store.path / "feed"
+    spark, feed = store.spark, store.path / "feed"
+    backlog = SharedPath(spark, *store.folders("backlog"))
     feed.make_folder()
-    writer = job(read_feed(store.spark, str(feed), history.schema), store).trigger(availableNow=True)
-    waiting = _batch_folders(backlog)
-    for name in waiting:
+    writer = job(read_feed(spark, str(feed), history.schema), store).trigger(availableNow=True)
+    if feed.names():
+        start(spark, writer, state_partitions).awaitTermination()
+    for name in _batch_folders(backlog):
         (backlog / name).move_to(feed / name)
-        writer.start().awaitTermination()
-    if not waiting:
-        writer.start().awaitTermination()
+        start(spark, writer, state_partitions).awaitTermination()
 
 
 def _write_backlog(history: DataFrame, arrival: Column, batches: int, path: str) -> None:

@@ -17,6 +17,9 @@ from budgetweave.sources.tables import read_table
 from budgetweave.streaming import alerts, entries, forecasts, totals
 from budgetweave.streaming.feeds import StreamJob, replay
 
+# State partitions for totals whose keys follow the calendar and the chart of accounts.
+_FOR_FEW_KEYS = 4
+
 
 def stream_actuals(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
@@ -34,7 +37,8 @@ def stream_reconcile(
     job = partial(
         totals.live_report, mapped_plan=books.mapped_plan(), forecast=books.forecast(), scope=scope
     )
-    return _replay_ledger(spark, data_dir, job, output).read("reconciled")
+    store = _replay_ledger(spark, data_dir, job, output, state_partitions=_FOR_FEW_KEYS)
+    return store.read("reconciled")
 
 
 def stream_month_close(
@@ -47,7 +51,9 @@ def stream_month_close(
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The volume and quality of the ledger feed over a sliding week."""
-    return _replay_ledger(spark, data_dir, totals.feed_health, output).read("windows")
+    job = totals.feed_health
+    store = _replay_ledger(spark, data_dir, job, output, state_partitions=_FOR_FEW_KEYS)
+    return store.read("windows")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,8 +101,10 @@ def _replay_ledger(
     job: StreamJob,
     output: str | None,
     unread: Sequence[str] = ("memo",),
+    state_partitions: int | None = None,
 ) -> TableStore:
     store = TableStore(spark, output)
     history = read_table(spark, data_dir, "ledger_entries").drop(*unread)
-    replay(history, F.unix_date(F.col("loaded_at").cast("date")), job, store)
+    day_loaded = F.unix_date(F.col("loaded_at").cast("date"))
+    replay(history, day_loaded, job, store, state_partitions=state_partitions)
     return store

@@ -2,7 +2,8 @@ WITH versions AS (
     SELECT *
     FROM ledger_entries
     QUALIFY row_number() OVER (
-        PARTITION BY entry_id, loaded_at ORDER BY amount DESC NULLS LAST, posting_date DESC NULLS LAST
+        PARTITION BY entry_id, loaded_at ORDER BY amount DESC NULLS LAST,
+        posting_date DESC NULLS LAST
     ) = 1
 )
 SELECT entry_id, loaded_at, lag(amount) OVER entry AS old_amount, amount AS new_amount,

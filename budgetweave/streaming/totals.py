@@ -5,39 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.functions.money import total, total_if
-from budgetweave.operators.joins import join_on, stack
+from budgetweave.operators.joins import stack
 from budgetweave.operators.ledger import monthly_actuals, postings
 from budgetweave.operators.reconcile import Sources, reconcile
 from budgetweave.operators.report import kpis
 from budgetweave.scope import DEFAULT_CHART, DEFAULT_SCOPE, Chart, Scope
 from budgetweave.sources.store import Draft, TableStore, partition_values
 from budgetweave.sources.workspace import materialize
-from budgetweave.streaming.feeds import publish_batches
+from budgetweave.streaming.feeds import publish_batches, publish_totals
 
 
-def unit_actuals(feed: DataFrame, store: TableStore, chart: Chart = DEFAULT_CHART) -> DataStreamWriter:
+def unit_actuals(
+    feed: DataFrame, store: TableStore, chart: Chart = DEFAULT_CHART
+) -> DataStreamWriter:
     """Keep the table ``actuals``: monthly totals by flow, unit and group.
 
-    Spark's state holds the running totals and emits those that a batch changed.
+    These keys grow with the organisation and never expire, so the totals are not held in Spark's
+    state. Each batch is summed on its own and added to the stored years that it touches.
     """
     key = ["flow", "org_unit", "group_name", "year_num", "month_num"]
-    totals = (
-        postings(feed, chart)
-        .groupBy(*key)
-        .agg(
+    rows = postings(feed, chart).select(
+        *key, "amount", F.lit(1).alias("row_count"), F.col("loaded_at").alias("last_loaded_at")
+    )
+
+    def added_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*key).agg(
             total("amount").alias("amount"),
-            F.count("*").alias("row_count"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum("row_count").alias("row_count"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
-    )
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        years = partition_values(changed, "year_num")
-        stored = store.read_or_empty("actuals", changed.schema, years)
-        merged = stack(join_on(stored, changed, key, "left_anti"), changed)
-        draft.replace_partitions("actuals", merged, "year_num", years)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        years = partition_values(batch, "year_num")
+        stored = store.read_or_empty("actuals", batch.schema, years)
+        draft.replace_partitions("actuals", added_up(stack(stored, batch)), "year_num", years)
 
-    return publish_batches(totals, store, apply, "update")
+    return publish_batches(rows, store, apply)
 
 
 def live_report(
@@ -58,7 +61,7 @@ def live_report(
         rows = reconcile(Sources.of(mapped_plan, actuals, forecast), scope.month_end)
         draft.replace("kpis", kpis(draft.replace("reconciled", rows), scope.month_end))
 
-    return publish_batches(monthly_actuals(feed, scope.year, scope.chart), store, apply, "complete")
+    return publish_totals(monthly_actuals(feed, scope.year, scope.chart), store, apply)
 
 
 def month_close(
@@ -96,7 +99,7 @@ def feed_health(feed: DataFrame, store: TableStore, window_days: int = 7) -> Dat
     Rows are summed by day, and only the daily sums are copied into their windows. A sliding window
     on the rows themselves would copy each row seven times.
     """
-    incomplete = F.col("posting_date").isNull() | F.col("level3").isNull() | F.col("amount").isNull()
+    incomplete = F.isnull("posting_date") | F.isnull("level3") | F.isnull("amount")
     days = feed.groupBy(F.col("loaded_at").cast("date").alias("day"), "level1").agg(
         F.count("*").alias("row_count"),
         F.count_if(incomplete).alias("incomplete_rows"),
@@ -105,7 +108,8 @@ def feed_health(feed: DataFrame, store: TableStore, window_days: int = 7) -> Dat
 
     def apply(draft: Draft, all_days: DataFrame) -> None:
         starts = F.array(*(F.date_sub("day", back) for back in range(window_days)))
-        windows = all_days.withColumn("window_start", F.explode(starts)).groupBy("window_start", "level1")
+        copies = all_days.withColumn("window_start", F.explode(starts))
+        windows = copies.groupBy("window_start", "level1")
         draft.replace("windows", windows.agg(*(F.sum(v).alias(v) for v in days.columns[2:])))
 
-    return publish_batches(days, store, apply, "complete")
+    return publish_totals(days, store, apply)

@@ -10,13 +10,16 @@ from budgetweave.scope import EXPENSE_CLASSES, REVENUE_CLASSES
 from tests.tables import forecast_row, mapping_row, money, submitted_file
 
 UNITS = ["Hub", "Hub", "Hub", "North", "north", "Loop A", "Below loop", "Unlisted", "", None]
-GROUPS = ["Água", "Água", "ÁGUA\t", "Agua", "Staff", "staff", "TOTAL GERAL", 'A, "B"', " ", "", None]
+BLANKS = [" ", "", None]
+GROUPS = ["Água", "Água", "ÁGUA\t", "Agua", "Staff", "staff", "TOTAL GERAL", 'A, "B"', *BLANKS]
 ACCOUNTS = ["Pay", "Pay", "Pay", "pay", "Contribuição Social do Nacional(CSN)", "", None]
 CLASSES = [*EXPENSE_CLASSES, *EXPENSE_CLASSES, *REVENUE_CLASSES, "ATIVO", "Despesas", None]
 AMOUNTS = [100, 100, 100, -100, -100, 33.3333, 250, 1150, 0, 0.0001, -0.4, 75_000, None]
-NATURES = ["Wages", " wages\xa0", "Ação", "AÇÃO", "Twice", "Fees", "Loose", "Stray", " ", "", None]
-MONTH_TEXTS = ["1", "1", "01", " 2", "2.0", "3", "9", "10", "12", "0", "-1", "13", "1.5", "x", "", None]
+NATURES = ["Wages", " wages\xa0", "Ação", "AÇÃO", "Twice", "Fees", "Loose", "Stray", *BLANKS]
+BAD_MONTHS = ["0", "-1", "13", "1.5", "x", "", None]
+MONTH_TEXTS = ["1", "1", "01", " 2", "2.0", "3", "9", "10", "12", *BAD_MONTHS]
 MONTH_NAMES = ["jan", "jan", "JAN", "fev", "Mar", "set", "out", "dez", " ago", "sep", "", None]
+YEAR_CAPTIONS = ["2026", "\xa02026\t", "2026.0", "2026.5", "Indefinido", None]
 SNAPSHOTS = [
     *["PPA 2026 - 2026/Jan"] * 5,
     "PPA 2026 - 2026/Abr",
@@ -114,7 +117,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "plan_cube": [_cube_fact(random, row) for row in plan],
         "cube_export": [_exported(random, row) for row in plan[:200]],
         "csv_files": [_file(random, file_id) for file_id in range(80)],
-        "org_units": [{"org_unit": unit, "parent_unit": above} for unit, above in HIERARCHY.items()],
+        "org_units": [{"org_unit": unit, "parent_unit": HIERARCHY[unit]} for unit in HIERARCHY],
     }
 
 
@@ -171,7 +174,7 @@ def _exported(random: Random, plan_row: dict) -> dict:
         "snapshot_caption": plan_row["snapshot_name"],
         "unit_caption": plan_row["org_unit"],
         "nature_caption": plan_row["nature"],
-        "year_caption": random.choice(["2026", "\xa02026\t", "2026.0", "2026.5", "Indefinido", None]),
+        "year_caption": random.choice(YEAR_CAPTIONS),
         "month_caption": plan_row["month_text"],
         "adjusted_value": plan_row["amount"],
     }

@@ -16,32 +16,37 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement over the input tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def in_any_order(rows) -> list[tuple]:
     """The rows as sorted tuples. Floats sort last, since they may differ in their last digits."""
 
     def key(row):
         values = sorted(row, key=lambda value: isinstance(value, float))
-        return [(str(type(value)), value if value is not None else 0) for value in values]
+        return [(v is None, isinstance(v, str), 0 if v is None else v) for v in values]
 
     return sorted(map(tuple, rows), key=key)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows, sorted for comparison."""
-    return in_any_order(frame.collect())
-
-
 def assert_same_rows(frame: DataFrame, expected) -> None:
     """The frame holds exactly the expected rows, in any order, with floats nearly equal."""
-    found, expected = rows_of(frame), in_any_order(expected)
+    found, expected = in_any_order(frame.collect()), in_any_order(expected)
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
     for row, wanted in zip(found, expected, strict=True):
         if row != wanted:
-            near = [pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in wanted]
+            near = [
+                pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value
+                for value in wanted
+            ]
             assert list(row) == near, f"{row} is not {wanted}"
 
 
