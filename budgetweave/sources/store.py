@@ -62,6 +62,19 @@ class TableStore:
         """The folders that hold a table's current files."""
         return [f"{self.path}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier and failed writes from which no current table reads any more.
+
+        A retention job may remove them while nothing writes, once old readers have finished.
+        """
+        return [
+            f"{self.path}/{name}/{write}"
+            for name, table in self._manifest["tables"].items()
+            for write in (self.path / name).names()
+            if write.startswith("write=")
+            and not any(folder.startswith(f"{name}/{write}") for folder in table["folders"])
+        ]
+
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A published table, or only some of its partitions."""
         if not self.has(name):

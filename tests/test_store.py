@@ -50,6 +50,16 @@ def test_a_reader_keeps_its_rows_and_other_files_are_left_alone(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_write_is_superseded_once_all_its_partitions_are(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.publish("notes", _years(spark, (1, "old"), (2, "old")), "year_num")
+    first_write = str(Path(store.folders("notes")[0]).parent)
+    for year, superseded in ((1, []), (2, [first_write])):
+        with store.publishing() as draft:
+            draft.replace_partitions("notes", _years(spark, (year, "new")), "year_num", [year])
+        assert store.superseded_folders() == superseded
+
+
 def test_a_stale_writer_cannot_undo_a_newer_publication(spark, tmp_path):
     stale = TableStore(spark, str(tmp_path))
     TableStore(spark, str(tmp_path)).publish("numbers", spark.range(2))
