@@ -4,6 +4,7 @@
 """
 
 from decimal import Decimal
+from operator import mul, truediv
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,28 +78,31 @@ def rephase(budget: DataFrame, past_spending: DataFrame, passes: int = 20) -> Da
     cells = materialize(sums.where(F.col("planned") > 0))
     budgets = cells.groupBy(*PAIR).agg(by_month("planned").cast("array<double>").alias("budgets"))
     pairs = materialize(join_on(budgets, _month_targets(cells, past_spending), ["group_name"]))
-    are_few = pairs.select("group_name").distinct().count() <= _MOST_GROUPS_TO_BROADCAST
+    month_factor = F.element_at("factors", F.col("month_num"))
+    rephased = F.col("planned").cast("double") * month_factor * F.col("unit_factor")
+    fitted = cells.join(_fit_factors(pairs, passes), list(PAIR))
+    return fitted.select(*CELL, "planned", rephased.alias("rephased"))
 
-    def with_factors(factors: DataFrame) -> DataFrame:
-        return join_on(pairs, F.broadcast(factors) if are_few else factors, ["group_name"])
 
-    planned, target, factor = (_elements(name) for name in ("budgets", "targets", "factors"))
-    shifted = [amount * by for amount, by in zip(planned, factor, strict=True)]
-    unit_factor = sum(map(F.zeroifnull, planned)) / sum(map(F.zeroifnull, shifted))
-    next_factors = F.array(
-        *(1 / F.sum(amount * F.col("unit_factor") / goal) for amount, goal in zip(planned, target))
+def _fit_factors(pairs: DataFrame, passes: int) -> DataFrame:
+    """Add the group's month ``factors`` and the ``unit_factor`` that the passes arrive at."""
+    budgets, targets, factors = (
+        [F.col(name)[month - 1] for month in MONTHS] for name in ("budgets", "targets", "factors")
     )
+    shifted = map(mul, budgets, factors)
+    unit_factor = sum(map(F.zeroifnull, budgets)) / sum(map(F.zeroifnull, shifted))
+    target_shares = map(truediv, budgets, targets)
+    next_factors = F.array(*(1 / F.sum(share * F.col("unit_factor")) for share in target_shares))
 
+    are_few = pairs.select("group_name").distinct().count() <= _MOST_GROUPS_TO_BROADCAST
     scaled = pairs.withColumns({"factors": F.lit([1.0] * 12), "unit_factor": F.lit(1.0)})
     for done in range(1, passes + 1):
-        factors = scaled.groupBy("group_name").agg(next_factors.alias("factors"))
+        groups = scaled.groupBy("group_name").agg(next_factors.alias("factors"))
         if done % _PASSES_PER_PLAN == 0 or done == passes:
-            factors = materialize(factors)
-        scaled = with_factors(factors).withColumn("unit_factor", unit_factor)
-
-    month_factor = F.element_at("factors", F.col("month_num"))
-    rephased = F.col("planned").cast("double") * month_factor * F.col("unit_factor")
-    return cells.join(scaled, list(PAIR)).select(*CELL, "planned", rephased.alias("rephased"))
+            groups = materialize(groups)
+        scaled = join_on(pairs, F.broadcast(groups) if are_few else groups, ["group_name"])
+        scaled = scaled.withColumn("unit_factor", unit_factor)
+    return scaled
 
 
 def _month_targets(cells: DataFrame, past_spending: DataFrame) -> DataFrame:
@@ -113,10 +117,6 @@ def _month_targets(cells: DataFrame, past_spending: DataFrame) -> DataFrame:
     return targets.agg(by_month("target").alias("targets"))
 
 
-def _elements(by_month: str) -> list[Column]:
-    return [F.col(by_month)[month - 1] for month in MONTHS]
-
-
 def cut_budgets(pairs: DataFrame, percent: int = 10) -> DataFrame:
     """Cut each group's budget by one factor for all units, but no unit below what it has spent.
 

@@ -36,7 +36,8 @@ def running_sums(
     )
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    local_sums = {name: F.sum(term).over(so_far) for name, term in terms.items()}
+    local = _task_per_slice(sliced).withColumns(local_sums)
     sums = {name: F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0)) for name in terms}
     return _apply_carries(local, carries, sums)
 
@@ -57,7 +58,7 @@ def previous_row(
         .withColumn(_CARRY, F.lag(_CARRY).over(Window.partitionBy(_GROUP).orderBy(_SLICE)))
     )
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = sliced.withColumn("previous", F.lag(wanted).over(in_slice))
+    local = _task_per_slice(sliced).withColumn("previous", F.lag(wanted).over(in_slice))
     return _apply_carries(local, carries, {"previous": F.coalesce("previous", _CARRY)})
 
 
@@ -76,8 +77,13 @@ def first_rows(
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the slices. Spark samples to place the cuts, so the result is stored to pin them."""
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    everything = F.col(_SLICE).isNotNull()
-    return materialize(ranged).withColumn(_GROUP, F.struct(*keys) if keys else everything)
+    same_for_all = F.col(_SLICE).isNotNull()
+    return materialize(ranged).withColumn(_GROUP, F.struct(*keys) if keys else same_for_all)
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Send each slice, which is one file, to a task of its own. Hashing would pile some up."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
 
 
 def _crossing_groups(sliced: DataFrame) -> DataFrame:

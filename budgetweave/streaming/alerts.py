@@ -51,7 +51,7 @@ def budget_alerts(
             ["loaded_at"],
             {"spent": F.col("amount")},
         )
-        reached = _reached(timeline.join(budgets, list(PAIR)), thresholds)
+        reached = _reached(join_on(timeline, budgets, PAIR), thresholds)
         raised = store.read_or_empty("alerts", reached.schema).join(latest, list(PAIR))
         settled = raised.where(F.col("alerted_at") < F.col("latest"))
         draft.replace("alerts", _earliest(stack(reached, settled)))

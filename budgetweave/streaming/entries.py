@@ -37,7 +37,6 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     The trail of an entry that a batch touches is derived again from all its deliveries, so it is
     right even if they come out of order or one moment's rows are split over batches.
     """
-    values = F.struct("amount", "posting_date")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         footprint = Footprint.of(batch)
@@ -45,12 +44,11 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         earlier = footprint.read(store, "history", batch.schema)
         touched = delivered.select("entry_id").distinct()
         history = stack(delivered, join_on(earlier, touched, ["entry_id"], "left_semi"))
-        varying = history.groupBy("entry_id").agg(F.count_distinct(values).alias("variants"))
-        varying = materialize(varying.where(F.col("variants") > 1))
+        repeated = materialize(history.groupBy("entry_id").count().where(F.col("count") > 1))
 
-        changes = with_shard(_changes(join_on(history, varying, ["entry_id"], "left_semi")))
+        changes = with_shard(_changes(join_on(history, repeated, ["entry_id"], "left_semi")))
         trail = store.read_or_empty("corrections", changes.schema, footprint.shards)
-        unaffected = trail.join(varying, "entry_id", "left_anti")
+        unaffected = trail.join(repeated, "entry_id", "left_anti")
         draft.replace_partitions("corrections", stack(changes, unaffected), SHARD, footprint.shards)
 
     versions = feed.select("entry_id", "loaded_at", "amount", "posting_date")

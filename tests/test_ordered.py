@@ -1,6 +1,6 @@
 """Sliced windows and exact medians against straightforward Python, with one very hot group."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from random import Random
 from statistics import median_low
@@ -51,10 +51,10 @@ def test_previous_rows_carry_over_slices(rows):
     assert_same_rows(found.select("position", "previous.position"), expected)
 
 
-def test_a_hot_group_is_spread_over_tasks(rows):
+def test_tasks_get_even_shares_although_one_group_holds_half_the_rows(rows):
     summed = running_sums(rows, ["account"], ["position"], {"sum": F.col("step")})
     placed = summed.withColumn("task", F.spark_partition_id()).collect()
-    assert len({row.task for row in placed if row.account == "hot"}) > 1
+    assert max(Counter(row.task for row in placed).values()) < len(ROWS) / 5
 
 
 def test_medians_tell_apart_values_that_doubles_cannot(spark):
