@@ -10,31 +10,29 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from budgetweave.plans.catalog import JOBS
-from budgetweave.scope import Scope
+from budgetweave.scope import Chart, Scope
 from budgetweave.session import build_session
 from budgetweave.sources.store import TableStore
 
-_SCOPE_FIELDS = [field for field in dataclasses.fields(Scope) if field.type in (int, str)]
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result if there is an output path, and show its first rows."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    name, data_dir, shown = options.pop("job"), options.pop("data"), options.pop("show")
+    name, source, shown = options.pop("job"), options.pop("data"), options.pop("show")
     parameters = inspect.signature(JOBS[name]).parameters
     if "scope" in parameters:
-        chosen = {field.name: options.pop(field.name) for field in _SCOPE_FIELDS}
+        chosen = {field.name: options.pop(field.name) for field in dataclasses.fields(Scope)}
         try:
             options["scope"] = Scope(**chosen)
         except ValueError as error:
             parser.error(str(error))
-    own_output = None if "output" in parameters else options.pop("output")
+    output_for_result = None if "output" in parameters else options.pop("output")
 
     spark = build_session(f"budgetweave {name}")
-    rows = JOBS[name](spark, data_dir, **options)
-    if own_output:
-        rows = TableStore(spark, own_output).publish(name, rows)
+    rows = JOBS[name](spark, source, **options)
+    if output_for_result:
+        rows = TableStore(spark, output_for_result).publish(name, rows)
     if shown:
         rows.show(shown, truncate=False)
 
@@ -50,21 +48,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    def add(name: str, kind: Any, default: Any) -> None:
-        parse = next((plain for plain in (int, str) if kind in (plain, plain | None)), json.loads)
-        is_required = default is inspect.Parameter.empty
-        flag = f"--{name.replace('_', '-')}"
-        metavar = "JSON" if parse is json.loads else None
-        command.add_argument(
-            flag, type=parse, default=default, required=is_required, metavar=metavar
-        )
-
-    command.add_argument("--data", required=True, help="the folder that holds the input tables")
-    command.add_argument("--output", help="the folder in which to publish the result")
+    command.add_argument("--data", required=True, help="where the input tables are")
+    command.add_argument("--output", help="the store in which to publish the result")
     command.add_argument("--show", type=int, default=20, help="how many rows to print")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name == "scope":
-            for field in _SCOPE_FIELDS:
-                add(field.name, field.type, getattr(parameter.default, field.name))
+            for field in dataclasses.fields(Scope):
+                _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
         elif parameter.kind is parameter.KEYWORD_ONLY:
-            add(parameter.name, parameter.annotation, parameter.default)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif kind in (int, int | None):
+        reading = {"type": int}
+    elif kind in (str, str | None):
+        reading = {"type": str}
+    elif kind is Chart:
+        reading = {"type": lambda text: Chart(**json.loads(text)), "metavar": "JSON"}
+    else:
+        reading = {"type": json.loads, "metavar": "JSON"}
+    is_required = default is inspect.Parameter.empty
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, default=default, required=is_required, **reading)

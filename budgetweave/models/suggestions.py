@@ -16,6 +16,8 @@ from budgetweave.sources.workspace import cached, materialize
 # The most frequent terms make up the model, which so stays under 0.3 MB per report group.
 _VOCABULARY_SIZE = 2**15
 _GRAM_LENGTH = 4
+# Later digits depend on the order in which tasks finish.
+_CONFIDENCE_DECIMALS = 6
 
 
 def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -89,5 +91,5 @@ def _suggest(
     return scored.withColumn("chances", vector_to_array("probability")).select(
         *candidates.columns,
         F.element_at(F.lit(indexed.labels), best).alias("suggested_group"),
-        F.array_max(chances).alias("confidence"),
+        F.round(F.array_max(chances), _CONFIDENCE_DECIMALS).alias("confidence"),
     )

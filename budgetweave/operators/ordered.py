@@ -5,10 +5,11 @@ Here the rows are cut into even, consecutive slices of the sort order, the windo
 slice, and the few groups that cross a cut are handed a carry from their earlier slices.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from budgetweave.sources.workspace import materialize
 
@@ -25,21 +26,17 @@ def running_sums(
     Sums restart with each combination of ``keys``, or never if there are none. The ``order``
     columns ascend and must tell the rows of a group apart. Terms must not be null.
     """
-    sliced = _sliced(rows, keys, order)
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
-    carries = (
-        _crossing_groups(sliced)
-        .groupBy(_GROUP, _SLICE)
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .select(_GROUP, _SLICE, carry.alias(_CARRY))
+    so_far = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = _over_slices().rowsBetween(Window.unboundedPreceding, -1)
+    return _by_slices(
+        rows,
+        keys,
+        order,
+        local={name: F.sum(term).over(so_far) for name, term in terms.items()},
+        summaries={name: F.sum(term) for name, term in terms.items()},
+        carry=lambda summary: F.sum(summary).over(earlier),
+        combine=lambda local, carry: local + F.zeroifnull(carry),
     )
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_sums = {name: F.sum(term).over(so_far) for name, term in terms.items()}
-    local = _task_per_slice(sliced).withColumns(local_sums)
-    sums = {name: F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0)) for name in terms}
-    return _apply_carries(local, carries, sums)
 
 
 def previous_row(
@@ -49,17 +46,16 @@ def previous_row(
 
     ``keys`` and ``order`` are as in :func:`running_sums`.
     """
-    sliced = _sliced(rows, keys, order)
     wanted = F.struct(*columns)
-    carries = (
-        _crossing_groups(sliced)
-        .groupBy(_GROUP, _SLICE)
-        .agg(F.max_by(wanted, F.struct(*order)).alias(_CARRY))
-        .withColumn(_CARRY, F.lag(_CARRY).over(Window.partitionBy(_GROUP).orderBy(_SLICE)))
+    return _by_slices(
+        rows,
+        keys,
+        order,
+        local={"previous": F.lag(wanted).over(_in_slice(keys, order))},
+        summaries={"previous": F.max_by(wanted, F.struct(*order))},
+        carry=lambda summary: F.lag(summary).over(_over_slices()),
+        combine=F.coalesce,
     )
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = _task_per_slice(sliced).withColumn("previous", F.lag(wanted).over(in_slice))
-    return _apply_carries(local, carries, {"previous": F.coalesce("previous", _CARRY)})
 
 
 def first_rows(
@@ -74,27 +70,50 @@ def first_rows(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices. Spark samples to place the cuts, so the result is stored to pin them."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    same_for_all = F.col(_SLICE).isNotNull()
-    return materialize(ranged).withColumn(_GROUP, F.struct(*keys) if keys else same_for_all)
-
-
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Send each slice, which is one file, to a task of its own. Hashing would pile some up."""
-    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_SLICE, *keys).orderBy(*order)
 
 
-def _crossing_groups(sliced: DataFrame) -> DataFrame:
-    """The rows of the groups that may cross a cut: the last of each slice, so one per slice."""
-    last_groups = sliced.groupBy(_SLICE).agg(F.max(_GROUP).alias(_GROUP)).select(_GROUP)
-    return sliced.join(F.broadcast(last_groups), _GROUP, "left_semi")
+def _over_slices() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_SLICE)
 
 
-def _apply_carries(
-    local: DataFrame, carries: DataFrame, results: Mapping[str, Column]
+def _by_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    local: dict[str, Column],
+    summaries: dict[str, Column],
+    carry: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Finish the results. Only its first and last group give a slice a carry, so they are few."""
-    carried = local.join(F.broadcast(carries), [_GROUP, _SLICE], "left")
-    return carried.withColumns(dict(results)).drop(_GROUP, _SLICE, _CARRY)
+    """Add the ``local`` columns, each combined with what the group's earlier slices carry over.
+
+    ``summaries`` reduce a group's rows in one slice, and ``carry`` is a window over those.
+    """
+    # Spark places the cuts by sampling, so the slices are stored to keep them the same throughout.
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = materialize(ranged)
+    slice_count = max(len(sliced.inputFiles()), 1)
+    within_slices = sliced.repartitionById(slice_count, _SLICE).withColumns(local)
+    if slice_count == 1:
+        return within_slices.drop(_SLICE)
+
+    # Only a slice's last group can go on in the next. So both tables that are broadcast here have
+    # at most two rows per slice, however large the data is.
+    group = F.struct(*keys) if keys else F.col(_SLICE).isNotNull()
+    last_groups = sliced.groupBy(_SLICE).agg(F.max(group).alias(_GROUP)).select(_GROUP)
+    carried = F.struct(*(carry(F.col(name)).alias(name) for name in local))
+    carries = (
+        sliced.withColumn(_GROUP, group)
+        .join(F.broadcast(last_groups), _GROUP, "left_semi")
+        .groupBy(_GROUP, _SLICE)
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        .select(_GROUP, _SLICE, carried.alias(_CARRY))
+    )
+    return (
+        within_slices.withColumn(_GROUP, group)
+        .join(F.broadcast(carries), [_GROUP, _SLICE], "left")
+        .withColumns({name: combine(F.col(name), F.col(_CARRY)[name]) for name in local})
+        .drop(_GROUP, _SLICE, _CARRY)
+    )

@@ -122,7 +122,9 @@ def report_tables(reconciled: DataFrame, month_end: int = 12) -> DataFrame:
 def as_text(tables: DataFrame) -> DataFrame:
     """Report tables with every amount as compact text."""
     amounts = [column.name for column in tables.schema if column.dataType == TOTAL]
-    return tables.withColumns({name: format_compact(F.col(name)) for name in amounts})
+    texts = F.transform(F.array(*amounts), format_compact)
+    cells = {name: F.expr(f"texts[{position}]") for position, name in enumerate(amounts)}
+    return tables.withColumn("texts", texts).withColumns(cells).drop("texts")
 
 
 def in_row_order(tables: DataFrame) -> DataFrame:

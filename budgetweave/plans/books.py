@@ -86,9 +86,10 @@ class Books:
         """Plan, actuals and forecast, ready to be reconciled."""
         return reconcile.Sources.of(self.mapped_plan(), self.actuals(), self.forecast())
 
-    def reconciled(self) -> DataFrame:
-        """The reconciled rows behind the report."""
-        return reconcile.reconcile(self.sources(), self.scope.month_end)
+    def reconciled(self, collapse_duplicates: bool = False) -> DataFrame:
+        """The reconciled rows behind the report, optionally with each source summed per key."""
+        rule = reconcile.reconcile_collapsed if collapse_duplicates else reconcile.reconcile
+        return rule(self.sources(), self.scope.month_end)
 
     def unit_budget(self) -> DataFrame:
         """The expense budget lines in scope that name a unit."""

@@ -42,6 +42,8 @@ BUDGET_LINE_COLUMNS = (
     "amount",
 )
 
+_LONGEST_FOLDER_LABEL = 100
+
 
 def store_parsed_lines(store: TableStore, kind: str, lines: DataFrame) -> DataFrame:
     """Replace ``<kind>_records`` and ``<kind>_set_aside``, and return the former."""
@@ -75,8 +77,13 @@ def store_snapshots(store: TableStore, rows: DataFrame, mapping: DataFrame) -> D
 
 
 def _snapshot_key() -> Column:
-    """A folder name for a snapshot. Its own name may be empty, too long or hold any character."""
-    return F.hex(F.xxhash64("snapshot_name"))
+    """A folder name for a snapshot, whose own name may be empty, too long or hold any character.
+
+    The hash tells snapshots apart, and the words in front of it are there for people.
+    """
+    plain = F.regexp_replace("snapshot_name", r"\W+", "_")
+    readable = F.when(F.length(plain) <= _LONGEST_FOLDER_LABEL, plain)
+    return F.concat_ws("-", readable, F.hex(F.xxhash64("snapshot_name")))
 
 
 def merge_entries(store: TableStore, deliveries: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from budgetweave import schemas
 from budgetweave.operators import ledger, plan, replays, report
-from budgetweave.operators import reconcile as reconciling
+from budgetweave.operators.reconcile import in_month_order
 from budgetweave.plans.books import Books
 from budgetweave.plans.extracts.database import extract_ledger, extract_plan
 from budgetweave.plans.report.publishing import backfill_kpis, publish_report, read_csv_inputs
@@ -30,15 +30,18 @@ def budget_report(
     mapping_csv: str,
     revenue_forecast_csv: str | None = None,
     expense_forecast_csv: str | None = None,
+    collapse_duplicates: bool = False,
 ) -> DataFrame:
     """The whole run: publish the revenue, expense and surplus/deficit reports and their KPIs.
 
     Ledger and plan come from ``data_dir``, and the mapping and the optional forecasts from CSV
-    files. A rerun replaces the earlier output, and a run that fails publishes nothing.
+    files. A rerun replaces the earlier output, and a run that fails publishes nothing. With
+    ``collapse_duplicates``, a key that a source repeats is summed instead of counted many times.
     """
     edited = read_csv_inputs(spark, mapping_csv, revenue_forecast_csv, expense_forecast_csv)
     check_tables(spark, data_dir, "ledger_entries", "plan_expense", "plan_revenue")
-    return publish_report(Books(spark, data_dir, scope, **edited), TableStore(spark, output))
+    books = Books(spark, data_dir, scope, **edited)
+    return publish_report(books, TableStore(spark, output), collapse_duplicates)
 
 
 def budget_report_from_database(
@@ -50,6 +53,7 @@ def budget_report_from_database(
     mapping_csv: str,
     revenue_forecast_csv: str | None = None,
     expense_forecast_csv: str | None = None,
+    collapse_duplicates: bool = False,
     ledger_table: str = "ledger_entries",
     expense_table: str = "plan_expense",
     revenue_table: str = "plan_revenue",
@@ -68,7 +72,7 @@ def budget_report_from_database(
         plan_revenue=extract_plan(spark, database, revenue_table, scope),
         **read_csv_inputs(spark, mapping_csv, revenue_forecast_csv, expense_forecast_csv),
     )
-    return publish_report(books, TableStore(spark, output))
+    return publish_report(books, TableStore(spark, output), collapse_duplicates)
 
 
 def budget_report_display(
@@ -112,14 +116,14 @@ def monthly_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
 
 def reconcile(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Plan, actuals and forecasts lined up by group and month, each row with its final value."""
-    return reconciling.in_month_order(Books(spark, data_dir, scope).reconciled())
+    return in_month_order(Books(spark, data_dir, scope).reconciled())
 
 
 def reconcile_collapsed(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The reconciliation without double counting: one row per flow, group and month."""
-    return reconciling.reconcile_collapsed(Books(spark, data_dir, scope).sources(), scope.month_end)
+    return Books(spark, data_dir, scope).reconciled(collapse_duplicates=True)
 
 
 def revenue_actuals(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -30,7 +30,7 @@ def read_csv_inputs(
     }
 
 
-def publish_report(books: Books, store: TableStore) -> DataFrame:
+def publish_report(books: Books, store: TableStore, collapse_duplicates: bool = False) -> DataFrame:
     """Publish ``reconciled``, ``kpis`` and one table per section, all together or not at all.
 
     The ledger and the plan are read once, for the first table. Returns the stored sections,
@@ -39,7 +39,7 @@ def publish_report(books: Books, store: TableStore) -> DataFrame:
     scope = books.scope
     run = {"year": scope.year, "snapshot": scope.snapshot, "month_end": scope.month_end}
     with scratch_scope(), store.publishing(**run) as draft:
-        reconciled = draft.replace("reconciled", books.reconciled())
+        reconciled = draft.replace("reconciled", books.reconciled(collapse_duplicates))
         draft.replace("kpis", report.kpis(reconciled, scope.month_end))
         tables = materialize(report.report_tables(reconciled, scope.month_end))
         for section in report.SECTIONS:

@@ -11,8 +11,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._location = str(location).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

@@ -42,9 +42,10 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         footprint = Footprint.of(batch)
         delivered = draft.append("history", batch, partition_by=SHARD)
         earlier = footprint.read(store, "history", batch.schema)
-        touched = delivered.select("entry_id").distinct()
-        history = stack(delivered, join_on(earlier, touched, ["entry_id"], "left_semi"))
-        repeated = materialize(history.groupBy("entry_id").count().where(F.col("count") > 1))
+        history = stack(delivered.withColumn("is_new", F.lit(True)), earlier)
+        came_again = (F.count("is_new") > 0) & (F.count("*") > 1)
+        entries = history.groupBy("entry_id").agg(came_again.alias("came_again"))
+        repeated = materialize(entries.where("came_again"))
 
         changes = with_shard(_changes(join_on(history, repeated, ["entry_id"], "left_semi")))
         trail = store.read_or_empty("corrections", changes.schema, footprint.shards)

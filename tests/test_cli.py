@@ -1,5 +1,7 @@
 """The command line."""
 
+from itertools import chain
+
 import pytest
 
 from budgetweave.cli import main
@@ -17,6 +19,21 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, tmp_path, caps
     assert "STAFF" in capsys.readouterr().out
 
 
+def test_the_report_takes_a_chart_and_can_collapse_duplicates(spark, tmp_path):
+    sales = [entry(n, amount=10, level1="INCOME", level4=f"Shop {n}") for n in (1, 2)]
+    (tmp_path / "mapping.csv").write_text("")
+    (tmp_path / "forecast.csv").write_text("Grupo,Mes,Valor\nStaff,jan,50\n")
+    options = {
+        "--data": write_tables(tmp_path, ledger_entries=sales),
+        "--output": str(tmp_path / "out"),
+        "--mapping-csv": str(tmp_path / "mapping.csv"),
+        "--revenue-forecast-csv": str(tmp_path / "forecast.csv"),
+        "--chart": '{"revenue_classes": ["INCOME"], "revenue_labels": {}}',
+    }
+    main(["budget_report", "--collapse-duplicates", *chain(*options.items())])
+    assert TableStore(spark, options["--output"]).read("kpis").first().revenue_total == 50
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_statement_takes_its_parameters_as_json(empty_dir, capsys):
     options = ["--statement", "SELECT :year + :more AS due", "--parameters", '{"more": 4}']
