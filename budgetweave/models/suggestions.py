@@ -26,12 +26,14 @@ def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     Natures share much of their wording across groups, so a logistic regression has to find the
     words that matter. Pieces of words let it recognise plurals and misspellings.
     """
-    examples = mappings.normalized(mapping).dropna(subset=["nature", "group_name"])
-    natures = nature_totals(plan.where(F.col("nature").isNotNull())).select("nature", "row_count")
-    unmapped = natures.join(examples, "nature", "left_anti")
-    terms = F.flatten(F.transform(words(without_accents("nature")), _word_and_pieces))
+    pieces = F.flatten(F.transform(words(without_accents("nature")), _word_and_pieces))
+    # One term that every nature has keeps the vocabulary from being empty.
+    terms = F.array_append(pieces, "kind=nature").alias("terms")
+    mapped = mappings.normalized(mapping).dropna(subset=["nature", "group_name"])
+    natures = nature_totals(plan.where(F.col("nature").isNotNull()))
+    unmapped = natures.join(mapped, "nature", "left_anti").select("nature", "row_count", terms)
     classifier = LogisticRegression(regParam=1e-3, standardization=False, maxIter=20)
-    return _suggest(examples, unmapped, terms, "group_name", classifier)
+    return _suggest(mapped.select("group_name", terms), unmapped, classifier)
 
 
 def _word_and_pieces(word: Column) -> Column:
@@ -43,53 +45,53 @@ def _word_and_pieces(word: Column) -> Column:
 def for_entries(entries: DataFrame, year: int) -> DataFrame:
     """A ``suggested_group`` and ``confidence`` for each entry of ``year``, beside its booked group.
 
-    Naive Bayes learns from the earlier years in a single aggregation, however large they are. It
-    sees an entry's memo, unit, class and order of magnitude, and never its account.
+    The model sees an entry's memo, unit, class and order of magnitude, and never its account. It is
+    naive Bayes, which needs to know of the earlier years only how often each term occurs in each
+    group. So all of them are reduced to those counts first.
     """
     amount = F.col("amount")
     traits = F.array(
         F.concat_ws("=", F.lit("class"), "level1"),
         F.concat_ws("=", F.lit("unit"), "org_unit"),
-        F.concat_ws("=", F.lit("size"), F.signum(amount), F.floor(F.log10(F.abs(amount)))),
+        F.concat_ws("=", F.lit("size"), amount < 0, F.floor(F.log10(F.abs(amount)))),
     )
-    described = materialize(
-        entries.where(F.col("posting_date") < first_day(year + 1)).select(
-            "entry_id",
-            posted_in(year).alias("is_current"),
-            normalize_key("level3").alias("booked_group"),
-            F.concat(words("memo"), traits).alias("description"),
-        )
+    terms = F.array_union(words("memo"), traits)
+    dated = materialize(entries.where(F.col("posting_date") < first_day(year + 1)).drop("level4"))
+
+    earlier = dated.where((F.col("posting_date") < first_day(year)) & F.col("level3").isNotNull())
+    occurrences = earlier.select("level3", F.explode(terms).alias("term"))
+    counts = materialize(occurrences.groupBy("level3", "term").count())
+    by_frequency = counts.groupBy("term").agg(F.sum("count").alias("count"))
+    vocabulary = by_frequency.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE)
+    examples = counts.join(vocabulary, "term", "left_semi").select(
+        normalize_key("level3").alias("group_name"), F.array("term").alias("terms"), "count"
+    )
+
+    current = dated.where(posted_in(year)).select(
+        "entry_id", normalize_key("level3").alias("booked_group"), terms.alias("terms")
     )
-    examples = described.where(~F.col("is_current") & F.col("booked_group").isNotNull())
-    current = described.where(F.col("is_current"))
-    classifier = NaiveBayes(smoothing=0.1)
-    suggested = _suggest(examples, current, F.col("description"), "booked_group", classifier)
-    return suggested.drop("is_current", "description")
-
-
-def _suggest(
-    examples: DataFrame, candidates: DataFrame, terms: Column, group: str, classifier: Estimator
-) -> DataFrame:
-    """Learn ``group`` from the examples' terms, and add the likeliest one to each candidate."""
-    # One term that every row has keeps the vocabulary from being empty.
-    terms = F.array_append(terms, "any").alias("terms")
-    with cached(examples.select(terms, group)) as training:
-        indexer = StringIndexer(inputCol=group, outputCol="label", stringOrderType="alphabetAsc")
-        indexed = indexer.fit(training)
-        if len(indexed.labels) < 2:
-            only = F.lit(indexed.labels[0] if indexed.labels else None).cast("string")
-            certain = F.when(only.isNotNull(), 1.0)
-            return candidates.withColumns({"suggested_group": only, "confidence": certain})
+    return _suggest(examples, current, NaiveBayes(smoothing=0.1, weightCol="count"))
+
+
+def _suggest(examples: DataFrame, candidates: DataFrame, classifier: Estimator) -> DataFrame:
+    """Learn ``group_name`` from ``terms``, and swap each candidate's terms for a suggestion."""
+    with cached(examples):
+        indexer = StringIndexer(inputCol="group_name", outputCol="label")
+        groups = indexer.setStringOrderType("alphabetAsc").fit(examples)
+        if len(groups.labels) < 2:
+            only = F.lit(groups.labels[0] if groups.labels else None).cast("string")
+            suggestion = {"suggested_group": only, "confidence": F.when(only.isNotNull(), 1.0)}
+            return candidates.drop("terms").withColumns(suggestion)
         vectorizer = CountVectorizer(
             inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
         )
-        model = Pipeline(stages=[vectorizer, classifier]).fit(indexed.transform(training))
-
-    scored = model.transform(candidates.select("*", terms))
-    chances = F.col("chances")
-    best = F.array_position(chances, F.array_max(chances)).cast("int")
-    return scored.withColumn("chances", vector_to_array("probability")).select(
-        *candidates.columns,
-        F.element_at(F.lit(indexed.labels), best).alias("suggested_group"),
-        F.round(F.array_max(chances), _CONFIDENCE_DECIMALS).alias("confidence"),
+        model = Pipeline(stages=[vectorizer, classifier]).fit(groups.transform(examples))
+
+    scored = model.transform(candidates).withColumn("chances", vector_to_array("probability"))
+    best_chance = F.array_max("chances")
+    best = F.element_at(F.lit(groups.labels), F.array_position("chances", best_chance).cast("int"))
+    return scored.select(
+        *candidates.drop("terms").columns,
+        best.alias("suggested_group"),
+        F.round(best_chance, _CONFIDENCE_DECIMALS).alias("confidence"),
     )

@@ -29,7 +29,8 @@ def spread_over_actions(budget: DataFrame, spending: DataFrame) -> DataFrame:
 
     Shares are cut to four decimals, and what that leaves goes, 0.0001 each, to the actions that
     lost most. All of it is counted in whole steps of 0.0001, so a cell's shares add up exactly.
-    Spending in a cell without such actions stays in one row without an action.
+    Spending in a cell without such actions stays in one row without an action. The arithmetic has
+    room for a spending times a budget of up to 1e30.
     """
     spent = spending.groupBy(*CELL).agg(total("amount").alias("actual")).where(F.col("actual") != 0)
     weights = (

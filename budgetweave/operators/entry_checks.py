@@ -9,26 +9,38 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total
 from budgetweave.operators.joins import join_on
+from budgetweave.operators.ledger import current_entries
 from budgetweave.operators.ordered import previous_row, running_sums
 from budgetweave.operators.quantiles import exact_quantile
+from budgetweave.sources.workspace import materialize
 
 _ACCOUNT = ("org_unit", "level4")
 _ENTRY = ("entry_id", "posting_date")
 
 
-def _comparable(entries: DataFrame) -> DataFrame:
-    rows = entries.select("entry_id", *_ACCOUNT, "posting_date", "amount")
-    return rows.dropna().where(F.col("amount") != 0)
+def _candidates(deliveries: DataFrame, is_of_interest: Column) -> DataFrame:
+    """The complete current entries that could be involved, which is usually a small part.
+
+    Like entries share unit, account and magnitude. ``is_of_interest`` is an aggregate over all
+    their deliveries, taken on a hash so that the shuffle is narrow. Superseded deliveries and hash
+    collisions can only let more entries through.
+    """
+    likeness = F.xxhash64(*_ACCOUNT, F.abs("amount")).alias("likeness")
+    groups = deliveries.groupBy(likeness).agg(is_of_interest.alias("is_of_interest"))
+    wanted = materialize(groups.where("is_of_interest").select("likeness"))
+    entries = current_entries(deliveries.drop("memo")).select(*_ENTRY, *_ACCOUNT, "amount")
+    complete = entries.dropna().where(F.col("amount") != 0).select("*", likeness)
+    return join_on(complete, wanted, ["likeness"], "left_semi").drop("likeness")
 
 
 def _days_since_previous() -> Column:
     return F.datediff("posting_date", "previous.posting_date")
 
 
-def likely_duplicates(entries: DataFrame, within_days: int = 3) -> DataFrame:
+def likely_duplicates(deliveries: DataFrame, within_days: int = 3) -> DataFrame:
     """The current entries that closely follow another of the same unit, account and amount."""
-    like = [*_ACCOUNT, "amount"]
-    sequenced = previous_row(_comparable(entries), like, ["posting_date", "entry_id"], _ENTRY)
+    entries = _candidates(deliveries, F.count("*") > 1)
+    sequenced = previous_row(entries, [*_ACCOUNT, "amount"], ["posting_date", "entry_id"], _ENTRY)
     return sequenced.where(_days_since_previous() <= within_days).select(
         "entry_id",
         F.col("previous.entry_id").alias("previous_entry_id"),
@@ -39,7 +51,7 @@ def likely_duplicates(entries: DataFrame, within_days: int = 3) -> DataFrame:
     )
 
 
-def match_reversals(entries: DataFrame) -> DataFrame:
+def match_reversals(deliveries: DataFrame) -> DataFrame:
     """Each negative current entry, with the latest like positive one that was still open, if any.
 
     This is bracket matching. Count up for a positive entry and down for a negative one, and call
@@ -49,11 +61,10 @@ def match_reversals(entries: DataFrame) -> DataFrame:
     like = [*_ACCOUNT, "magnitude"]
     order = ["posting_date", "is_negative", "entry_id"]
     is_negative = F.col("is_negative")
-    signed = _comparable(entries).withColumns(
+    signed = _candidates(deliveries, F.bool_or(F.col("amount") < 0)).withColumns(
         {"magnitude": F.abs("amount"), "is_negative": F.col("amount") < 0}
     )
-    involved = join_on(signed, signed.where(is_negative).select(like).distinct(), like, "left_semi")
-    counted = running_sums(involved, like, order, {"height": F.when(is_negative, -1).otherwise(1)})
+    counted = running_sums(signed, like, order, {"height": F.when(is_negative, -1).otherwise(1)})
     levelled = counted.withColumn("level", F.col("height") + is_negative.cast("int"))
     return (
         previous_row(levelled, [*like, "level"], order, _ENTRY)

@@ -12,8 +12,9 @@ from budgetweave.sources.workspace import materialize
 
 DIMENSIONS = ("branch", "org_unit", "group_name", "level4")
 
-# The kinds of slice, simplest first, with the dimensions that each one fixes.
 _REST = "rest"
+
+# The kinds of slice, simplest first, with the dimensions that each one fixes.
 SLICE_KINDS = {
     _REST: (),
     "group": ("group_name",),
@@ -105,6 +106,7 @@ def _sums() -> list[Column]:
 
 def _slices(rows: DataFrame) -> DataFrame:
     """Every slice of every kind and month, with its sums and its score."""
+    # A grouping id has one bit for each dimension that is summed over.
     grouping_ids = [
         sum(1 << bit for bit, name in enumerate(reversed(DIMENSIONS)) if name not in fixed)
         for fixed in SLICE_KINDS.values()

@@ -1,13 +1,11 @@
 """Summaries of what the inputs hold: exact column profiles, and sketches of the ledger."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from budgetweave.functions.text import normalize_key
-from budgetweave.operators.joins import stack
 from budgetweave.operators.ledger import booked, with_period
 from budgetweave.operators.quantiles import exact_quantile
 from budgetweave.sources.workspace import materialize
@@ -21,54 +19,34 @@ _TOO_LARGE_FOR_DOUBLES = 10**11
 _SKETCH_BITS = 14
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(table: DataFrame) -> DataFrame:
     """For each column: rows, nulls, exact distinct values, and distinct text once normalised.
 
-    Each table is scanned once and turned into pairs of column and value, which are counted before
+    The table is scanned once and turned into pairs of column and value, which are counted before
     they are shuffled. Only the distinct values are then normalised.
     """
-    column = ["table_name", "column_name"]
-    catalog = [
-        (name, field.name, isinstance(field.dataType, StringType))
-        for name, table in tables.items()
-        for field in table.schema
-    ]
-    cells, first = [], 0
-    for table in tables.values():
-        values = F.array(*(table[name].cast("string") for name in table.columns))
-        pairs = table.select(F.posexplode(values).alias("number", "value"))
-        cells.append(pairs.withColumn("number", F.col("number") + first))
-        first += len(table.columns)
-
-    is_text = F.col("number").isin([number for number, (*_, text) in enumerate(catalog) if text])
-    rows, value = F.col("count"), F.col("value")
-    spellings = (
-        stack(*cells)
-        .groupBy("number", "value")
+    text_positions = [n for n, (_, kind) in enumerate(table.dtypes) if kind == "string"]
+    is_text = F.col("position").isin(text_positions)
+    as_text = F.array(*(table[name].cast("string") for name in table.columns))
+    value, rows = F.col("value"), F.col("count")
+    sums = ["row_count", "null_count", "distinct_count"]
+    counted = (
+        table.select(F.posexplode(as_text).alias("position", "value"))
+        .groupBy("position", value)
         .count()
-        .groupBy("number", F.when(is_text, normalize_key(value)).alias("normalised"))
+        .groupBy("position", F.when(is_text, normalize_key(value)).alias("key"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),
             F.count(value).alias("distinct_count"),
         )
+        .groupBy("position")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.count("key").alias("keys"))
     )
-    counts = ["row_count", "null_count", "distinct_count"]
-    found = spellings.groupBy("number").agg(
-        *(F.sum(name).alias(name) for name in counts), F.count("normalised").alias("normalised")
-    )
-
-    names = F.array(*(F.array(F.lit(table), F.lit(name)) for table, name, _ in catalog))
-    listed = found.sparkSession.range(1).select(F.posexplode(names).alias("number", "names"))
-    return (
-        listed.join(found, "number", "left")
-        .fillna(0)
-        .select(
-            *(F.col("names")[position].alias(name) for position, name in enumerate(column)),
-            *counts,
-            F.when(is_text, F.col("normalised")).alias("normalised_count"),
-        )
-    )
+    names = F.posexplode(F.lit(table.columns)).alias("position", "column_name")
+    every_column = table.sparkSession.range(1).select(names).join(counted, "position", "left")
+    normalised = F.when(is_text, F.col("keys")).alias("normalised_count")
+    return every_column.fillna(0).select("column_name", *sums, normalised)
 
 
 def amount_quantiles(ledger: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -48,12 +48,13 @@ def missing_accruals(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
 
 def duplicate_postings(spark: SparkSession, data_dir: str, *, within_days: int = 3) -> DataFrame:
     """Entries that look keyed twice: the same unit, account and amount within a few days."""
-    return entry_checks.likely_duplicates(Books(spark, data_dir).entries("org_unit"), within_days)
+    deliveries = read_table(spark, data_dir, "ledger_entries")
+    return entry_checks.likely_duplicates(deliveries, within_days)
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative entry with the entry that it reverses, or with none if there is none."""
-    return entry_checks.match_reversals(Books(spark, data_dir).entries("org_unit"))
+    return entry_checks.match_reversals(read_table(spark, data_dir, "ledger_entries"))
 
 
 def posting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

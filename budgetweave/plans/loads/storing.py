@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from budgetweave.functions.money import total
 from budgetweave.operators import forecast, ledger, plan, submissions
 from budgetweave.operators.deliveries import loaded_between
-from budgetweave.operators.joins import stack
+from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.mapping import normalized
 from budgetweave.scope import DEFAULT_CHART, Chart
 from budgetweave.sources.shards import SHARD, Footprint, with_shard
@@ -64,15 +64,14 @@ def store_postings(store: TableStore, rows: DataFrame, chart: Chart = DEFAULT_CH
 def store_snapshots(store: TableStore, rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace the snapshots that occur in ``rows``, in ``budget_lines`` and ``plan_set_aside``."""
     key = "snapshot_key"
-    tables = {
-        "budget_lines": plan.budget_lines(rows, normalized(mapping)).select(*BUDGET_LINE_COLUMNS),
-        "plan_set_aside": plan.rejected_lines(rows, mapping),
-    }
-    snapshots = rows.select("snapshot_name").distinct().withColumn(key, _snapshot_key())
-    loaded = partition_values(snapshots, key)
-    with store.publishing() as draft:
-        for name, table in tables.items():
-            draft.replace_partitions(name, table.withColumn(key, _snapshot_key()), key, loaded)
+    names = rows.select("snapshot_name").distinct()
+    with scratch_scope(), store.publishing() as draft:
+        one_per_partition = materialize(names.withColumn(key, _snapshot_key()))
+        loaded = partition_values(one_per_partition, key)
+        keyed = join_on(rows, one_per_partition, ["snapshot_name"])
+        lines = plan.budget_lines(keyed, normalized(mapping)).select(*BUDGET_LINE_COLUMNS, key)
+        draft.replace_partitions("budget_lines", lines, key, loaded)
+        draft.replace_partitions("plan_set_aside", plan.rejected_lines(keyed, mapping), key, loaded)
     return store.read("budget_lines").drop(key)
 
 
@@ -93,10 +92,10 @@ def merge_entries(store: TableStore, deliveries: DataFrame) -> None:
     are, which needs no shuffle while the batch's ids are few enough to broadcast.
     """
     batch = with_shard(deliveries)
+    if not store.has("entries"):
+        store.publish("entries", ledger.current_entries(batch), partition_by=SHARD)
+        return
     with scratch_scope(), store.publishing() as draft:
-        if not store.has("entries"):
-            draft.replace("entries", ledger.current_entries(batch), partition_by=SHARD)
-            return
         ids = materialize(batch.select("entry_id").distinct())
         footprint = Footprint.of(with_shard(ids))
         rivals = footprint.read(store, "entries", batch.schema).join(ids, "entry_id", "left_semi")
