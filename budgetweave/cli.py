@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     output_for_result = None if "output" in parameters else options.pop("output")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("budgetweave").setLevel(logging.INFO)
     spark = build_session(f"budgetweave {name}")
     rows = JOBS[name](spark, source, **options)
     if output_for_result:

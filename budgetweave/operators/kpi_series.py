@@ -13,20 +13,19 @@ from budgetweave.scope import DEFAULT_CHART, Chart
 
 
 def kpis_by_edition(
+    editions: DataFrame,
     ledger: DataFrame,
     plan: DataFrame,
     mapping: DataFrame,
     forecast: DataFrame,
     chart: Chart = DEFAULT_CHART,
 ) -> DataFrame:
-    """The KPIs for every snapshot and year in the plan, and every ``month_end``.
+    """The KPIs for each snapshot and year in ``editions``, and every ``month_end``.
 
     ``forecast`` is on report keys and has the ``year_num`` it applies to.
     """
-    plan = plan.where(F.col("snapshot_name").isNotNull() & F.col("year_num").isNotNull())
-    editions = plan.select(*EDITION).distinct()
     sources = Sources.of(
-        map_plan(plan, mapping, by=EDITION),
+        map_plan(plan, mapping, by=EDITION).join(editions, list(EDITION)),
         monthly_actuals(ledger, None, chart, by=["year_num"]).join(editions, "year_num"),
         forecast.join(editions, "year_num"),
     )

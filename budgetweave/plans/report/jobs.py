@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave import schemas
-from budgetweave.operators import ledger, plan, replays, report
+from budgetweave.operators import kpi_series, ledger, plan, report
 from budgetweave.operators.reconcile import in_month_order
 from budgetweave.plans.books import Books
 from budgetweave.plans.extracts.database import extract_ledger, extract_plan
@@ -182,7 +182,7 @@ def report_backfill(
 def kpi_history(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """What the full-year KPIs showed at each month's end, given the postings loaded by then."""
     books = Books(spark, data_dir, scope)
-    return replays.kpis_as_loaded(
+    return kpi_series.kpis_as_loaded(
         books.table("ledger_entries"),
         books.mapped_plan(),
         books.forecast(),

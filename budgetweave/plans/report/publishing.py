@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave.functions.months import first_day
-from budgetweave.operators import replays, report
+from budgetweave.operators import kpi_series, report
 from budgetweave.operators.joins import stack
+from budgetweave.operators.plan import EDITION
 from budgetweave.plans.books import Books
 from budgetweave.sources.csv_files import read_forecast_csv, read_mapping_csv
 from budgetweave.sources.store import TableStore, partition_values
@@ -33,8 +34,7 @@ def read_csv_inputs(
 def publish_report(books: Books, store: TableStore, collapse_duplicates: bool = False) -> DataFrame:
     """Publish ``reconciled``, ``kpis`` and one table per section, all together or not at all.
 
-    The ledger and the plan are read once, for the first table. Returns the stored sections,
-    stacked.
+    The ledger and the plan are read once, for the first table. Returns the stored sections.
     """
     scope = books.scope
     run = {"year": scope.year, "snapshot": scope.snapshot, "month_end": scope.month_end}
@@ -55,19 +55,22 @@ def backfill_kpis(
     Each pass covers a few years with one scan and publishes their partitions, so a run that is
     stopped loses at most one pass.
     """
-    plan = books.whole_plan().dropna(subset=["snapshot_name", "year_num"])
-    forecast = books.forecast().withColumn("year_num", F.lit(books.scope.year))
+    plan, mapping, scope = books.whole_plan(), books.table("nature_map"), books.scope
+    editions = materialize(plan.select(*EDITION).dropna().distinct())
+    forecast = books.forecast().withColumn("year_num", F.lit(scope.year))
     finished = set(store.progress.get("finished_years", []))
-    pending = (set(partition_values(plan, "year_num")) - finished) | ({redo_year} - {None})
-    passes = list(batched(sorted(pending), years_per_pass))
-    if not passes and "finished_years" not in store.progress:
-        passes = [()]
+    pending = set(partition_values(editions, "year_num")) - finished
+    if redo_year is not None:
+        pending.add(redo_year)
+    if not pending and store.has("kpis_by_edition"):
+        return store.read("kpis_by_edition")
 
-    for years in passes:
+    # An empty plan gets one pass over no years, which creates the table.
+    for years in list(batched(sorted(pending), years_per_pass)) or [()]:
+        in_pass = F.col("year_num").isin(*years)
         ledger = _dated_within(books.table("ledger_entries"), years)
-        some_plans = plan.where(F.col("year_num").isin(*years))
-        kpis = replays.kpis_by_edition(
-            ledger, some_plans, books.table("nature_map"), forecast, books.scope.chart
+        kpis = kpi_series.kpis_by_edition(
+            editions.where(in_pass), ledger, plan.where(in_pass), mapping, forecast, scope.chart
         )
         finished.update(years)
         with store.publishing(finished_years=sorted(finished)) as draft:

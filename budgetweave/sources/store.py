@@ -12,6 +12,7 @@ A store has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -26,6 +27,8 @@ from budgetweave.sources.workspace import shared_folder
 
 Partitions = Collection[int | str]
 
+_log = logging.getLogger(__name__)
+
 
 def partition_values(frame: DataFrame, column: str) -> list[Any]:
     """The partitions that the rows fall into: one value for each folder they would go to."""
@@ -107,6 +110,7 @@ class TableStore:
         manifest = {"number": number, "tables": draft.tables, "progress": self.progress | progress}
         (self._manifests / f"{number:012d}.json").create_text(json.dumps(manifest))
         self._manifest = manifest
+        _log.info("published manifest %d of %s: %s", number, self.path, ", ".join(draft.tables))
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a single table, and return it as stored."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from budgetweave import Scope
-from budgetweave.operators import replays
+from budgetweave.operators import kpi_series
 from budgetweave.plans.books import Books
 from budgetweave.plans.report import jobs
 from budgetweave.plans.report.publishing import backfill_kpis
@@ -65,8 +65,8 @@ def test_backfill_resumes_and_redoes_only_what_it_is_told(spark, tmp_path, monke
         return dict(kpis.where("month_end = 12").select("year_num", "expense_total").collect())
 
     with monkeypatch.context() as patch, pytest.raises(IndexError):
-        only_once = [replays.kpis_by_edition]
-        patch.setattr(replays, "kpis_by_edition", lambda *inputs: only_once.pop()(*inputs))
+        only_once = [kpi_series.kpis_by_edition]
+        patch.setattr(kpi_series, "kpis_by_edition", lambda *inputs: only_once.pop()(*inputs))
         backfill(1, years_per_pass=1)
 
     assert backfill(2) == {2024: 1, 2025: 2, 2026: 2}
