@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total, or_zero, ratio, total
 from budgetweave.functions.months import MONTHS, by_month
-from budgetweave.operators.joins import join_on
+from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.ordered import running_sums
 from budgetweave.operators.units import CELL, PAIR
 from budgetweave.sources.workspace import materialize
@@ -40,27 +40,27 @@ def spread_over_actions(budget: DataFrame, spending: DataFrame) -> DataFrame:
         .where(F.col("weight") > 0)
     )
     cell_weights = weights.groupBy(*CELL).agg(F.sum("weight").alias("cell_weight"))
-    cells = spent.join(cell_weights, list(CELL), "left")
-
-    to_split = _in_steps(F.abs("actual"))
-    exact = to_split * F.coalesce(_in_steps(F.col("weight")), F.lit(1))
-    divisor = F.coalesce(_in_steps(F.col("cell_weight")), F.lit(1))
-    shares = join_on(cells, weights, CELL, "left").select(
-        *CELL,
-        "action_name",
-        "actual",
-        or_zero("weight").alias("weight"),
-        ((exact - exact % divisor) / divisor).cast(_WHOLE).alias("steps"),
-        (-(exact % divisor)).alias("shortfall"),
+    cells = materialize(spent.join(cell_weights, list(CELL), "left"))
+    unplanned = cells.where(F.col("cell_weight").isNull()).withColumn("allocated", F.col("actual"))
+    return stack(_apportion(join_on(weights, cells, CELL)), unplanned).select(
+        *CELL, "action_name", or_zero("weight").alias("weight"), "allocated"
     )
 
-    queue = running_sums(shares, CELL, ["shortfall", "action_name"], {"place": F.lit(1)})
+
+def _apportion(actions: DataFrame) -> DataFrame:
+    """Add ``allocated``: the part ``weight / cell_weight`` of ``actual``, by largest remainders."""
+    to_split, divisor = _in_steps(F.abs("actual")), _in_steps(F.col("cell_weight"))
+    exact = to_split * _in_steps(F.col("weight"))
+    remainder = exact % divisor
+    cut = actions.withColumns(
+        {"steps": ((exact - remainder) / divisor).cast(_WHOLE), "shortfall": -remainder}
+    )
+    queue = running_sums(cut, CELL, ["shortfall", "action_name"], {"place": F.lit(1)})
     leftovers = queue.groupBy(*CELL).agg((F.max(to_split) - F.sum("steps")).alias("leftover"))
     share = (F.col("steps") + F.when(F.col("place") <= F.col("leftover"), 1).otherwise(0)) * _STEP
-    allocated = F.when(F.col("actual") < 0, -share).otherwise(share)
-    return join_on(queue, leftovers.where(F.col("leftover") > 0), CELL, "left").select(
-        *CELL, "action_name", "weight", as_total(allocated).alias("allocated")
-    )
+    signed = F.when(F.col("actual") < 0, -share).otherwise(share)
+    served = join_on(queue, leftovers.where(F.col("leftover") > 0), CELL, "left")
+    return served.withColumn("allocated", as_total(signed))
 
 
 def _in_steps(amount: Column) -> Column:

@@ -86,12 +86,13 @@ def outliers(ledger: DataFrame, min_rows: int = 30, deviations: int = 20) -> Dat
     rows = ledger.where(has_both).select("entry_id", "level4", "amount")
     medians = exact_quantile(rows, "level4", F.col("amount")).where(F.col("size") >= min_rows)
     centres = medians.select("level4", F.col("quantile").alias("median_amount"))
-    centred = rows.join(centres, "level4")
     distance = F.abs(F.col("amount") - F.col("median_amount"))
+    spreads = exact_quantile(join_on(rows, centres, ["level4"]), "level4", distance)
     spread = F.col("quantile")
+    usual = materialize(centres.join(spreads.where(spread > 0), "level4"))
     return (
-        centred.join(exact_quantile(centred, "level4", distance), "level4")
-        .where((spread > 0) & (distance > spread * deviations))
+        join_on(rows, usual, ["level4"])
+        .where(distance > spread * deviations)
         .select(*rows.columns, "median_amount", as_total(spread).alias("median_deviation"))
     )
 

@@ -21,7 +21,8 @@ def join_on(
 
     There is no broadcast hint: Spark broadcasts a side that it measures as small and shuffles both
     otherwise. Null-safe keys give each side a shuffle of its own even right after an aggregation,
-    which is the plan shape in which adaptive execution splits a hot key over many tasks.
+    which is the plan shape in which adaptive execution splits a hot key over many tasks. It can
+    do so on either side of an inner join, and on the left of a left, semi or anti join.
     """
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

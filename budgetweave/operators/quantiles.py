@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.money import ratio
-from budgetweave.operators.joins import stack
+from budgetweave.operators.joins import join_on, stack
 from budgetweave.sources.workspace import materialize
 
 # The first histogram has steps of under 2%, which makes some 4,500 buckets for all of money.
@@ -30,7 +30,7 @@ def exact_quantile(rows: DataFrame, key: str, value: Column, percent: int = 50)
     ranges = materialize(_bucket_with_rank(coarse, key))
 
     while not ranges.where(low < high).isEmpty():
-        inside = values.join(ranges.where(low < high), key).where(value.between(low, high))
+        inside = join_on(values, ranges.where(low < high), [key]).where(value.between(low, high))
         on_even_scale = F.floor(ratio(value - low, high - low) * _BUCKETS)
         finer = _histogram(inside, [key, "size", "rank"], on_even_scale)
         ranges = materialize(stack(ranges.where(low == high), _bucket_with_rank(finer, key)))

@@ -9,7 +9,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key even where that costs a shuffle, as in two joins on the same keys in a row.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same plans again and again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
