@@ -20,7 +20,10 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def first_deliveries(feed: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append to ``deliveries`` each row that differs from all before in more than ``loaded_at``."""
+    """Append to ``deliveries`` each row that differs from all before in more than ``loaded_at``.
+
+    The feed is expected in order of ``loaded_at``, which makes the first copy seen the earliest.
+    """
     content = [name for name in feed.columns if name != "loaded_at"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
