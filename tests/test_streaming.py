@@ -129,9 +129,21 @@ def test_forecast_files_count_once_in_any_order(stream, awkward_dir):
     assert aside.count() == aside.select("file_id", "line_no").distinct().count() > 0
 
 
-def test_a_finished_replay_can_be_run_again_and_continued_live(spark, tmp_path):
-    history = [entry(n, loaded=f"2026-02-0{n}") for n in (1, 2, 3)]
-    data, output = write_tables(tmp_path / "in", ledger_entries=history), tmp_path / "out"
-    assert jobs.stream_actuals(spark, data, output=str(output)).first().row_count == 3
-    frame(spark, "ledger_entries", [entry(4)]).write.parquet(str(output / "feed" / "live"))
-    assert jobs.stream_actuals(spark, data, output=str(output)).first().row_count == 4
+def test_a_stopped_replay_resumes_and_the_live_job_takes_over(spark, tmp_path, monkeypatch):
+    history = [entry(n, loaded=f"2026-02-0{n}") for n in range(1, 7)]
+    data, output = write_tables(tmp_path / "in", ledger_entries=history), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        only_twice = [SharedPath.create_text] * 2
+        patch.setattr(SharedPath, "create_text", lambda *file: only_twice.pop()(*file))
+        jobs.stream_actuals(spark, data, output=output)
+    assert TableStore(spark, output).read("actuals").first().row_count == 2
+    for _ in range(2):
+        assert jobs.stream_actuals(spark, data, output=output).first().row_count == 6
+
+    frame(spark, "ledger_entries", [entry(7)]).write.parquet(f"{output}/feed/live")
+    store = TableStore(spark, output)
+    feed = read_feed(spark, f"{output}/feed", TABLES["ledger_entries"])
+    live = totals.unit_actuals(feed, store).trigger(processingTime="1 second").start()
+    live.processAllAvailable()
+    live.stop()
+    assert store.read("actuals").first().row_count == 7
