@@ -23,7 +23,7 @@ from budgetweave.llm.arrays import (
     small_batches,
 )
 from budgetweave.llm.expressions import concat_bytes
-from budgetweave.llm.tokenizing import DocumentEncoder, use_one_thread
+from budgetweave.llm.tokenizing import DocumentEncoder
 from budgetweave.operators.ordered import running_sums
 from budgetweave.sources.workspace import materialize
 
@@ -114,7 +114,6 @@ def _place_on_curve(
     seed: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    use_one_thread()
     random = np.random.default_rng(seed)
     slot_of_id = random.integers(_HASHED_WIDTH, size=encoder.id_count)
     projection = random.standard_normal((_HASHED_WIDTH, dimensions))

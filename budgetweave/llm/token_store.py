@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from budgetweave.llm import corpus
 from budgetweave.llm.arrays import list_array, small_batches
-from budgetweave.llm.tokenizing import DocumentEncoder, use_one_thread
+from budgetweave.llm.tokenizing import DocumentEncoder
 from budgetweave.operators.ordered import running_sums
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -77,7 +77,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def _encode_shard(
     encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    use_one_thread()
     shard, written = TaskContext.get().partitionId(), 0
     for batch in small_batches(batches):
         ids, offsets = encoder.encode(batch["text"])

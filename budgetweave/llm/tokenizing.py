@@ -5,10 +5,11 @@ into *chunks* at such places, about one per word, and a chunk that was seen befo
 """
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_letters
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from budgetweave.llm.arrays import binary_array, bytes_of, list_array, offsets_o
 
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_CHUNK_BYTES = 64
-_CHUNKS_PER_CALL = 4096
 _BEFORE, _BETWEEN = 1, 2
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Made-up text with every kind of cut, to find out whether a tokenizer allows them.
 _PROBE = "It's one,  two...\n\nThree: é\xa0 x#1 of the 2024 rows!\n \tEnd.Next;\nDone? "
@@ -58,13 +59,11 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 def encode_by_chunks(
-    texts: pa.Array,
-    encode: Callable[[list[str]], Iterable[Sequence[int]]],
-    memory: dict[bytes, bytes],
+    texts: pa.Array, encode: Callable[[str], list[int]], memory: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all texts, one text after the other, and each text's offset into them.
 
-    ``encode`` gives the numbers of chunks. It is asked only about those that are not in ``memory``,
+    ``encode`` gives a chunk's numbers. It is asked only about chunks that are not in ``memory``,
     which is filled up to a fixed size.
     """
     data, text_offsets = bytes_of(texts)
@@ -72,13 +71,11 @@ def encode_by_chunks(
     chunks = binary_array(data, cuts).dictionary_encode()
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(memory.get, distinct))
-    missing = [index for index, numbers in enumerate(encoded) if numbers is None]
-    for first in range(0, len(missing), _CHUNKS_PER_CALL):
-        asked = missing[first : first + _CHUNKS_PER_CALL]
-        for index, numbers in zip(asked, encode([distinct[index].decode() for index in asked])):
-            encoded[index] = pack(f"{len(numbers)}i", *numbers)
-            if len(memory) < _REMEMBERED_CHUNKS and len(distinct[index]) <= _REMEMBERED_CHUNK_BYTES:
-                memory[distinct[index]] = encoded[index]
+    for index in [index for index, numbers in enumerate(encoded) if numbers is None]:
+        chunk = distinct[index]
+        encoded[index] = array("i", encode(chunk.decode())).tobytes()
+        if len(memory) < _REMEMBERED_CHUNKS and len(chunk) <= _REMEMBERED_CHUNK_BYTES:
+            memory[chunk] = encoded[index]
 
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     known = list_array(np.frombuffer(b"".join(encoded), np.int32), offsets_of(sizes))
@@ -101,23 +98,40 @@ class DocumentEncoder:
         self.end_id = end_id
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
         # Each Python worker keeps its copy of a broadcast, so the dict lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, _spelling(tokenizer), {}))
         probed, _ = self.encode(pa.array([_PROBE]))
         if probed[:-1].tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not tokenize word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and each text's offset into them."""
-        tokenizer, memory = self._shared.value
+        tokenizer, spelling, memory = self._shared.value
+        tokenize_word = tokenizer.model.tokenize
 
-        def encode_chunks(chunks: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
+        def encode_chunk(chunk: str) -> list[int]:
+            if spelling and _PLAIN_WORD.fullmatch(chunk):
+                return [token.id for token in tokenize_word(chunk.translate(spelling))]
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-        ids, offsets = encode_by_chunks(texts, encode_chunks, memory)
+        ids, offsets = encode_by_chunks(texts, encode_chunk, memory)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-def use_one_thread() -> None:
-    """Keep the tokenizer to the one core that Spark gave this task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the normalizer and pre-tokenizer make of each character of a plain word.
+
+    With it, such a word can go straight to the model, which is three times as fast. It is empty if
+    the tokenizer does not treat plain words character by character.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, added)):
+        return {}
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    spelling = {ord(character): "".join(prepared(character)) for character in f" {letters}"}
+    trials = [f" {letters}", letters[::-1]]
+    return spelling if all(prepared(each) == [each.translate(spelling)] for each in trials) else {}
