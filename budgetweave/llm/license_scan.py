@@ -1,10 +1,10 @@
 """Finding licence notices with a positional index of their rare words.
 
-One pass counts the documents that have each word of the templates, which gives the word's IDF. The
-index lists each template's *postings*, its words with their positions, rarest first. The second
-pass looks up the rarest of those words that a document has. Each place of such an *anchor*, less
-its position in the template, is where the template would start. There the other postings are
-intersected with the document by relative position, and the mandatory key phrases are verified.
+The texts are read once, and reduced to the templates' words that they have. Counting those gives
+each word's IDF. The index lists each template's *postings*, its words with their positions, and
+names the rarest as its *anchors*. Each place of an anchor in a document, less its position in the
+template, is where the template would start. There the other postings are intersected with the
+document by relative position, and the mandatory key phrases are verified.
 
 The index is as small as the templates and travels as a literal, so only word counts are shuffled.
 """
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from budgetweave.llm.expressions import bind, constant, text_or_empty
 from budgetweave.llm.license_templates import TEMPLATES, Template
+from budgetweave.sources.workspace import materialize
 
-# A word is a run of anything but ASCII punctuation, white space and capitals.
+# In lower-cased text, a word is a run of anything but ASCII punctuation and white space.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-casing would turn this one sign into a plain ASCII letter.
+_KEPT_APART = ("\N{KELVIN SIGN}", "\N{LATIN SMALL LETTER KRA}")
 
 _POSTINGS = "array<struct<word string, position int, weight double>>"
 _INDEX = f"""array<struct<
@@ -48,45 +51,59 @@ def scan(
     if not 0 < min_score <= 1 or slack < 0:
         raise ValueError("min_score must be above 0 and at most 1, and slack not negative")
     vocabulary = sorted({word for template in templates for word in _split(template.text)})
-    idf = inverse_document_frequencies(docs, vocabulary)
+    reduced = materialize(_reduced(docs, templates, vocabulary))
+    idf = inverse_document_frequencies(reduced, vocabulary)
     index = constant([_index_entry(template, idf, min_score) for template in templates], _INDEX)
 
-    def report(words: Column) -> Column:
-        def look_up(present: Column) -> Column:
-            def is_possible(entry: Column) -> Column:
-                return F.forall(entry["mandatory"], lambda word: F.array_contains(present, word))
-
-            def matches(entry: Column) -> Column:
-                return _matches(entry, words, min_score, slack)
-
-            return F.flatten(F.transform(F.filter(index, is_possible), matches))
-
-        found = bind(_among(words, vocabulary), look_up)
-        return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("matches"))
-
-    return docs.select("doc_id", F.inline(F.transform(F.array(_words("text")), report)))
+    possible = F.filter(index, lambda entry: _has_all(F.col("present"), entry["mandatory"]))
+    found = F.transform(possible, lambda entry: _matches(entry, F.col("words"), min_score, slack))
+    return reduced.select("doc_id", "n_words", F.flatten(found).alias("matches"))
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """The IDF of each word of the vocabulary over all documents. It is always above 0."""
+    """The IDF, always above 0, of words of which each row lists those that are ``present``."""
     # Every document is also counted under the empty word, which gives their number.
-    present = F.array_append(_among(_words("text"), vocabulary), "")
-    counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    words = docs.select(F.explode(F.array_append("present", "")).alias("word"))
+    counts = dict(words.groupBy("word").count().collect())
     documents = counts.get("", 0)
     return {word: log(1 + (documents + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _words(text: str) -> Column:
-    lowered = F.translate(text_or_empty(text), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _reduced(docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]) -> DataFrame:
+    """``doc_id``, ``n_words``, the vocabulary that is ``present``, and ``words`` by position.
+
+    Other words are null, and so is ``words`` itself where no template has all its mandatory words.
+    """
+    needs = constant([_mandatory(template) for template in templates], "array<array<string>>")
+
+    def reduce(words: Column) -> Column:
+        def row(present: Column) -> Column:
+            may_match = F.exists(needs, lambda mandatory: _has_all(present, mandatory))
+            kept = F.transform(words, lambda word: F.when(F.array_contains(present, word), word))
+            return F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                present.alias("present"),
+                F.when(may_match, kept).alias("words"),
+            )
+
+        return bind(F.array_intersect(words, constant(vocabulary, "array<string>")), row)
+
+    lowered = F.lower(F.replace(text_or_empty(), *map(F.lit, _KEPT_APART)))
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return docs.select("doc_id", F.inline(F.transform(F.array(words), reduce)))
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return re.findall(WORD, text.replace(*_KEPT_APART).lower())
+
+
+def _mandatory(template: Template) -> list[str]:
+    """The words of the key phrases. The longest, which few texts have, are asked for first."""
+    return sorted(_split(" ".join(template.key_phrases) or template.text), key=len, reverse=True)
 
 
-def _among(words: Column, vocabulary: list[str]) -> Column:
-    return F.array_intersect(words, constant(vocabulary, "array<string>"))
+def _has_all(present: Column, wanted: Column) -> Column:
+    return F.forall(wanted, lambda word: F.array_contains(present, word))
 
 
 def _index_entry(template: Template, idf: Mapping[str, float], min_score: float) -> dict:
@@ -109,11 +126,10 @@ def _index_entry(template: Template, idf: Mapping[str, float], min_score: float)
         if spare >= 0:
             anchors.append(posting)
         spare -= posting["weight"]
-    mandatory = {posting["word"] for phrase in key_phrases for posting in phrase}
     return {
         "label": template.label,
         "verbatim": not template.key_phrases,
-        "mandatory": sorted(mandatory, key=lambda word: (-idf[word], word)),
+        "mandatory": _mandatory(template),
         "anchors": anchors,
         "postings": postings,
         "key_phrases": key_phrases,

@@ -65,7 +65,7 @@ def test_rewording_is_tolerated_but_key_phrases_and_positions_are_not_negotiable
 
 
 def test_rarer_words_weigh_more(spark):
-    docs = documents(spark, [(1, "the the MIT"), (2, "The end"), (3, None)])
+    docs = spark.createDataFrame([(["the", "mit"],), (["the"],), ([],)], "present array<string>")
     idf = inverse_document_frequencies(docs, ["the", "mit", "absent"])
     assert 0 < idf["the"] < idf["mit"] < idf["absent"]
 
