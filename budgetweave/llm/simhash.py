@@ -32,6 +32,7 @@ from budgetweave.sources.workspace import materialize
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 20
+_LINKS_PER_TASK = 1 << 20
 # Shuffling one lookup costs about as much as verifying this many candidates.
 _LOOKUP_COST = 50
 
@@ -153,7 +154,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         )
     )
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    components = connected_components(hamming_links(distinct, max_distance))
+    components = connected_components(_shortened(hamming_links(distinct, max_distance)))
     members = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").drop("node")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
@@ -161,6 +162,17 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     return join_on(rows, led, ["fingerprint"])
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """The links with each task's share turned into stars, which saves rounds of joins later."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["node"], batch["other"]]) for batch in batches]
+        yield _as_links(ends)
+
+    links = materialize(links)
+    return links.repartition(links.count() // _LINKS_PER_TASK + 1).mapInArrow(stars, links.schema)
+
+
 class _Segment(NamedTuple):
     shift: int
     width: int
@@ -217,14 +229,18 @@ def _verified_links(max_distance: int, tiles: Iterator[pa.RecordBatch]) -> Itera
         tile_sizes = batch["entries"].value_lengths().to_numpy()
         tile = np.repeat(np.arange(len(batch)), batch["visitors"].value_lengths().to_numpy())
         starts, sizes = offsets_of(tile_sizes)[tile], tile_sizes[tile]
-        forests = [np.empty((2, 0), np.int64)]
+        forests = []
         for first, last in portions(offsets_of(sizes), _COMPARISONS_AT_ONCE, len(sizes)):
             nodes = np.repeat(visitors[first:last], sizes[first:last])
             others = entries[ranges(starts[first:last], sizes[first:last])]
             near = np.bitwise_count((nodes ^ others).view(np.uint64)) <= max_distance
             forests.append(_spanning_forest(np.stack([nodes[near], others[near]])))
-        nodes, others = _spanning_forest(np.hstack(forests))
-        yield pa.record_batch({"node": nodes, "other": others})
+        yield _as_links(forests)
+
+
+def _as_links(parts: list[np.ndarray]) -> pa.RecordBatch:
+    nodes, others = _spanning_forest(np.hstack([np.empty((2, 0), np.int64), *parts]))
+    return pa.record_batch({"node": nodes, "other": others})
 
 
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
