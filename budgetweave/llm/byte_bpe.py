@@ -7,9 +7,10 @@ is shuffled, so a frequent word costs no more than a rare one.
 """
 
 from base64 import b64decode, b64encode
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,7 @@ from budgetweave.llm.tokenizing import encode_by_chunks
 # The split into words that the rank files were made with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Spark searches a map entry by entry, so the rank map is a literal array of this many small maps.
-_RANK_BUCKETS = 32_749
+_SPREAD = 509
 _LONG_WORD = 64
 _STEPS_PER_LAP = 1024
 _BLOCK = "words array<array<smallint>>, docs array<struct<doc_id long, numbers array<int>>>"
@@ -56,84 +56,103 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 32 <<
 
         return F.transform("docs", document)
 
-    return blocks.select(F.inline(bind(F.transform("words", _word_encoder(ranks)), documents)))
+    return blocks.select(F.inline(bind(_encode_words(F.col("words"), ranks), documents)))
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that an array of ids stands for; null for null. An unknown id is an error."""
     by_id = {rank: b64encode(piece).decode() for piece, rank in ranks.items()}
     pieces = constant([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
-    unknown = F.raise_error("an id is not in the vocabulary")
+    pieces, unknown = pieces.cast("array<string>"), F.raise_error("an id is not in the vocabulary")
     return concat_bytes(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)))
 
 
-def _pair_ranker(ranks: Mapping[bytes, int]) -> Callable[[Column, Column], Column]:
-    """A lookup from two ids to the rank of their pieces put together; null if that is no piece."""
-    width = max(ranks.values()) + 1
-    buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+def _encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The ids of each of an array of byte arrays."""
+    mark = 1 << max(ranks.values()).bit_length()
+    # Spark searches a map entry by entry, so the literal rank map is an array of many small maps.
+    buckets: list[dict[int, int]] = [{} for _ in range(mark)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = ranks[piece[:cut]] * width + ranks[piece[cut:]]
-                buckets[pair % _RANK_BUCKETS][pair] = rank
-    rank_map = constant(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+                left, right = ranks[piece[:cut]] + mark, ranks[piece[cut:]] + mark
+                buckets[(left * _SPREAD + right) % mark][left] = rank
+    rank_map = constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
+    byte_ids = constant([ranks[bytes([byte])] + mark for byte in range(256)], "array<int>")
 
-    def rank_of(left: Column, right: Column) -> Column:
-        pair = left * F.lit(width).cast("long") + right
-        return rank_map[(pair % _RANK_BUCKETS).cast("int")][pair]
+    def encode_all(bound_map: Column) -> Column:
+        merger = _Merger(bound_map, mark)
+        spelt = F.transform(words, lambda word: F.transform(word, lambda byte: byte_ids[byte]))
+        return F.transform(spelt, merger.merged)
 
-    return rank_of
+    return bind(rank_map, encode_all)
 
 
-def _word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
-    """The fold from a word's bytes to its ids. Each step merges the pair of the lowest rank."""
-    byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-    rank_of = _pair_ranker(ranks)
+class _Merger(NamedTuple):
+    """The fold that merges a word's pair of the lowest rank, the leftmost of equals, step by step.
 
-    def state(ids: Column, done: bool) -> Column:
-        return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
-
-    def step(current: Column, _: Column) -> Column:
-        ids = current["ids"]
+    Its state is a *chain*: the word's ids, and before, between and after them the rank of the pair
+    at that place, or null. Ids in a chain have ``mark`` added, which exceeds every rank, so the
+    chain's minimum is the next merge. A merge has to look up only the two pairs beside it.
+    """
 
-        def merge(pair_ranks: Column, best: Column) -> Column:
-            merged = F.when(F.size(ids) > _LONG_WORD, _merge_everywhere(ids, pair_ranks, best))
-            merged = merged.otherwise(_merge_first(ids, pair_ranks, best))
-            return F.when(best.isNull(), state(ids, True)).otherwise(state(merged, False))
+    rank_map: Column
+    mark: int
 
-        ranked = F.transform(ids, lambda left, index: rank_of(left, F.get(ids, index + 1)))
-        merged = bind(ranked, lambda pairs: bind(F.array_min(pairs), partial(merge, pairs)))
-        return F.when(current["done"], current).otherwise(merged)
+    def merged(self, ids: Column) -> Column:
+        """The plain ids that are left when no pair of these marked ones has a rank any more."""
 
-    def encode_word(word: Column) -> Column:
         # A fold cannot stop early, and copies its state even in an idle step. So the steps are
         # taken in laps, and a long word that is done skips whole laps.
-        def lap(current: Column, _: Column) -> Column:
-            stepped = F.aggregate(F.slice(word, 1, _STEPS_PER_LAP), current, step)
-            return F.when(current["done"], current).otherwise(stepped)
+        def lap(chain: Column, _: Column) -> Column:
+            stepped = F.aggregate(F.slice(ids, 2, _STEPS_PER_LAP), chain, self._step)
+            return F.when(F.array_min(chain) < self.mark, stepped).otherwise(chain)
 
-        start = state(F.transform(word, lambda byte: byte_ids[byte]), False)
-        laps = F.sequence(F.lit(0), F.size(word), F.lit(_STEPS_PER_LAP))
-        return F.aggregate(laps, start, lap)["ids"]
+        laps = F.sequence(F.lit(0), F.size(ids), F.lit(_STEPS_PER_LAP))
+        chain = F.aggregate(laps, self._chain(ids), lap)
+        return F.transform(self._ids(chain), lambda id_: id_.bitwiseXOR(self.mark))
 
-    return encode_word
+    def _rank_of(self, left: Column, right: Column) -> Column:
+        return self.rank_map[(left * _SPREAD + right).bitwiseAND(self.mark - 1)][left]
 
+    def _chain(self, ids: Column) -> Column:
+        def link(left: Column, index: Column) -> Column:
+            return F.array(left, self._rank_of(left, F.get(ids, index + 1)))
 
-def _merge_first(ids: Column, pair_ranks: Column, best: Column) -> Column:
-    at = F.array_position(pair_ranks, best).cast("int")
-    return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
+        return F.concat(F.array(F.lit(None).cast("int")), F.flatten(F.transform(ids, link)))
 
+    def _ids(self, chain: Column) -> Column:
+        return F.filter(chain, lambda item: item >= self.mark)
 
-def _merge_everywhere(ids: Column, pair_ranks: Column, best: Column) -> Column:
-    """Merge all pairs of the best rank at once, which spares a long word a step for each of them.
+    def _step(self, chain: Column, _: Column) -> Column:
+        best = F.array_min(chain)
+        # Inside a lambda, array_position returns by throwing, which costs more than this search.
+        numbered = F.transform(chain, lambda item, index: F.shiftleft(item, 8).bitwiseOR(index))
+        first = bind(F.array_min(numbered).bitwiseAND(0xFF), partial(self._merge_at, chain))
+        everywhere = bind(best, partial(self._merge_everywhere, chain))
+        is_short = F.size(chain) <= 2 * _LONG_WORD + 1
+        return F.when(best >= self.mark, chain).when(is_short, first).otherwise(everywhere)
 
-    In a trained vocabulary a merge never makes a pair of a lower rank, so they would be next
-    anyway. Of two pairs that overlap, the left one wins.
-    """
-    hits = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == best, "x")), "", ".")
-    roles = F.split(F.regexp_replace(hits, "x.", "LR"), "")
-    new = F.zip_with(ids, roles, lambda id_, role: F.when(role == "L", best).when(role == ".", id_))
-    return F.filter(new, lambda id_: id_.isNotNull())
+    def _merge_at(self, chain: Column, index: Column) -> Column:
+        new = chain[index].bitwiseOR(self.mark)
+        before, after = F.get(chain, index - 3), F.get(chain, index + 3)
+        middle = F.array(self._rank_of(before, new), new, self._rank_of(new, after))
+        return F.concat(F.slice(chain, 1, index - 2), middle, F.slice(chain, index + 4, 0xFF))
+
+    def _merge_everywhere(self, chain: Column, best: Column) -> Column:
+        """Merge all pairs of the best rank at once, which spares a long word a step for each.
+
+        In a trained vocabulary a merge never makes a pair of a lower rank, so they would be next
+        anyway. Of two pairs that overlap, the left one wins.
+        """
+
+        def replaced(id_: Column, role: Column) -> Column:
+            return F.when(role == "L", best + self.mark).when(role == ".", id_)
+
+        ranks = F.filter(chain, lambda _, index: (index > 0) & (index % 2 == 0))
+        hits = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "x")), "", ".")
+        roles = F.split(F.regexp_replace(hits, "x.", "LR"), "")
+        return bind(self._ids(F.zip_with(self._ids(chain), roles, replaced)), self._chain)
 
 
 class _Block:
@@ -159,10 +178,9 @@ class _Block:
             {"words": list_array(words, [0, len(words)]), "docs": list_array(docs, [0, len(docs)])}
         )
 
-    def _number_words(self, chunks: list[str]) -> Iterator[list[int]]:
+    def _number_words(self, chunk: str) -> list[int]:
         numbers = self._numbers
-        for words in map(self._find_words, chunks):
-            yield [numbers.setdefault(word, len(numbers)) for word in words]
+        return [numbers.setdefault(word, len(numbers)) for word in self._find_words(chunk)]
 
 
 def _word_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave.llm import byte_bpe, corpus, license_scan, secret_scan, toxicity, vantage_trees
+from budgetweave.llm.expressions import bind
 from budgetweave.llm.packing import pack
 from budgetweave.llm.secret_findings import starter_findings
 from budgetweave.llm.simhash import near_duplicate_groups
@@ -67,10 +68,12 @@ def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again; digests of ids and bytes."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    as_json = F.to_json("ids").cast("binary")
+    listed = bind(as_json, lambda array: F.substring(array, F.lit(2), F.octet_length(array) - 2))
     return byte_bpe.encode(corpus.read(spark, sf_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
 
