@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from budgetweave.functions.text import normalize_key
 from budgetweave.operators.ledger import booked, with_period
-from budgetweave.operators.quantiles import exact_quantile
+from budgetweave.operators.quantiles import quantiles
 from budgetweave.sources.workspace import materialize
 
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
-# A double keeps 15 digits, of which money needs four for its decimals.
-_TOO_LARGE_FOR_DOUBLES = 10**11
-
 # 2**14 registers give a standard error of about 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
@@ -52,24 +49,16 @@ def column_profile(table: DataFrame) -> DataFrame:
 def amount_quantiles(ledger: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The :data:`PERCENTILES` of each account and year's amounts, to within ``rank_error``.
 
-    Each task keeps a small mergeable sketch per account and year, so no account is ever sorted. The
-    sketch holds doubles, which would garble the last digits of a huge amount. Where an estimate is
-    that large, the exact amount is looked up instead.
+    They come from narrowing histograms, so no account is ever sorted, and each is a posted amount.
     """
     rows = with_period(booked(ledger)).select(F.struct("level4", "year_num").alias("key"), "amount")
-    shares = [percent / 100 for percent in PERCENTILES.values()]
-    sketch = F.percentile_approx("amount", shares, round(1 / rank_error))
-    estimates = [sketch[place].alias(name) for place, name in enumerate(PERCENTILES)]
-    found = materialize(rows.groupBy("key").agg(F.count("*").alias("row_count"), *estimates))
-
-    garbled = found.where(F.greatest(*map(F.abs, PERCENTILES)) >= _TOO_LARGE_FOR_DOUBLES)
-    if not garbled.isEmpty():
-        affected = rows.join(garbled, "key", "left_semi")
-        for name, percent in PERCENTILES.items():
-            exact = exact_quantile(affected, "key", F.col("amount"), percent).drop("size")
-            found = found.join(exact, "key", "left")
-            found = found.withColumn(name, F.coalesce("quantile", name)).drop("quantile")
-    return found.select("key.*", "row_count", *PERCENTILES)
+    found = quantiles(rows, "key", F.col("amount"), list(PERCENTILES.values()), rank_error)
+    columns = [
+        F.max(F.when(F.col("percent") == percent, F.col("quantile"))).alias(name)
+        for name, percent in PERCENTILES.items()
+    ]
+    by_key = found.groupBy("key", F.col("size").alias("row_count")).agg(*columns)
+    return by_key.select("key.*", "row_count", *PERCENTILES)
 
 
 def monthly_activity(ledger: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size, without sorting or shuffling their rows."""
+"""Quantiles of groups of any size, without sorting or shuffling their rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,18 @@ _BUCKETS = 8192
 
 
 def exact_quantile(rows: DataFrame, key: str, value: Column, percent: int = 50) -> DataFrame:
-    """Each key's ``size`` and ``quantile``: the value at ``percent`` of its rows, rounded up.
+    """Each key's ``size`` and ``quantile``: the value at ``percent`` of its rows, rounded up."""
+    return quantiles(rows, key, value, [percent]).drop("percent")
 
-    A pass counts the values into a histogram and keeps the bucket that holds that place. The next
-    pass looks only inside the bucket, until it holds one value. That takes two or three scans, and
+
+def quantiles(
+    rows: DataFrame, key: str, value: Column, percents: list[int], rank_error: float = 0
+) -> DataFrame:
+    """For each key and ``percent``, the key's ``size`` and that ``quantile`` of its values.
+
+    A pass counts the values into a histogram and keeps the buckets that hold the wanted places. The
+    next looks only inside those, until a bucket's least value is the wanted one, or at most the
+    share ``rank_error`` of the rows before it. That takes up to three scans for all percents, and
     only the histograms, of a bounded size per key, are shuffled. No key or value may be null.
     """
     values = rows.select(key, value.alias("value"))
@@ -25,16 +33,18 @@ def exact_quantile(rows: DataFrame, key: str, value: Column, percent: int = 50)
     coarse = (
         _histogram(values, [key], on_log_scale)
         .withColumn("size", F.sum("count").over(Window.partitionBy(key)))
-        .withColumn("rank", F.ceil(F.col("size") * percent / 100))
+        .withColumn("percent", F.explode(F.lit(percents)))
+        .withColumn("rank", F.ceil(F.col("size") * F.col("percent") / 100))
     )
     ranges = materialize(_bucket_with_rank(coarse, key))
 
-    while not ranges.where(low < high).isEmpty():
-        inside = join_on(values, ranges.where(low < high), [key]).where(value.between(low, high))
+    is_open = (low < high) & (F.col("rank") - 1 > rank_error * F.col("size"))
+    while not ranges.where(is_open).isEmpty():
+        inside = join_on(values, ranges.where(is_open), [key]).where(value.between(low, high))
         on_even_scale = F.floor(ratio(value - low, high - low) * _BUCKETS)
-        finer = _histogram(inside, [key, "size", "rank"], on_even_scale)
-        ranges = materialize(stack(ranges.where(low == high), _bucket_with_rank(finer, key)))
-    return ranges.select(key, "size", low.alias("quantile"))
+        finer = _histogram(inside, [key, "percent", "size", "rank"], on_even_scale)
+        ranges = materialize(stack(ranges.where(~is_open), _bucket_with_rank(finer, key)))
+    return ranges.select(key, "percent", "size", low.alias("quantile"))
 
 
 def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
@@ -45,9 +55,10 @@ def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
 
 def _bucket_with_rank(histogram: DataFrame, key: str) -> DataFrame:
     """The bucket that holds the value at ``rank``, with that value's rank inside the bucket."""
-    before = F.sum("count").over(Window.partitionBy(key).orderBy("bucket")) - F.col("count")
+    so_far = Window.partitionBy(key, "percent").orderBy("bucket")
+    before = F.sum("count").over(so_far) - F.col("count")
     return (
         histogram.withColumn("rank", F.col("rank") - before)
         .where(F.col("rank").between(1, F.col("count")))
-        .select(key, "size", "rank", "low", "high")
+        .select(key, "percent", "size", "rank", "low", "high")
     )
