@@ -18,6 +18,7 @@ from budgetweave.sources.workspace import materialize
 
 _STEP = Decimal("0.0001")
 _WHOLE = "decimal(38,0)"
+_BASE = 10**10
 
 # Month factors take some 200 bytes per group, so this many groups broadcast as about 10 MB.
 _MOST_GROUPS_TO_BROADCAST = 50_000
@@ -29,8 +30,7 @@ def spread_over_actions(budget: DataFrame, spending: DataFrame) -> DataFrame:
 
     Shares are cut to four decimals, and what that leaves goes, 0.0001 each, to the actions that
     lost most. All of it is counted in whole steps of 0.0001, so a cell's shares add up exactly.
-    Spending in a cell without such actions stays in one row without an action. The arithmetic has
-    room for a spending times a budget of up to 1e30.
+    Spending in a cell without such actions stays in one row without an action.
     """
     spent = spending.groupBy(*CELL).agg(total("amount").alias("actual")).where(F.col("actual") != 0)
     weights = (
@@ -49,12 +49,9 @@ def spread_over_actions(budget: DataFrame, spending: DataFrame) -> DataFrame:
 
 def _apportion(actions: DataFrame) -> DataFrame:
     """Add ``allocated``: the part ``weight / cell_weight`` of ``actual``, by largest remainders."""
-    to_split, divisor = _in_steps(F.abs("actual")), _in_steps(F.col("cell_weight"))
-    exact = to_split * _in_steps(F.col("weight"))
-    remainder = exact % divisor
-    cut = actions.withColumns(
-        {"steps": ((exact - remainder) / divisor).cast(_WHOLE), "shortfall": -remainder}
-    )
+    to_split = _in_steps(F.abs("actual"))
+    cut = _with_part(actions, to_split, _in_steps(F.col("weight")), _in_steps(F.col("cell_weight")))
+    cut = cut.withColumn("shortfall", -F.col("remainder"))
     queue = running_sums(cut, CELL, ["shortfall", "action_name"], {"place": F.lit(1)})
     leftovers = queue.groupBy(*CELL).agg((F.max(to_split) - F.sum("steps")).alias("leftover"))
     share = (F.col("steps") + F.when(F.col("place") <= F.col("leftover"), 1).otherwise(0)) * _STEP
@@ -63,6 +60,21 @@ def _apportion(actions: DataFrame) -> DataFrame:
     return served.withColumn("allocated", as_total(signed))
 
 
+def _with_part(rows: DataFrame, number: Column, part: Column, whole: Column) -> DataFrame:
+    """Add ``number * part / whole`` as whole ``steps`` and a ``remainder``.
+
+    The product may not fit a decimal, so this is a long division, ten digits of ``number`` at once.
+    """
+    rows = rows.withColumns(dict.fromkeys(["steps", "remainder"], F.lit(0).cast(_WHOLE)))
+    for place in (_BASE**2, _BASE, 1):
+        digits = F.call_function("div", number, F.lit(Decimal(place)))
+        number = number % F.lit(Decimal(place))
+        carried = F.col("remainder") * _BASE + digits * part
+        steps = F.col("steps") * _BASE + F.call_function("div", carried, whole)
+        rows = rows.withColumns({"steps": steps, "remainder": carried % whole})
+    return rows
+
+
 def _in_steps(amount: Column) -> Column:
     return (amount * int(1 / _STEP)).cast(_WHOLE)
 
