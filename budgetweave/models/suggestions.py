@@ -1,7 +1,9 @@
 """Suggesting a report group from wording: for unmapped natures, and for ledger entries."""
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from math import log
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from budgetweave.functions.months import first_day, posted_in
 from budgetweave.functions.text import normalize_key, without_accents, words
 from budgetweave.operators import mapping as mappings
+from budgetweave.operators.joins import join_on
 from budgetweave.operators.plan_audits import nature_totals
-from budgetweave.sources.workspace import cached, materialize
+from budgetweave.sources.workspace import materialize
 
-# The most frequent terms make up the model, which so stays under 0.3 MB per report group.
-_VOCABULARY_SIZE = 2**15
+_SMOOTHING = 0.1
+# Evidence is added up in whole millionths, so that the order of the rows cannot change a sum.
+_STEPS_PER_NAT = 10**6
 _GRAM_LENGTH = 4
 # Later digits depend on the order in which tasks finish.
 _CONFIDENCE_DECIMALS = 6
@@ -32,8 +36,20 @@ def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     mapped = mappings.normalized(mapping).dropna(subset=["nature", "group_name"])
     natures = nature_totals(plan.where(F.col("nature").isNotNull()))
     unmapped = natures.join(mapped, "nature", "left_anti").select("nature", "row_count", terms)
-    classifier = LogisticRegression(regParam=1e-3, standardization=False, maxIter=20)
-    return _suggest(mapped.select("group_name", terms), unmapped, classifier)
+    examples = materialize(mapped.select("group_name", terms))
+    indexer = StringIndexer(inputCol="group_name", outputCol="label", stringOrderType="alphabetAsc")
+    groups = indexer.fit(examples)
+    if len(groups.labels) < 2:
+        return _without_choice(unmapped.drop("terms"), groups.labels)
+
+    term_count = examples.select(F.explode("terms")).distinct().count()
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=term_count, binary=True),
+        LogisticRegression(regParam=1e-3, standardization=False, maxIter=20),
+    ]
+    scored = Pipeline(stages=stages).fit(groups.transform(examples)).transform(unmapped)
+    scores = vector_to_array("probability").alias("odds")
+    return _with_likeliest(scored.select("nature", "row_count", scores), groups.labels)
 
 
 def _word_and_pieces(word: Column) -> Column:
@@ -47,7 +63,7 @@ def for_entries(entries: DataFrame, year: int) -> DataFrame:
 
     The model sees an entry's memo, unit, class and order of magnitude, and never its account. It is
     naive Bayes, which needs to know of the earlier years only how often each term occurs in each
-    group. So all of them are reduced to those counts first.
+    group. Those counts stay a table, as they grow with the units, and are joined by term.
     """
     amount = F.col("amount")
     traits = F.array(
@@ -59,39 +75,48 @@ def for_entries(entries: DataFrame, year: int) -> DataFrame:
     dated = materialize(entries.where(F.col("posting_date") < first_day(year + 1)).drop("level4"))
 
     earlier = dated.where((F.col("posting_date") < first_day(year)) & F.col("level3").isNotNull())
-    occurrences = earlier.select("level3", F.explode(terms).alias("term"))
-    counts = materialize(occurrences.groupBy("level3", "term").count())
-    by_frequency = counts.groupBy("term").agg(F.sum("count").alias("count"))
-    vocabulary = by_frequency.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE)
-    examples = counts.join(vocabulary, "term", "left_semi").select(
-        normalize_key("level3").alias("group_name"), F.array("term").alias("terms"), "count"
+    term = F.explode(terms).alias("term")
+    named = earlier.withColumn("name", normalize_key("level3"))
+    counts = materialize(named.select("name", term).groupBy("name", "term").count())
+    # The chart of accounts bounds the number of groups.
+    sizes = dict(sorted(counts.groupBy("name").sum("count").collect()))
+    groups = list(sizes)
+    shown = ["entry_id", "booked_group"]
+    current = dated.where(posted_in(year)).withColumn("booked_group", normalize_key("level3"))
+    if len(groups) < 2:
+        return _without_choice(current.select(*shown), groups)
+
+    # A term's lift is how much likelier it is in a group than a term that the group never had.
+    lift = F.round(F.log1p(F.col("count") / _SMOOTHING) * _STEPS_PER_NAT).cast("long")
+    by_name = F.map_from_entries(F.collect_list(F.struct("name", lift))).alias("by_name")
+    in_order = F.transform(F.lit(groups), lambda name: F.zeroifnull(F.col("by_name")[name]))
+    lifts = materialize(counts.groupBy("term").agg(by_name).select("term", in_order.alias("lifts")))
+    smoothing, all_sizes = _SMOOTHING * lifts.count(), sum(sizes.values())
+    log_odds = [
+        log(size / all_sizes)
+        + F.count("lifts") * log(_SMOOTHING / (size + smoothing))
+        + F.zeroifnull(F.sum(F.col("lifts")[number])) / _STEPS_PER_NAT
+        for number, size in enumerate(sizes.values())
+    ]
+    scored = (
+        join_on(current.select(*shown, term), lifts, ["term"], "left")
+        .groupBy(*shown)
+        .agg(F.array(*log_odds).alias("log_odds"))
+        .withColumn("highest", F.array_max("log_odds"))
     )
+    odds = F.zip_with("log_odds", F.array_repeat("highest", len(groups)), lambda a, b: F.exp(a - b))
+    return _with_likeliest(scored.select(*shown, odds.alias("odds")), groups)
 
-    current = dated.where(posted_in(year)).select(
-        "entry_id", normalize_key("level3").alias("booked_group"), terms.alias("terms")
-    )
-    return _suggest(examples, current, NaiveBayes(smoothing=0.1, weightCol="count"))
-
-
-def _suggest(examples: DataFrame, candidates: DataFrame, classifier: Estimator) -> DataFrame:
-    """Learn ``group_name`` from ``terms``, and swap each candidate's terms for a suggestion."""
-    with cached(examples):
-        indexer = StringIndexer(inputCol="group_name", outputCol="label")
-        groups = indexer.setStringOrderType("alphabetAsc").fit(examples)
-        if len(groups.labels) < 2:
-            only = F.lit(groups.labels[0] if groups.labels else None).cast("string")
-            suggestion = {"suggested_group": only, "confidence": F.when(only.isNotNull(), 1.0)}
-            return candidates.drop("terms").withColumns(suggestion)
-        vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        )
-        model = Pipeline(stages=[vectorizer, classifier]).fit(groups.transform(examples))
-
-    scored = model.transform(candidates).withColumn("chances", vector_to_array("probability"))
-    best_chance = F.array_max("chances")
-    best = F.element_at(F.lit(groups.labels), F.array_position("chances", best_chance).cast("int"))
-    return scored.select(
-        *candidates.drop("terms").columns,
-        best.alias("suggested_group"),
-        F.round(best_chance, _CONFIDENCE_DECIMALS).alias("confidence"),
-    )
+
+def _with_likeliest(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Swap ``odds``, an array in the order of ``groups``, for a suggestion and its confidence."""
+    best = F.array_max("odds")
+    group = F.element_at(F.lit(groups), F.array_position("odds", best).cast("int"))
+    chance = best / F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    suggestion = {"suggested_group": group, "confidence": F.round(chance, _CONFIDENCE_DECIMALS)}
+    return rows.withColumns(suggestion).drop("odds")
+
+
+def _without_choice(rows: DataFrame, groups: list[str]) -> DataFrame:
+    only = F.lit(groups[0] if groups else None).cast("string")
+    return rows.withColumns({"suggested_group": only, "confidence": F.when(only.isNotNull(), 1.0)})
