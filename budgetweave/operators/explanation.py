@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.money import as_total, ratio, total
+from budgetweave.functions.months import each_month
 from budgetweave.operators.graphs import subtree_sums
 from budgetweave.operators.joins import join_on, side_by_side, stack
 from budgetweave.operators.ordered import first_rows
-from budgetweave.operators.units import CELL, as_nodes
+from budgetweave.operators.units import CELL, PAIR, as_nodes
 from budgetweave.sources.workspace import materialize
 
 DIMENSIONS = ("branch", "org_unit", "group_name", "level4")
@@ -40,19 +41,28 @@ def branches(org_units: DataFrame) -> DataFrame:
 
 
 def explain_variance(
-    org_units: DataFrame, budget: DataFrame, spending: DataFrame, count: int = 5
+    org_units: DataFrame,
+    budget: DataFrame,
+    spending: DataFrame,
+    past_spending: DataFrame,
+    count: int = 5,
 ) -> DataFrame:
     """For each month, up to ``count`` telling slices and a ``rest`` row that add up to its gap.
 
     A slice is the more telling the larger its variance is, both in itself and against the money it
-    moves: its score is the squared variance over that volume. Slices are taken best first, skipping
-    any that could overlap one already taken, so no money is explained twice.
+    moves, and one that runs against the month's gap counts half. Slices are taken best first,
+    skipping any that could overlap one already taken, so no money is explained twice.
+    ``past_spending``, that of the year before, shows what is usual for each account.
 
     ``slice_kind`` says which dimensions a slice fixes, and the others are null.
     """
-    accounts = join_on(_by_account(budget, spending), branches(org_units), ["org_unit"], "left")
-    slices = materialize(_slices(accounts))
-    candidates = slices.where((F.col("slice_kind") != _REST) & (F.col("score") > 0))
+    accounts = _by_account(budget, spending, past_spending)
+    slices = materialize(_slices(join_on(accounts, branches(org_units), ["org_unit"], "left")))
+    variance, is_whole = F.col("actual") - F.col("planned"), F.col("slice_kind") == _REST
+    gaps = F.broadcast(slices.where(is_whole).select("month_num", F.signum(variance).alias("way")))
+    weight = F.when(F.signum(variance) == -F.col("way"), 0.5).otherwise(1)
+    candidates = slices.where(~is_whole & (F.col("score") > 0)).join(gaps, "month_num")
+    candidates = candidates.withColumn("score", F.col("score") * weight)
     best_first = [F.desc("score"), "kind_no", *DIMENSIONS]
     chosen = []
     for rank in range(1, count + 1):
@@ -64,11 +74,10 @@ def explain_variance(
     explained = stack(*chosen)
     taken_out = explained.withColumns({name: -F.col(name) for name in ("planned", "actual")})
     rest = (
-        stack(slices.where(F.col("slice_kind") == _REST), taken_out)
+        stack(slices.where(is_whole), taken_out)
         .groupBy("month_num")
         .agg(F.lit(_REST).alias("slice_kind"), F.lit(count + 1).alias("slice_rank"), *_sums())
     )
-    variance = F.col("actual") - F.col("planned")
     gap = F.sum(variance).over(Window.partitionBy("month_num"))
     return stack(explained, rest).select(
         "month_num",
@@ -83,21 +92,41 @@ def explain_variance(
     )
 
 
-def _by_account(budget: DataFrame, spending: DataFrame) -> DataFrame:
+def _by_account(budget: DataFrame, spending: DataFrame, past_spending: DataFrame) -> DataFrame:
     """``planned`` and ``actual`` by cell and account.
 
-    The plan knows no accounts, so a cell's budget is shared among its accounts by the size of their
-    spending. Rounding the running share, not each share, keeps the cell's total exact.
+    The plan knows no accounts. Each is expected to take the share of its cell's budget that it took
+    of the spending in all earlier months, or else in this one. The cell's gap is then laid on the
+    accounts that missed that expectation in the same direction, in proportion to how far. Rounding
+    the running share, not each share, keeps the cell's total exact.
     """
+    known = stack(spending, past_spending.withColumn("month_num", F.lit(0)))
+    every_month = known.select(*PAIR, "level4").distinct().withColumn("month_num", each_month())
     unassigned = budget.withColumn("level4", F.lit(None).cast("string"))
-    accounts = side_by_side([*CELL, "level4"], planned=unassigned, actual=spending)
-    cell = Window.partitionBy(*CELL)
-    size = F.abs("actual")
-    reach, whole = F.sum(size).over(cell.orderBy("level4")), F.sum(size).over(cell)
-    cell_budget = F.sum("planned").over(cell)
-    share = as_total(cell_budget * reach / whole) - as_total(cell_budget * (reach - size) / whole)
-    shared = accounts.withColumn("planned", F.when(whole > 0, share).otherwise(F.col("planned")))
-    return shared.where((F.col("planned") != 0) | (F.col("actual") != 0))
+    accounts = side_by_side([*CELL, "level4"], planned=unassigned, actual=stack(known, every_month))
+
+    cell, actual, blame = Window.partitionBy(*CELL), F.col("actual"), F.col("blame")
+    earlier = Window.partitionBy(*PAIR, "level4").orderBy("month_num")
+    before = F.sum(F.abs(actual)).over(earlier) - F.abs(actual)
+    usual = F.when(F.sum("before").over(cell) > 0, F.col("before")).otherwise(F.abs(actual))
+    expected = F.sum("planned").over(cell) * ratio(F.col("usual"), F.sum("usual").over(cell))
+    missed_by = as_total(F.greatest((actual - expected) * F.signum("gap"), F.lit(0.0)))
+    reach, whole = F.sum(blame).over(cell.orderBy("level4")), F.sum(blame).over(cell)
+
+    def part_of_gap(part: Column) -> Column:
+        share = as_total(F.col("gap") * ratio(part, whole))
+        return F.when(part == whole, F.col("gap")).otherwise(share)
+
+    own_gap = part_of_gap(reach) - part_of_gap(reach - blame)
+    planned = F.when(F.col("gap") == 0, actual).when(whole > 0, as_total(actual - own_gap))
+    return (
+        accounts.withColumns({"before": before, "gap": F.sum(actual - F.col("planned")).over(cell)})
+        .where(F.col("month_num") > 0)
+        .withColumn("usual", usual)
+        .withColumn("blame", missed_by)
+        .withColumn("planned", planned.otherwise(F.col("planned")))
+        .where((F.col("planned") != 0) | (actual != 0))
+    )
 
 
 def _sums() -> list[Column]:
@@ -112,8 +141,8 @@ def _slices(rows: DataFrame) -> DataFrame:
         for fixed in SLICE_KINDS.values()
     ]
     kind_no = F.array_position(F.lit(grouping_ids), F.grouping_id().cast("int")).cast("int")
-    variance = total("actual") - total("planned")
-    score = variance.cast("double") * ratio(variance, total(F.abs("planned") + F.abs("actual")))
+    size = F.abs(total("actual") - total("planned"))
+    score = size * F.sqrt(ratio(size, total(F.abs("planned") + F.abs("actual"))))
     kinds = [["month_num", *fixed] for fixed in SLICE_KINDS.values()]
     return (
         rows.groupingSets(kinds, "month_num", *DIMENSIONS)

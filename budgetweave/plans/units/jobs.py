@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetweave.functions.months import posted_in
 from budgetweave.operators import explanation, forecast, report, units
 from budgetweave.plans.books import Books
-from budgetweave.scope import DEFAULT_SCOPE, Scope
+from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, Scope
 from budgetweave.sources.store import TableStore
 
 
@@ -73,8 +74,13 @@ def org_tree_rollup(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
 def explain_variance(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, *, count: int = 5
 ) -> DataFrame:
-    """The few slices of the organisation that best explain each closed month's gap to the plan."""
+    """The few slices of the organisation that best explain each month's gap to the plan.
+
+    ``is_open`` marks the months that are not closed yet, whose actuals are incomplete.
+    """
     books = Books(spark, data_dir, scope)
-    closed = F.col("month_num") <= scope.last_closed_month
-    budget, spending = books.unit_budget().where(closed), books.unit_spending().where(closed)
-    return explanation.explain_variance(books.table("org_units"), budget, spending, count)
+    past = units.attributed(books.postings([EXPENSE]).where(posted_in(scope.year - 1)))
+    slices = explanation.explain_variance(
+        books.table("org_units"), books.unit_budget(), books.unit_spending(), past, count
+    )
+    return slices.withColumn("is_open", F.col("month_num") > scope.last_closed_month)
