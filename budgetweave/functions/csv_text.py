@@ -21,6 +21,12 @@ def split_lines(text: Column | str) -> Column:
     return F.split(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n")
 
 
+def split_records(text: Column) -> Column:
+    """The lines that are not empty, whatever ends them. A line break in quotes ends none."""
+    unmarked = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
+    return F.regexp_extract_all(unmarked, F.lit(r'(?:[^"\r\n]++|"[^"]*+"|")++'), 0)
+
+
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but white space."""
     return line.rlike(r"(?U)\S")

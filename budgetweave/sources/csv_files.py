@@ -1,14 +1,17 @@
 """The mapping and forecast CSV files in force, and CSV output.
 
-These files feed the report directly, so whatever cannot be read fails the run. Files that units
-send in get the forgiving treatment of :mod:`budgetweave.operators.submissions` instead.
+These files feed the report directly, so whatever cannot be read fails the run. Spark's own CSV
+reader would pass over a stray quote or a wrong encoding, so each file is read whole and taken apart
+by stricter rules. Files that units send in get the forgiving treatment of
+:mod:`budgetweave.operators.submissions` instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave import schemas
-from budgetweave.functions.csv_text import BYTE_ORDER_MARK
+from budgetweave.functions.csv_text import field_value, has_content, split_fields, split_records
+from budgetweave.functions.months import month_from_name
 from budgetweave.functions.text import whole_number
 from budgetweave.sources.filesystem import SharedPath
 from budgetweave.sources.tables import empty_table
@@ -34,36 +37,40 @@ def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"the mapping file {path} does not exist")
-    header = _header(spark, path)
-    if not header:
-        return empty_table(spark, schemas.MAPPING)
-    if len(header) != len(schemas.MAPPING):
-        raise schemas.SchemaError(f"{path}: expected nature, group and flow, found {header}")
-    return _records(spark, path, len(header)).toDF(*schemas.MAPPING.names)
+    files = _files(spark, path)
+    for header in _headers(files):
+        if len(header) != len(schemas.MAPPING):
+            raise schemas.SchemaError(f"{path}: expected nature, group and flow, found {header}")
+    columns = (F.get("fields", at).alias(name) for at, name in enumerate(schemas.MAPPING.names))
+    return _records(files).select(*columns)
 
 
 def read_forecast_csv(spark: SparkSession, path: str | None) -> DataFrame:
     """Read ``group_name``, ``month_name`` or ``month_num``, and ``amount`` by header name.
 
-    A forecast is optional: no path, a missing file and an empty file all give no rows.
+    A forecast is optional: no path, a missing file and an empty file all give no rows. In a folder,
+    each file is read by its own header.
     """
-    header = _header(spark, path) if path and SharedPath(spark, path).exists() else []
-    if not header:
+    if not path or not SharedPath(spark, path).exists():
         return empty_table(spark, schemas.FORECAST)
+    files = _files(spark, path)
+    headers = _headers(files)
+    for header in headers:
+        month_header = MONTH_NUMBER_HEADER if MONTH_NUMBER_HEADER in header else MONTH_NAME_HEADER
+        for name in (GROUP_HEADER, month_header, AMOUNT_HEADER):
+            if header.count(name) != 1:
+                raise schemas.SchemaError(f"{path}: expected one column {name} among {header}")
 
     def field(name: str) -> Column:
-        if name not in header:
-            raise schemas.SchemaError(f"{path}: no column {name} among {header}")
-        return F.col(f"field_{header.index(name)}")
-
-    if MONTH_NUMBER_HEADER in header:
-        month = whole_number(field(MONTH_NUMBER_HEADER)).alias("month_num")
-    else:
-        month = field(MONTH_NAME_HEADER).alias("month_name")
-    return _records(spark, path, len(header)).select(
-        field(GROUP_HEADER).alias("group_name"),
-        month,
-        _money(field(AMOUNT_HEADER), path).alias("amount"),
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    month = field(MONTH_NAME_HEADER).alias("month_name")
+    if any(MONTH_NUMBER_HEADER in header for header in headers):
+        is_numbered = F.array_contains("header", MONTH_NUMBER_HEADER)
+        month = F.when(is_numbered, whole_number(field(MONTH_NUMBER_HEADER)))
+        month = month.otherwise(month_from_name(field(MONTH_NAME_HEADER))).alias("month_num")
+    return _records(files).select(
+        field(GROUP_HEADER).alias("group_name"), month, _money(field(AMOUNT_HEADER)).alias("amount")
     )
 
 
@@ -83,20 +90,42 @@ def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     write_csv(rows.toDF(GROUP_HEADER, MONTH_NAME_HEADER, AMOUNT_HEADER), path)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    names = spark.read.csv(path, multiLine=True, **_DIALECT).columns
-    return [name.removeprefix(BYTE_ORDER_MARK) for name in names]
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``header`` and the ``lines`` that are not blank, of each file that has any."""
+    content = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(content), content).otherwise(_failure("not UTF-8 text"))
+    lines = F.filter(split_records(text), has_content).alias("lines")
+    files = spark.read.format("binaryFile").load(path).select("path", lines)
+    return files.withColumn("header", F.explode(F.transform(F.slice("lines", 1, 1), _fields)))
 
 
-def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Text fields by position. A short line is padded with nulls, and a long one is an error."""
-    schema = ", ".join(f"field_{position} string" for position in range(width + 1))
-    surplus = F.col(f"field_{width}")
-    fits = F.assert_true(surplus.isNull(), f"{path}: a line has more fields than the header")
-    records = spark.read.csv(path, schema, multiLine=True, **_DIALECT)
-    return records.where(fits.isNull()).drop(surplus)
+def _headers(files: DataFrame) -> list[list[str]]:
+    """The different headers that the files have."""
+    return [header for (header,) in files.select("header").distinct().collect()]
 
 
-def _money(text: Column, path: str) -> Column:
-    complaint = F.raise_error(F.concat(F.lit(f"{path}: not an amount: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(schemas.MONEY), complaint))
+def _records(files: DataFrame) -> DataFrame:
+    """The ``fields`` of each line, with its file's ``path`` and ``header``. It may have fewer."""
+
+    def checked(line: Column) -> Column:
+        surplus = F.slice(_fields(line), F.size("header") + 1, F.length(line))
+        too_long = F.exists(surplus, lambda value: value.isNotNull())
+        complaint = _failure("more fields than the header has", line)
+        return F.when(too_long, complaint).otherwise(_fields(line))
+
+    # All lines are checked before any becomes a row, so that no later filter can hide a bad one.
+    body = F.transform(F.slice("lines", 2, F.size("lines")), checked)
+    return files.select("path", "header", F.explode(body).alias("fields"))
+
+
+def _fields(line: Column) -> Column:
+    return F.coalesce(F.transform(split_fields(line), field_value), _failure("bad quoting", line))
+
+
+def _money(text: Column) -> Column:
+    amount = F.coalesce(text.try_cast(schemas.MONEY), _failure("not an amount", text))
+    return F.when(text.isNotNull(), amount)
+
+
+def _failure(problem: str, *found: Column) -> Column:
+    return F.raise_error(F.concat_ws(": ", "path", F.lit(problem), *found))
