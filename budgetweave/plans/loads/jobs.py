@@ -10,9 +10,8 @@ from budgetweave.plans.books import Books
 from budgetweave.plans.loads import storing
 from budgetweave.scope import DEFAULT_SCOPE, Scope
 from budgetweave.sources.csv_files import write_mapping_csv
-from budgetweave.sources.shards import SHARD
 from budgetweave.sources.store import TableStore
-from budgetweave.sources.tables import check_tables, read_table
+from budgetweave.sources.tables import read_table
 
 
 def mapping_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,7 +30,6 @@ def ledger_load(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
 ) -> DataFrame:
     """Store all years' revenue and expense rows with flow and group, and set the others aside."""
-    check_tables(spark, data_dir, "ledger_entries")
     rows = read_table(spark, data_dir, "ledger_entries")
     return storing.store_postings(TableStore(spark, output), rows, scope.chart)
 
@@ -47,7 +45,6 @@ def plan_load(
 
     The snapshots that are loaded, all or just one, replace their earlier load and no other.
     """
-    check_tables(spark, data_dir, "plan_expense", "plan_revenue", "nature_map")
     books = Books(spark, data_dir)
     rows = books.whole_plan()
     if only_snapshot is not None:
@@ -64,7 +61,7 @@ def ledger_upsert(
     new_year = first_day(scope.year)
     storing.merge_entries(store, deliveries.where(loaded_between(None, new_year)))
     storing.merge_entries(store, deliveries.where(loaded_between(new_year, None)))
-    return store.read("entries").drop(SHARD)
+    return store.read("entries")
 
 
 def actuals_refresh(

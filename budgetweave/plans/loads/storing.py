@@ -11,7 +11,7 @@ from budgetweave.operators.deliveries import loaded_between
 from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.mapping import normalized
 from budgetweave.scope import DEFAULT_CHART, Chart
-from budgetweave.sources.shards import SHARD, Footprint, with_shard
+from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import TableStore, partition_values
 from budgetweave.sources.workspace import materialize, scratch_scope
 
@@ -88,52 +88,56 @@ def _snapshot_key() -> Column:
 def merge_entries(store: TableStore, deliveries: DataFrame) -> None:
     """Merge deliveries into ``entries``. An older or repeated delivery changes nothing.
 
-    Only the shards that the batch touches are rewritten, and their other rows are copied as they
-    are, which needs no shuffle while the batch's ids are few enough to broadcast.
+    New entries are appended. Only a shard that holds a superseded version is rewritten.
     """
-    batch = with_shard(deliveries)
-    if not store.has("entries"):
-        store.publish("entries", ledger.current_entries(batch), partition_by=SHARD)
-        return
     with scratch_scope(), store.publishing() as draft:
-        ids = materialize(batch.select("entry_id").distinct())
-        footprint = Footprint.of(with_shard(ids))
-        rivals = footprint.read(store, "entries", batch.schema).join(ids, "entry_id", "left_semi")
-        bystanders = store.read("entries", footprint.shards).join(ids, "entry_id", "left_anti")
-        merged = stack(ledger.current_entries(stack(batch, rivals)), bystanders)
-        draft.replace_partitions("entries", merged, SHARD, footprint.shards)
+        entries = ShardedTable(draft, "entries", deliveries.schema, "entry_id")
+        batch = materialize(ledger.current_entries(deliveries))
+        rivals = entries.read_near(batch).join(batch, "entry_id", "left_semi")
+        # A stored version wins against an equal delivery, since true sorts after null.
+        winners = ledger.current_entries(stack(batch, rivals.withColumn("is_stored", F.lit(True))))
+        fresh = materialize(winners.where(F.col("is_stored").isNull()).drop("is_stored"))
+        stale = entries.holding(fresh, "entry_id")
+        bystanders = entries.read(stale).join(fresh, "entry_id", "left_anti")
+        entries.replace(stale, stack(fresh, bystanders), fresh.count())
 
 
 def merge_forecast_files(store: TableStore, files: DataFrame) -> None:
     """Merge files into ``unit_forecasts``, which remembers withdrawn forecasts as null amounts."""
     records = submissions.accepted(submissions.parse_forecast_files(files))
-    stored = store.read_or_empty("unit_forecasts", records.schema)
-    store.publish("unit_forecasts", forecast.last_word(stack(stored, records)))
+    with scratch_scope(), store.publishing() as draft:
+        stored = ShardedTable(draft, "unit_forecasts", records.schema, F.xxhash64("org_unit"))
+        stored.merge(records, forecast.last_word)
 
 
 def refresh_actuals(
     store: TableStore, rows: DataFrame, until: date | None = None, chart: Chart = DEFAULT_CHART
 ) -> None:
-    """Apply to ``monthly_actuals`` the rows loaded since the last refresh and before ``until``.
+    """Apply to ``monthly_actuals`` the rows loaded before ``until`` that it does not have yet.
 
-    A correction must take back what its entry counted before, so each refresh appends the versions
-    it counts to ``counted_versions``. Both tables and the new high-water mark are published
-    together. Rows at the mark itself are read again, in case more of them came, which does no harm.
+    The store keeps a checksum of each day's deliveries. A day whose checksum is new or has changed
+    is applied, so a row counts even if it turns up long after its ``loaded_at``. A correction must
+    take back what its entry counted before, so the versions counted go to ``counted_versions``,
+    which also makes it harmless to apply a row twice. All of this is published together.
     """
-    since = store.progress.get("applied_until")
-    if since is not None and until is not None and str(until) <= since:
+    due = rows.where(loaded_between(None, until)).drop("org_unit", "memo")
+    day = F.col("loaded_at").cast("date").cast("string")
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("entry_id", "loaded_at")))
+    checksums = dict(due.groupBy(day).agg(checksum).collect())
+    applied = store.progress.get("applied_days", {})
+    days = sorted(day for day, checksum in checksums.items() if applied.get(day) != checksum)
+    if not days and store.has("monthly_actuals"):
         return
-    batch = with_shard(rows.where(loaded_between(since, until)).drop("org_unit", "memo"))
-    latest = batch.agg(F.max("loaded_at").cast("string")).first()[0]
-
-    with scratch_scope(), store.publishing(applied_until=latest or since) as draft:
-        before = batch.limit(0)
-        if since is not None:
-            nearby = Footprint.of(batch).read(store, "counted_versions", batch.schema)
-            counted = nearby.join(batch.select("entry_id").distinct(), "entry_id", "left_semi")
-            before = materialize(ledger.current_entries(counted))
-        after = ledger.current_entries(stack(batch, before))
-        after = draft.append("counted_versions", after, partition_by=SHARD)
+    listed = rows.sparkSession.range(1).select(F.explode(F.split(F.lit(",".join(days)), ",")))
+    batch = due.where(loaded_between(min(days, default=None), None))
+    batch = batch.join(F.broadcast(listed), day == F.col("col"), "left_semi")
+
+    with scratch_scope(), store.publishing(applied_days=applied | checksums) as draft:
+        versions = ShardedTable(draft, "counted_versions", batch.schema, "entry_id")
+        ids = batch.select("entry_id").distinct()
+        counted = versions.read_near(batch).join(ids, "entry_id", "left_semi")
+        before = materialize(ledger.current_entries(counted))
+        after = versions.append(ledger.current_entries(stack(batch, before)))
         changes = stack(_contributions(after, 1, chart), _contributions(before, -1, chart))
         totals = (
             stack(changes, store.read_or_empty("monthly_actuals", changes.schema))

@@ -1,39 +1,111 @@
-"""How stored tables with rows per ledger entry are partitioned, so that a batch reads little."""
+"""Stored tables that a batch can change at about the cost of the batch.
 
-from typing import NamedTuple
+Such a table is a set of files, its *shards*, each sorted by a numeric key. The store remembers each
+shard's least and greatest key, so a batch reads and rewrites only shards whose range holds one of
+its keys. The ranges follow the data, so keys may be dense or sparse.
+"""
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from budgetweave.sources.store import TableStore
+from budgetweave.sources.store import Draft, Shard
+from budgetweave.sources.workspace import materialize
+
+_FEWEST_ROWS_PER_SHARD = 4096
+_MOST_SMALL_SHARDS = 8
+_GREATEST_KEY = 2**63 - 1
+
+
+class ShardedTable:
+    """The table ``name`` in a draft, with these columns, sharded by the long ``key``."""
+
+    def __init__(self, draft: Draft, name: str, schema: StructType, key: Column | str) -> None:
+        self._draft, self._name, self._schema = draft, name, schema.toNullable()
+        self._key = F.zeroifnull(key).cast("long")
+
+    def near(self, rows: DataFrame) -> list[Shard]:
+        """The shards whose range holds the key of one of the rows."""
+        shards = self._draft.shards(self._name)
+        if not shards:
+            return []
+        ends = {shard.high + 1 for shard in shards if shard.high < _GREATEST_KEY}
+        edges = sorted(ends | {shard.low for shard in shards})
+        # One row is collected for each stretch between two edges that has a key.
+        stretches = rows.select(_edges_up_to(self._key, edges)).distinct().collect()
+        occupied = sorted(stretch for (stretch,) in stretches)
+        return [
+            shard
+            for shard in shards
+            if bisect_left(occupied, bisect_right(edges, shard.low))
+            < bisect_right(occupied, bisect_right(edges, shard.high))
+        ]
+
+    def holding(self, rows: DataFrame, column: str) -> list[Shard]:
+        """The shards that really have one of the rows' values of a column that decides the key."""
+        nearby = self.near(rows)
+        if not nearby:
+            return []
+        stored = self.read(nearby).select(column, "_metadata.file_name")
+        files = stored.join(rows, column, "left_semi").select("file_name").distinct().collect()
+        names = {name for (name,) in files}
+        return [shard for shard in nearby if shard.file.rpartition("/")[2] in names]
+
+    def read(self, shards: Collection[Shard]) -> DataFrame:
+        """The rows of some shards."""
+        return self._draft.store.scan(self._name, self._schema, [shard.file for shard in shards])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with one of these."""
+        return self.read(self.near(rows))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as computed."""
+        rows = materialize(rows)
+        self.replace([], rows, rows.count())
+        return rows
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add rows, and let ``combine`` reduce them, first alone and then with the stored ones."""
+        rows = materialize(combine(rows))
+        touched = self.near(rows)
+        self.replace(touched, combine(self.read(touched).unionByName(rows)), rows.count())
 
-SHARD = "shard"
+    def replace(self, shards: Collection[Shard], rows: DataFrame, added: int) -> None:
+        """Put ``rows`` in the place of some shards, which they outnumber by about ``added``.
 
-# Runs of 2**26 consecutive ids are dealt over a fixed number of partitions. A delivery of recent
-# entries then touches only a few of them.
-_RUN_BITS = 26
-_SHARDS = 128
+        Shards grow with the root of the table's size, so that neither their number nor their size
+        gets out of hand. Small ones are rewritten together as soon as there are a few.
+        """
+        existing = self._draft.shards(self._name)
+        target = max(32 * isqrt(added + _rows_in(existing)), _FEWEST_ROWS_PER_SHARD)
+        kept = set(existing) - set(shards)
+        small = {shard for shard in kept if 2 * shard.rows < target}
+        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+        if len(small) >= _MOST_SMALL_SHARDS:
+            rows, kept = rows.union(self.read(small)), kept - small
 
+        files = (added + _rows_in(existing) - _rows_in(kept)) // target + 1
+        # The hash lets the rows of one frequent key be divided among shards.
+        ranged = rows.repartitionByRange(files, self._key, F.xxhash64(*rows.columns))
+        in_order = ranged.sortWithinPartitions(self._key)
+        self._draft.write_shards(self._name, in_order, self._key, kept)
 
-def with_shard(rows: DataFrame, entry_id: str = "entry_id") -> DataFrame:
-    """Add the partition that each row's entry belongs to."""
-    return rows.withColumn(SHARD, F.pmod(F.shiftright(entry_id, _RUN_BITS), F.lit(_SHARDS)))
 
+def _rows_in(shards: Collection[Shard]) -> int:
+    return sum(shard.rows for shard in shards)
 
-class Footprint(NamedTuple):
-    """The shards and the range of entry ids that a batch touches."""
 
-    shards: list[int]
-    first_id: int | None
-    last_id: int | None
+def _edges_up_to(key: Column, edges: list[int]) -> Column:
+    """How many of the sorted edges are at most the key, by binary search."""
+    listed = F.split(F.lit(",".join(map(str, edges))), ",").cast("array<long>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(edges).bit_length()))])
 
-    @classmethod
-    def of(cls, batch: DataFrame) -> "Footprint":
-        """Measure a batch that has been through :func:`with_shard`."""
-        return cls(*batch.agg(F.collect_set(SHARD), F.min("entry_id"), F.max("entry_id")).first())
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, count + stride - 1) <= key, count + stride).otherwise(count)
 
-    def read(self, store: TableStore, name: str, schema: StructType) -> DataFrame:
-        """The stored rows that may share an entry with the batch. Parquet skips the others."""
-        stored = store.read_or_empty(name, schema, self.shards)
-        return stored.where(F.col("entry_id").between(self.first_id, self.last_id))
+    return F.aggregate(strides, F.lit(0), advance)

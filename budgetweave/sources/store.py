@@ -15,10 +15,11 @@ import json
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from budgetweave.sources.filesystem import SharedPath
@@ -30,6 +31,15 @@ Partitions = Collection[int | str]
 _log = logging.getLogger(__name__)
 
 
+class Shard(NamedTuple):
+    """One file of a table, with the least and the greatest key in it and its number of rows."""
+
+    file: str
+    low: int
+    high: int
+    rows: int
+
+
 def partition_values(frame: DataFrame, column: str) -> list[Any]:
     """The partitions that the rows fall into: one value for each folder they would go to."""
     return [row[0] for row in frame.select(column).distinct().collect()]
@@ -62,7 +72,7 @@ class TableStore:
         return name in self._manifest["tables"]
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's current files."""
+        """The folders that hold a table's current files; for a sharded table, those files."""
         return [f"{self.path}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
 
     def superseded_folders(self) -> list[str]:
@@ -144,6 +154,26 @@ class Draft:
         kept = sorted(set(folders) - set(_within(folders, partitions)))
         return self._write(name, rows, partition_by, kept)
 
+    def shards(self, name: str) -> list[Shard]:
+        """The files of a table that :meth:`write_shards` keeps."""
+        ranges = self.tables.get(name, {}).get("ranges", [])
+        return [Shard(file, *keys) for file, keys in zip(self._folders(name), ranges, strict=True)]
+
+    def write_shards(
+        self, name: str, rows: DataFrame, key: Column, kept: Collection[Shard]
+    ) -> None:
+        """Make the table consist of the ``kept`` shards, and one for each partition of ``rows``."""
+        folder = self._new_folder(name)
+        rows.write.parquet(str(self.store.path / folder))
+        files = self.store.scan(name, rows.schema, [folder]).groupBy("_metadata.file_name")
+        written = files.agg(F.min(key), F.max(key), F.count("*")).collect()
+        shards = sorted([*kept, *(Shard(f"{folder}/{file}", *keys) for file, *keys in written)])
+        self.tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "folders": [shard.file for shard in shards],
+            "ranges": [shard[1:] for shard in shards],
+        }
+
     def export_folder(self, name: str) -> str:
         """A new path for files in another format, which :meth:`TableStore.folders` will name."""
         folder = self._new_folder(name)

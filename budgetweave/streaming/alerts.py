@@ -1,10 +1,11 @@
 """Alerts when a unit's spending in a group reaches a share of its annual budget."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from budgetweave.functions.money import total
 from budgetweave.functions.months import posted_in
@@ -13,6 +14,7 @@ from budgetweave.operators.ledger import postings
 from budgetweave.operators.ordered import running_sums
 from budgetweave.operators.units import PAIR, attributed
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, Scope
+from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches
@@ -41,7 +43,18 @@ def budget_alerts(
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        carried = store.read_or_empty("spending", so_far(batch).schema)
+        pairs = materialize(batch.select(*PAIR).distinct())
+        pair_count = pairs.count()
+
+        def reopened(name: str, schema: StructType) -> tuple[DataFrame, Callable]:
+            """A table's rows of the batch's pairs, and a function that replaces just those."""
+            table = ShardedTable(draft, name, schema, F.xxhash64("org_unit"))
+            shards = table.near(pairs)
+            others = table.read(shards).join(pairs, list(PAIR), "left_anti")
+            own = table.read(shards).join(pairs, list(PAIR), "left_semi")
+            return own, lambda rows: table.replace(shards, stack(rows, others), pair_count)
+
+        carried, store_spending = reopened("spending", so_far(batch).schema)
         latest = carried.drop("amount")
         rows = stack(carried, join_on(batch, latest, PAIR, "left"))
         moments = rows.groupBy(*PAIR, F.greatest("loaded_at", "latest").alias("loaded_at"))
@@ -52,10 +65,10 @@ def budget_alerts(
             {"spent": F.col("amount")},
         )
         reached = _reached(join_on(timeline, budgets, PAIR), thresholds)
-        raised = store.read_or_empty("alerts", reached.schema).join(latest, list(PAIR))
-        settled = raised.where(F.col("alerted_at") < F.col("latest"))
-        draft.replace("alerts", _earliest(stack(reached, settled)))
-        draft.replace("spending", so_far(timeline))
+        raised, store_alerts = reopened("alerts", reached.schema)
+        settled = raised.join(latest, list(PAIR)).where(F.col("alerted_at") < F.col("latest"))
+        store_alerts(_earliest(stack(reached, settled)))
+        store_spending(so_far(timeline))
 
     return publish_batches(expenses.select(*PAIR, "loaded_at", "amount"), store, apply)
 

@@ -2,21 +2,23 @@
 
 An entry may come again years later, so this memory grows with the ledger and never expires. It is
 kept in append-only Parquet tables instead of Spark's state store, and a batch reads only the
-partitions that it can match.
+shards that it can match.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.ordered import previous_row
-from budgetweave.sources.shards import SHARD, Footprint, with_shard
-from budgetweave.sources.store import Draft, TableStore, partition_values
+from budgetweave.sources.shards import ShardedTable
+from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
+_LIKE_ENTRIES = ("org_unit", "level4", "amount", "period")
+_TILE_SIDE = 256
 
 
 def first_deliveries(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -27,11 +29,11 @@ def first_deliveries(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     content = [name for name in feed.columns if name != "loaded_at"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        seen = Footprint.of(batch).read(store, "deliveries", batch.schema)
-        firsts = batch.groupBy(*content, SHARD).agg(F.min("loaded_at").alias("loaded_at"))
-        draft.append("deliveries", join_on(firsts, seen, content, "left_anti"), partition_by=SHARD)
+        deliveries = ShardedTable(draft, "deliveries", batch.schema, "entry_id")
+        firsts = batch.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
+        deliveries.append(join_on(firsts, deliveries.read_near(batch), content, "left_anti"))
 
-    return publish_batches(with_shard(feed), store, apply)
+    return publish_batches(feed, store, apply)
 
 
 def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -42,21 +44,21 @@ def corrections(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        footprint = Footprint.of(batch)
-        delivered = draft.append("history", batch, partition_by=SHARD)
-        earlier = footprint.read(store, "history", batch.schema)
-        history = stack(delivered.withColumn("is_new", F.lit(True)), earlier)
+        stored = ShardedTable(draft, "history", batch.schema, "entry_id")
+        earlier = stored.read_near(batch)
+        history = stack(stored.append(batch).withColumn("is_new", F.lit(True)), earlier)
         came_again = (F.count("is_new") > 0) & (F.count("*") > 1)
         entries = history.groupBy("entry_id").agg(came_again.alias("came_again"))
         repeated = materialize(entries.where("came_again"))
 
-        changes = with_shard(_changes(join_on(history, repeated, ["entry_id"], "left_semi")))
-        trail = store.read_or_empty("corrections", changes.schema, footprint.shards)
-        unaffected = trail.join(repeated, "entry_id", "left_anti")
-        draft.replace_partitions("corrections", stack(changes, unaffected), SHARD, footprint.shards)
+        changes = materialize(_changes(join_on(history, repeated, ["entry_id"], "left_semi")))
+        trail = ShardedTable(draft, "corrections", changes.schema, "entry_id")
+        touched = trail.near(repeated)
+        unaffected = trail.read(touched).join(repeated, "entry_id", "left_anti")
+        trail.replace(touched, stack(changes, unaffected), changes.count())
 
     versions = feed.select("entry_id", "loaded_at", "amount", "posting_date")
-    return publish_batches(with_shard(versions), store, apply)
+    return publish_batches(versions, store, apply)
 
 
 def _changes(history: DataFrame) -> DataFrame:
@@ -96,32 +98,61 @@ def reversal_candidates(
         reduced = batch.groupBy(*sighting, period.alias("period")).agg(
             F.min("moment").alias("first"), F.max("moment").alias("last")
         )
-        new = draft.append("sightings", reduced.hint("rebalance", "period"), partition_by="period")
-        nearby = {value + step for value in partition_values(new, "period") for step in (-1, 0, 1)}
-        old = store.read_or_empty("sightings", new.schema, nearby)
+        sightings = ShardedTable(draft, "sightings", reduced.schema, "period")
+        old = sightings.read_near(batch.select(_and_adjacent(period).alias("period")))
+        new = sightings.append(reduced)
 
-        found = stack(_opposites(new, stack(old, new), span), _opposites(old, new, span)).distinct()
-        found = materialize(with_shard(found, "reversal_entry_id"))
-        known = store.read_or_empty("pairs", found.schema, partition_values(found, SHARD))
-        draft.append("pairs", found.join(known, found.columns, "left_anti"), partition_by=SHARD)
+        all_seen = stack(old, new.withColumn("is_new", F.lit(True)))
+        found = materialize(opposites(all_seen, span).distinct())
+        pairs = ShardedTable(draft, "pairs", found.schema, "reversal_entry_id")
+        pairs.append(found.join(pairs.read_near(found), found.columns, "left_anti"))
 
     return publish_batches(arrivals, store, apply)
 
 
-def _opposites(negative_side: DataFrame, positive_side: DataFrame, span: int) -> DataFrame:
-    amount, period = F.col("amount"), F.col("period")
-    reversals = negative_side.where(amount < 0).select(
-        "org_unit",
-        "level4",
-        (-amount).alias("amount"),
-        F.explode(F.array(period - 1, period, period + 1)).alias("period"),
-        F.col("entry_id").alias("reversal_entry_id"),
-        (F.col("first") - span).alias("earliest"),
-        (F.col("last") + span).alias("latest"),
+def opposites(sightings: DataFrame, span: int) -> DataFrame:
+    """The pairs of a negative and a positive sighting within ``span``, of which one ``is_new``.
+
+    A set of like entries gives as many pairs as the product of its two sides, which Spark cannot
+    tell from their bytes. So the sides are counted, and the set is cut into a grid of small tiles.
+    """
+    amount = F.col("amount")
+    originals = sightings.where(amount > 0)
+    reversals = sightings.where(amount < 0).withColumn("amount", -amount)
+    reversals = reversals.withColumn("period", _and_adjacent(F.col("period")))
+    both = stack(reversals.withColumn("is_reversal", F.lit(True)), originals)
+    grids = both.groupBy(*_LIKE_ENTRIES).agg(
+        F.ceil(F.count("is_reversal") / _TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(F.isnull("is_reversal")) / _TILE_SIDE).alias("columns"),
+        F.bool_or("is_new").alias("has_new"),
     )
-    in_reach = (F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest"))
+    grids = materialize(grids.where(F.col("has_new") & (F.least("rows", "columns") > 0)))
+    tile = [*_LIKE_ENTRIES, "row", "column"]
+    tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(side: DataFrame, own: str, across: str) -> DataFrame:
+        placed = join_on(side, grids, _LIKE_ENTRIES).select(
+            *_LIKE_ENTRIES,
+            F.struct("entry_id", "first", "last", "is_new").alias(f"in_{own}"),
+            F.pmod(F.xxhash64("entry_id"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+        # A stated number of partitions is never coalesced.
+        return placed.repartition(tasks, *tile)
+
+    reversal, original = F.col("in_row"), F.col("in_column")
+    apart = F.greatest(reversal["first"] - original["last"], original["first"] - reversal["last"])
     return (
-        reversals.join(positive_side.where(amount > 0), ["org_unit", "level4", "amount", "period"])
-        .where(in_reach & (F.col("entry_id") != F.col("reversal_entry_id")))
-        .select("reversal_entry_id", F.col("entry_id").alias("original_entry_id"))
+        in_tiles(reversals, "row", "column")
+        .join(in_tiles(originals, "column", "row"), tile)
+        .where((apart <= span) & (reversal["entry_id"] != original["entry_id"]))
+        .where(reversal["is_new"] | original["is_new"])
+        .select(
+            reversal["entry_id"].alias("reversal_entry_id"),
+            original["entry_id"].alias("original_entry_id"),
+        )
     )
+
+
+def _and_adjacent(period: Column) -> Column:
+    return F.explode(F.array(period - 1, period, period + 1))

@@ -6,6 +6,7 @@ lives in the store, so that the two always count the same batches.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -80,22 +81,31 @@ def replay(
     """Bring a job up to date by streaming stored rows through it, in order of ``arrival``.
 
     The rows are written in batches to a backlog in the store, and moved to ``<store>/feed`` one
-    batch at a time. A replay that was stopped goes on with what is left of its backlog, and the
-    live job can take over afterwards by reading the same feed.
+    batch at a time. A later replay first finishes a backlog that was left over, and then feeds the
+    rows that ``history`` has gained. The live job can take over by reading the same feed.
     """
-    if not store.has("backlog"):
-        with store.publishing() as draft:
-            _write_backlog(history, arrival, batches, draft.export_folder("backlog"))
-
     spark, feed = store.spark, store.path / "feed"
-    backlog = SharedPath(spark, *store.folders("backlog"))
     feed.make_folder()
     writer = job(read_feed(spark, str(feed), history.schema), store).trigger(availableNow=True)
-    if feed.names():
-        start(spark, writer, state_partitions).awaitTermination()
-    for name in _batch_folders(backlog):
-        (backlog / name).move_to(feed / name)
-        start(spark, writer, state_partitions).awaitTermination()
+
+    def work_off_backlog() -> None:
+        backlog = SharedPath(spark, *store.folders("backlog"))
+        for name in _batch_folders(backlog):
+            (backlog / name).move_to(feed / f"replayed-{uuid4().hex}")
+            start(spark, writer, state_partitions).awaitTermination()
+
+    unfed = history
+    if store.has("backlog"):
+        if feed.names():
+            start(spark, writer, state_partitions).awaitTermination()
+        work_off_backlog()
+        fed = spark.read.schema(history.schema).parquet(str(feed), recursiveFileLookup=True)
+        unfed = materialize(history.exceptAll(fed))
+        if unfed.isEmpty():
+            return
+    with store.publishing() as draft:
+        _write_backlog(unfed, arrival, batches, draft.export_folder("backlog"))
+    work_off_backlog()
 
 
 def _write_backlog(history: DataFrame, arrival: Column, batches: int, path: str) -> None:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.operators.forecast import UNIT_KEY, addressable
-from budgetweave.operators.joins import stack
 from budgetweave.operators.submissions import (
     RECORD_ORDER,
     accepted,
     parse_forecast_files,
     set_aside,
 )
+from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches
@@ -40,9 +40,10 @@ def forecast_revisions(files: DataFrame, store: TableStore) -> DataStreamWriter:
             .agg(F.min(record).alias("first"), F.max(record).alias("last"))
             .select(*UNIT_KEY, "first", "last", F.lit(1).alias("file_count"))
         )
-        stored = store.read_or_empty("revisions", by_file.schema)
-        draft.replace("revisions", combined(stack(stored, by_file)))
-        draft.append("set_aside", set_aside(lines))
+        stored = ShardedTable(draft, "revisions", combined(by_file).schema, F.xxhash64("org_unit"))
+        stored.merge(by_file, combined)
+        unreadable = set_aside(lines)
+        ShardedTable(draft, "set_aside", unreadable.schema, "file_id").append(unreadable)
 
     return publish_batches(files, store, apply)
 

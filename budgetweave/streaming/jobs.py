@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from budgetweave.plans.books import Books
 from budgetweave.scope import DEFAULT_SCOPE, Scope
-from budgetweave.sources.shards import SHARD
 from budgetweave.sources.store import TableStore
 from budgetweave.sources.tables import read_table
 from budgetweave.streaming import alerts, entries, forecasts, totals
@@ -59,13 +58,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger feed without repeated deliveries, but with its corrections."""
     store = _replay_ledger(spark, data_dir, entries.first_deliveries, output, unread=())
-    return store.read("deliveries").drop(SHARD)
+    return store.read("deliveries")
 
 
 def stream_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An audit trail of the entries whose amount or date changed after their first delivery."""
     store = _replay_ledger(spark, data_dir, entries.corrections, output)
-    return store.read("corrections").drop(SHARD)
+    return store.read("corrections")
 
 
 def stream_reversal_candidates(
@@ -73,7 +72,7 @@ def stream_reversal_candidates(
 ) -> DataFrame:
     """Negative postings linked to the positive ones they may reverse, once both have arrived."""
     store = _replay_ledger(spark, data_dir, entries.reversal_candidates, output)
-    return store.read("pairs").drop(SHARD)
+    return store.read("pairs")
 
 
 def stream_budget_alerts(

@@ -10,7 +10,8 @@ from budgetweave.operators.ledger import monthly_actuals, postings
 from budgetweave.operators.reconcile import Sources, reconcile
 from budgetweave.operators.report import kpis
 from budgetweave.scope import DEFAULT_CHART, DEFAULT_SCOPE, Chart, Scope
-from budgetweave.sources.store import Draft, TableStore, partition_values
+from budgetweave.sources.shards import ShardedTable
+from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize
 from budgetweave.streaming.feeds import publish_batches, publish_totals
 
@@ -21,7 +22,7 @@ def unit_actuals(
     """Keep the table ``actuals``: monthly totals by flow, unit and group.
 
     These keys grow with the organisation and never expire, so the totals are not held in Spark's
-    state. Each batch is summed on its own and added to the stored years that it touches.
+    state. Each batch is summed on its own and added to the shards of its months and units.
     """
     key = ["flow", "org_unit", "group_name", "year_num", "month_num"]
     rows = postings(feed, chart).select(
@@ -36,9 +37,10 @@ def unit_actuals(
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        years = partition_values(batch, "year_num")
-        stored = store.read_or_empty("actuals", batch.schema, years)
-        draft.replace_partitions("actuals", added_up(stack(stored, batch)), "year_num", years)
+        month = F.col("year_num").cast("long") * 12 + F.col("month_num")
+        by_month_and_unit = F.shiftleft(month, 32) + F.hash("org_unit")
+        actuals = ShardedTable(draft, "actuals", added_up(batch).schema, by_month_and_unit)
+        actuals.merge(batch, added_up)
 
     return publish_batches(rows, store, apply)
 
@@ -88,7 +90,7 @@ def month_close(
         )
         stored = store.read_or_empty("months", totals.schema)
         draft.replace("months", added_up(stack(stored, totals)))
-        draft.append("restatements", batch.where(is_late))
+        ShardedTable(draft, "restatements", batch.schema, "entry_id").append(batch.where(is_late))
 
     return publish_batches(postings(feed, chart).drop("memo"), store, apply)
 

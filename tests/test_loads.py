@@ -130,6 +130,9 @@ def test_a_refresh_moves_a_corrected_entry_and_survives_a_stop(spark, tmp_path,
     rows.append(entry(4, "2026-02-10", 1, "2026-04-01"))
     assert_same_rows(refresh(None), [(2, 36, 3)])
 
+    rows.append(entry(5, "2026-01-05", 5, "2026-01-11"))
+    assert_same_rows(refresh(None), [(1, 5, 1), (2, 36, 3)])
+
 
 def test_a_late_older_file_neither_overwrites_nor_revives(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))

@@ -4,19 +4,22 @@ Each job is started anew for every batch, and one batch fails twice: once before
 published, and once after that but before Spark has noted it as done.
 """
 
+from collections import Counter
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from budgetweave.plans.books import Books
 from budgetweave.plans.definitions import definition
 from budgetweave.schemas import TABLES
 from budgetweave.sources.filesystem import SharedPath
-from budgetweave.sources.shards import SHARD
 from budgetweave.sources.store import TableStore
+from budgetweave.sources.workspace import materialize
 from budgetweave.streaming import alerts, entries, forecasts, jobs, totals
 from budgetweave.streaming.feeds import read_feed
 from tests.awkward import awkward_tables
@@ -76,7 +79,7 @@ def stream(spark, tmp_path, monkeypatch):
     ],
 )
 def test_order_of_arrival_does_not_matter(stream, awkward_dir, job, table, name):
-    assert_matches_sql(stream(job, SHUFFLED).read(table).drop(SHARD), definition(name), awkward_dir)
+    assert_matches_sql(stream(job, SHUFFLED).read(table), definition(name), awkward_dir)
 
 
 def test_live_report_ends_as_the_batch_report(spark, stream, awkward_dir):
@@ -97,7 +100,7 @@ def test_month_close_keeps_each_late_row_once(stream, awkward_dir):
 def test_repeats_are_recognised_after_restarts(stream, awkward_dir):
     batches = _in_order_but_splitting_moments()
     store = stream(entries.first_deliveries, [*batches, batches[0]])
-    deliveries = store.read("deliveries").drop(SHARD)
+    deliveries = store.read("deliveries")
     assert_matches_sql(deliveries, definition("stream_dedup"), awkward_dir)
 
 
@@ -147,3 +150,24 @@ def test_a_stopped_replay_resumes_and_the_live_job_takes_over(spark, tmp_path, m
     live.processAllAvailable()
     live.stop()
     assert store.read("actuals").first().row_count == 7
+
+    grown = write_tables(tmp_path / "in", ledger_entries=[*history, entry(7), entry(8), history[0]])
+    assert jobs.stream_actuals(spark, grown, output=output).first().row_count == 9
+
+
+def test_a_batch_of_one_unit_leaves_most_totals_in_place(stream):
+    rows = [entry(n, org_unit=f"Unit {n}") for n in range(20_000)]
+    store = stream(totals.unit_actuals, [rows, rows[1:2]], failures=())
+    writes = Counter(Path(file).parent for file in store.folders("actuals"))
+    assert max(writes.values()) == 4 and min(writes.values()) <= 2
+    assert store.read("actuals").where("row_count = 2").first().org_unit == "Unit 1"
+
+
+def test_the_pairs_of_one_hot_set_are_spread_over_all_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    alike = {"org_unit": "North", "level4": "Pay", "period": 0, "first": 0, "last": 0}
+    sightings = spark.range(4000).selectExpr("id AS entry_id", "id % 2 - 0.5 AS amount")
+    sightings = sightings.withColumns({k: F.lit(v) for k, v in (alike | {"is_new": True}).items()})
+    pairs = entries.opposites(materialize(sightings), span=10)
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2000**2 and len(by_task) == 8 and max(by_task) < sum(by_task) / 3
