@@ -13,9 +13,9 @@ from budgetweave.plans.extracts.database import extract_ledger, extract_plan
 from budgetweave.plans.report.publishing import backfill_kpis, publish_report, read_csv_inputs
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, REVENUE, Scope
 from budgetweave.sources.csv_files import write_csv
-from budgetweave.sources.database import Database
+from budgetweave.sources.database import Database, Split
 from budgetweave.sources.store import TableStore
-from budgetweave.sources.tables import check_tables, read_table
+from budgetweave.sources.tables import read_table
 
 # A preview ends with the first open month.
 PREVIEW_SCOPE = Scope(month_end=DEFAULT_SCOPE.last_closed_month + 1)
@@ -39,7 +39,6 @@ def budget_report(
     ``collapse_duplicates``, a key that a source repeats is summed instead of counted many times.
     """
     edited = read_csv_inputs(spark, mapping_csv, revenue_forecast_csv, expense_forecast_csv)
-    check_tables(spark, data_dir, "ledger_entries", "plan_expense", "plan_revenue")
     books = Books(spark, data_dir, scope, **edited)
     return publish_report(books, TableStore(spark, output), collapse_duplicates)
 
@@ -58,9 +57,14 @@ def budget_report_from_database(
     expense_table: str = "plan_expense",
     revenue_table: str = "plan_revenue",
     jdbc_options: Mapping[str, str] | None = None,
+    plan_split: Mapping[str, str | int] | None = None,
 ) -> DataFrame:
-    """The whole run, with the ledger and the plan read from the database at a JDBC URL."""
-    database = Database(url, jdbc_options or {})
+    """The whole run, with the ledger and the plan read from the database at a JDBC URL.
+
+    The ledger is read in parallel by date. To read the plan tables so too, give ``plan_split`` a
+    number ``column`` of theirs, its ``lower`` and ``upper`` bound, and how many ``readers`` to use.
+    """
+    database, split = Database(url, jdbc_options or {}), Split(**plan_split) if plan_split else None
     books = Books(
         spark,
         None,
@@ -68,8 +72,8 @@ def budget_report_from_database(
         ledger_entries=extract_ledger(spark, database, ledger_table, scope.year).withColumn(
             "amount", F.col("amount").cast(schemas.MONEY)
         ),
-        plan_expense=extract_plan(spark, database, expense_table, scope),
-        plan_revenue=extract_plan(spark, database, revenue_table, scope),
+        plan_expense=extract_plan(spark, database, expense_table, scope, split),
+        plan_revenue=extract_plan(spark, database, revenue_table, scope, split),
         **read_csv_inputs(spark, mapping_csv, revenue_forecast_csv, expense_forecast_csv),
     )
     return publish_report(books, TableStore(spark, output), collapse_duplicates)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import MAXYEAR, MINYEAR
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +46,11 @@ def publish_report(books: Books, store: TableStore, collapse_duplicates: bool =
     return report.in_row_order(stack(*map(store.read, report.SECTIONS)))
 
 
-def backfill_kpis(
-    books: Books, store: TableStore, redo_year: int | None = None, years_per_pass: int = 5
-) -> DataFrame:
+def backfill_kpis(books: Books, store: TableStore, redo_year: int | None = None) -> DataFrame:
     """Fill the table ``kpis_by_edition`` with the plan years that it lacks, and with ``redo_year``.
 
-    Each pass covers a few years with one scan and publishes their partitions, so a run that is
-    stopped loses at most one pass.
+    One scan serves all of those years. Each is then published on its own, so a run that is stopped
+    goes on with the years that it had not finished.
     """
     plan, mapping, scope = books.whole_plan(), books.table("nature_map"), books.scope
     editions = materialize(plan.select(*EDITION).dropna().distinct())
@@ -65,20 +62,23 @@ def backfill_kpis(
     if not pending and store.has("kpis_by_edition"):
         return store.read("kpis_by_edition")
 
-    # An empty plan gets one pass over no years, which creates the table.
-    for years in list(batched(sorted(pending), years_per_pass)) or [()]:
-        in_pass = F.col("year_num").isin(*years)
-        ledger = _dated_within(books.table("ledger_entries"), years)
-        kpis = kpi_series.kpis_by_edition(
-            editions.where(in_pass), ledger, plan.where(in_pass), mapping, forecast, scope.chart
-        )
-        finished.update(years)
+    is_pending = F.col("year_num").isin(*pending)
+    ledger = _dated_within(books.table("ledger_entries"), pending)
+    kpis = kpi_series.kpis_by_edition(
+        editions.where(is_pending), ledger, plan.where(is_pending), mapping, forecast, scope.chart
+    )
+    if not pending:
+        return store.publish("kpis_by_edition", kpis, "year_num")
+    kpis = materialize(kpis)
+    for year in sorted(pending):
+        finished.add(year)
         with store.publishing(finished_years=sorted(finished)) as draft:
-            draft.replace_partitions("kpis_by_edition", kpis, "year_num", years)
+            of_year = kpis.where(F.col("year_num") == year)
+            draft.replace_partitions("kpis_by_edition", of_year, "year_num", [year])
     return store.read("kpis_by_edition")
 
 
-def _dated_within(ledger: DataFrame, years: tuple[int, ...]) -> DataFrame:
+def _dated_within(ledger: DataFrame, years: set[int]) -> DataFrame:
     """Let the scan skip what lies outside the years, where they can be written as dates."""
     if not years or min(years) < MINYEAR or max(years) >= MAXYEAR:
         return ledger

@@ -124,6 +124,7 @@ def check_schema(source: str, found: StructType, declared: StructType) -> None:
         f"{column.name} is {found_types.get(column.name, 'missing')}, expected {expected}"
         for column in declared
         if found_types.get(column.name) != (expected := column.dataType.simpleString())
+        and not (expected == "date" and found_types.get(column.name, "").startswith("timestamp"))
     ]
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")

@@ -25,6 +25,12 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def changed_at(self) -> int | None:
+        """When the file or folder was last changed, in milliseconds; None if it does not exist."""
+        if not self.exists():
+            return None
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -1,26 +1,43 @@
 """The Parquet input tables."""
 
+from collections.abc import Mapping
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from budgetweave.schemas import TABLES, check_schema
+from budgetweave.sources.filesystem import SharedPath
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns.
 
-    ``schema`` is only needed for a table that goes by another name than the standard one.
+    A missing or mistyped column is an error, but a timestamp serves as a date. ``schema`` is only
+    needed for a table that goes by another name than the standard one, and ``renames``, from stored
+    to declared names, for one whose columns do.
     """
-    return spark.read.schema(schema or TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Fail if a stored table lacks a declared column, which Spark would read as all null."""
-    for name in names:
-        check_schema(name, spark.read.parquet(f"{data_dir}/{name}.parquet").schema, TABLES[name])
+    path, declared = f"{data_dir}/{name}.parquet", schema or TABLES[name]
+    stored = _stored_schema(spark, path, SharedPath(spark, path).changed_at())
+    table = spark.read.schema(stored).parquet(path)
+    if stored == declared and not renames:
+        return table
+    table = table.withColumnsRenamed(dict(renames or {}))
+    check_schema(name, table.schema, declared)
+    return table.select(*(F.col(column.name).cast(column.dataType) for column in declared))
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, changed_at: int | None) -> StructType:
+    """Finding a table's columns takes a Spark job, so it is done once for each version of it."""
+    return spark.read.parquet(path).schema
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

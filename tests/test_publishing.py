@@ -7,10 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from budgetweave import Scope
-from budgetweave.operators import kpi_series
-from budgetweave.plans.books import Books
 from budgetweave.plans.report import jobs
-from budgetweave.plans.report.publishing import backfill_kpis
+from budgetweave.sources.filesystem import SharedPath
 from budgetweave.sources.store import TableStore
 from tests.tables import entry, mapping_row, plan_row, write_tables
 
@@ -43,6 +41,13 @@ def test_a_rerun_replaces_the_report_and_a_failed_run_changes_nothing(spark, tmp
         run(12)
     assert published() == (150, 150, -150)
 
+    # The quote is left open on purpose.
+    forecast.write_text("Grupo,Mes,Valor\n")
+    mapping.write_text('a,b,c\n"Trips,Travel,Despesa\nSalaries,Staff,Despesa\n')
+    with pytest.raises(SparkRuntimeException, match="bad quoting"):
+        run(12)
+    assert published() == (150, 150, -150)
+
 
 def test_each_section_is_one_csv_in_row_order(spark, awkward_dir, tmp_path):
     shown = jobs.budget_report_display(spark, awkward_dir, Scope(month_end=2), str(tmp_path))
@@ -55,19 +60,16 @@ def test_each_section_is_one_csv_in_row_order(spark, awkward_dir, tmp_path):
 
 
 def test_backfill_resumes_and_redoes_only_what_it_is_told(spark, tmp_path, monkeypatch):
-    def books(amount):
+    def backfill(amount, **options):
         plan = [plan_row(amount=amount, year_num=year) for year in (2024, 2025, 2026)]
         data = write_tables(tmp_path / str(amount), plan_expense=plan, nature_map=[mapping_row()])
-        return Books(spark, data)
-
-    def backfill(amount, **options):
-        kpis = backfill_kpis(books(amount), TableStore(spark, str(tmp_path / "out")), **options)
+        kpis = jobs.report_backfill(spark, data, output=str(tmp_path / "out"), **options)
         return dict(kpis.where("month_end = 12").select("year_num", "expense_total").collect())
 
     with monkeypatch.context() as patch, pytest.raises(IndexError):
-        only_once = [kpi_series.kpis_by_edition]
-        patch.setattr(kpi_series, "kpis_by_edition", lambda *inputs: only_once.pop()(*inputs))
-        backfill(1, years_per_pass=1)
+        only_once = [SharedPath.create_text]
+        patch.setattr(SharedPath, "create_text", lambda *file: only_once.pop()(*file))
+        backfill(1)
 
     assert backfill(2) == {2024: 1, 2025: 2, 2026: 2}
     assert backfill(3, redo_year=2025) == {2024: 1, 2025: 3, 2026: 2}

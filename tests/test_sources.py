@@ -3,6 +3,7 @@
 from decimal import Decimal
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -10,14 +11,14 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from budgetweave import Scope
 from budgetweave.operators import cube, plan
 from budgetweave.plans.extracts.database import extract_ledger, extract_plan
-from budgetweave.plans.report.jobs import budget_report_from_database
+from budgetweave.plans.report.jobs import budget_kpis, budget_report_from_database
 from budgetweave.schemas import SchemaError
 from budgetweave.sources import csv_files
-from budgetweave.sources.database import Database
+from budgetweave.sources.database import Database, Split
 from budgetweave.sources.statements import run_statement
 from budgetweave.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.tables import frame, mapping_row, plan_row
+from tests.tables import entry, frame, mapping_row, plan_row, write_tables
 
 
 @pytest.fixture
@@ -77,6 +78,47 @@ def test_an_unreadable_forecast_fails(spark, csv_file):
             csv_files.read_forecast_csv(spark, csv_file(f"Grupo,Mes,Valor\n{line}\n")).collect()
 
 
+# These files are broken on purpose.
+@pytest.mark.parametrize(
+    ("body", "complaint"),
+    [
+        (b'"A,jan,1\nB,fev,2\n', "bad quoting"),
+        (b'"A,jan,1\n"B",fev,2\n', "bad quoting"),
+        (b"A,jan,12,,50\n", "more fields"),
+        ("Serviços,jan,1\n".encode("cp1252"), "not UTF-8"),
+    ],
+)
+def test_a_damaged_file_fails_whatever_is_asked_of_it(spark, tmp_path, body, complaint):
+    (tmp_path / "edited.csv").write_bytes(b"Grupo,Mes,Valor\n" + body)
+    for read in (csv_files.read_forecast_csv, csv_files.read_mapping_csv):
+        with pytest.raises(SparkRuntimeException, match=complaint):
+            read(spark, str(tmp_path / "edited.csv")).where("group_name = 'other'").count()
+
+
+def test_line_ends_may_be_mixed(spark, csv_file):
+    mapping = csv_files.read_mapping_csv(spark, csv_file("a,b,c\nx,y,Despesa\r\nz,y,Receita,\r"))
+    assert_same_rows(mapping, [("x", "y", "Despesa"), ("z", "y", "Receita")])
+
+
+def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path, csv_file):
+    csv_file("Grupo,Mes,Valor\nA,jan,1\n")
+    csv_file("Mes,Grupo,Valor\nfev,B,2\n")
+    csv_file("Valor,MesNum,Grupo\n3,3,C\n")
+    forecast = csv_files.read_forecast_csv(spark, str(tmp_path))
+    assert_same_rows(forecast, [("A", 1, 1), ("B", 2, 2), ("C", 3, 3)])
+
+
+def test_a_table_needs_its_columns_but_may_name_and_date_them_its_own_way(spark, tmp_path):
+    ledger = frame(spark, "ledger_entries", [entry(1)])
+    timed = ledger.withColumn("posting_date", ledger.posting_date.cast("timestamp_ntz"))
+    data, own = write_tables(tmp_path), timed.withColumnRenamed("amount", "VALOR")
+    pq.write_table(own.toArrow(), tmp_path / "ledger_entries.parquet")
+    with pytest.raises(SchemaError, match="amount is missing"):
+        budget_kpis(spark, data)
+    renamed = read_table(spark, data, "ledger_entries", renames={"VALOR": "amount"})
+    assert_same_rows(renamed, ledger.collect())
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     """A database embedded in the session's own process, which holds the awkward ledger."""
@@ -104,6 +146,11 @@ def test_plan_extract_takes_column_names_from_the_database(spark, database):
     expected = plan.in_common_schema(rows.where("year_num = 2026")).collect()
     assert_same_rows(extract_plan(spark, database, "revenue_plan", Scope()), expected)
 
+    parallel = extract_plan(spark, database, "revenue_plan", Scope(), Split("amount", 0, 400, 4))
+    assert parallel.rdd.getNumPartitions() == 4
+    assert "Filter " not in parallel._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(parallel, expected)
+
 
 def test_the_whole_report_runs_from_a_database_with_its_own_types(spark, database, csv_file):
     plan_table = """(
@@ -122,6 +169,7 @@ def test_the_whole_report_runs_from_a_database_with_its_own_types(spark, databas
         ledger_table=ledger_table,
         expense_table=plan_table,
         revenue_table=plan_table,
+        plan_split={"column": "nature_code", "lower": 0, "upper": 9, "readers": 3},
     )
     staff = tables.where("group_name = 'STAFF'").select("jan_exec", "fev_plan", "period_total")
     assert_same_rows(staff, [(Decimal("12.5"), 140, Decimal("152.5"))])
