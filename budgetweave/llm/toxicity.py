@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from budgetweave.llm import corpus
+from budgetweave.llm.arrays import small_batches
 from budgetweave.llm.expressions import text_or_empty
+from budgetweave.operators.joins import stack
 from budgetweave.operators.ordered import first_rows
 from budgetweave.sources.workspace import materialize
 
 THRESHOLD = 0.3
 
+_EXAMPLE = "doc_id long, toxic boolean, slots binary"
 _WORD = re.compile(r"\w+")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Imagined labels, so that a model with few or no real ones takes most texts for clean.
@@ -61,7 +64,11 @@ class Features:
             found.append((hashes >> (64 - self.bits)).astype(np.int32) + 1 + (number << self.bits))
         slots = np.sort(np.concatenate(found))
         slots = slots[np.append(True, slots[1:] != slots[:-1])]
-        return slots, np.where(slots > 1 << self.bits, np.float32(self.phrase_value), np.float32(1))
+        return slots, self.values(slots)
+
+    def values(self, slots: np.ndarray) -> np.ndarray:
+        """The value that a text has in each of its slots."""
+        return np.where(slots > 1 << self.bits, np.float32(self.phrase_value), np.float32(1))
 
 
 @dataclass(frozen=True)
@@ -132,13 +139,14 @@ def train(
     bias = log((toxic + _PRIOR_TOXIC) / (clean + _PRIOR_CLEAN))
 
     limit = training.examples_per_class
-    drawn = first_rows(known, ["toxic"], [F.xxhash64("doc_id")], limit, "draw")
+    classes = (known.where(F.col("toxic") == kind) for kind in (True, False))
+    drawn = stack(*(labelled.orderBy(F.xxhash64("doc_id")).limit(limit) for labelled in classes))
     examples = corpus.texts(docs).join(F.broadcast(drawn), "doc_id")
     examples = first_rows(examples, ["doc_id"], [F.xxhash64("text")], 1, "copy")
     example_count = max(min(toxic, limit) + min(clean, limit), 1)
     passes = min(ceil(training.steps / example_count), training.max_passes)
     stream = (
-        examples.select("doc_id", "text", "toxic")
+        examples.mapInArrow(partial(_describe, features), _EXAMPLE)
         .repartition(1)
         .withColumn("lap", F.explode(F.sequence(F.lit(1), F.lit(passes))))
         .sortWithinPartitions("lap", F.xxhash64("doc_id", "lap"))
@@ -187,13 +195,20 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def _describe(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        slots = [features.of(text)[0].tobytes() for text in batch["text"].to_pylist()]
+        yield batch.select(["doc_id", "toxic"]).append_column("slots", pa.array(slots, pa.binary()))
+
+
 def _fit(
     features: Features, training: Training, bias: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     learner = FtrlProximal(features.count, training, bias)
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            learner.learn(*features.of(text.as_py()), toxic.as_py())
+        for packed, toxic in zip(batch["slots"], batch["toxic"]):
+            slots = np.frombuffer(packed.as_buffer(), np.int32)
+            learner.learn(slots, features.values(slots), toxic.as_py())
     weights = learner.weights()
     slots = np.flatnonzero(weights)
     yield pa.record_batch({"slot": slots, "weight": weights[slots]})
