@@ -75,7 +75,8 @@ def drop_near_duplicates(
     leaders = groups.where(F.col("identity") == F.col("leader")).select("identity")
     rows = corpus.boxed(docs).withColumn("identity", _identity("doc.doc_id", "doc.text"))
     distinct = first_rows(rows, ["identity"], ["identity"], 1, "copy")
-    return distinct.join(leaders, "identity", "left_semi").select("doc.*")
+    # Spark would move a semi join below the step above, and so send all copies to one task.
+    return distinct.join(leaders.distinct(), "identity").select("doc.*")
 
 
 def hamming_links(
@@ -136,11 +137,9 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 def _identity(doc_id: str, text: str) -> Column:
     """What tells documents apart even if ids repeat. It orders them by id, with nulls last."""
-    return F.struct(
-        F.col(doc_id).isNull().alias("unnumbered"),
-        F.col(doc_id).cast("long").alias("doc_id"),
-        F.xxhash64(text).alias("digest"),
-    )
+    # The stated type is also the stored one, so a join on it can reuse a partitioning.
+    identity = F.struct(F.isnull(doc_id), doc_id, F.xxhash64(text))
+    return identity.cast("struct<unnumbered boolean, doc_id long, digest long>")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
