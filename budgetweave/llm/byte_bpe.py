@@ -38,7 +38,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 32 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 48 << 20) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them.
 
     ``ranks`` come from BPE training and have a piece for every single byte. A null or empty text
