@@ -11,7 +11,7 @@ from budgetweave.llm.license_templates import NOTICES, PHRASES, Template
 from tests.llm.corpora import awkward_rows, documents, plan_of, prose
 
 
-def _places(text):
+def phrase_places(text):
     words = re.findall(WORD, re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
     found = [
         (phrase.label, at)
@@ -38,7 +38,7 @@ def test_every_place_of_a_verbatim_phrase_is_found(spark):
     assert Counter(
         (row.doc_id, row.n_words, *sorted(match[:2] for match in row.matches if match.verbatim))
         for row in found.collect()
-    ) == Counter((doc_id, *_places(text)) for doc_id, text in rows)
+    ) == Counter((doc_id, *phrase_places(text)) for doc_id, text in rows)
 
 
 def test_every_notice_is_found_alone_and_among_all_others(spark):

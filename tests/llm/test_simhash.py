@@ -15,7 +15,7 @@ def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
-def _fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
@@ -63,7 +63,7 @@ def test_links_connect_what_all_pairs_would(spark, segments, distance):
 
 def test_groups_are_the_connected_components(spark):
     rows = [*awkward_rows(), *_drifting_copies(), (300, "WORD"), (None, "only without an id")]
-    prints = [_fingerprint(text) for _, text in rows]
+    prints = [plain_fingerprint(text) for _, text in rows]
     component = _components(prints, _near_pairs(prints, 4))
     expected = []
     for (doc_id, _), own in zip(rows, prints, strict=True):
