@@ -1,6 +1,8 @@
 """Scoring ledger entries by how much they depart from what is usual for entries like them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.text import words
@@ -11,70 +13,94 @@ from budgetweave.sources.workspace import materialize
 FACETS = ("amount", "timing", "unit", "account", "memo")
 
 _SHOWN = ("entry_id", "posting_date", "org_unit", "level4", "amount")
+# A facet counts only for this share of the entries, the most unusual in it.
+_NOTABLE_SHARE = 0.05
+# Departures are compared in steps of a tenth, so a facet has at most about a thousand levels.
+_LEVELS_PER_UNIT = 10
+# Amounts within this distance on a log scale are alike, however steady their account is.
+_LEAST_SPREAD = 1.0
+_FEWEST_FOR_A_MEDIAN = 3
 
 
 def rank_entries(entries: DataFrame) -> DataFrame:
     """Every current entry with a score per facet, their sum and a ``review_rank`` from 1.
 
-    An entry makes several observations, each of a value in a context: its size on its account, its
-    account within its unit, and so on. An observation scores its surprise, the negative log of the
-    value's share of the context, beyond the context's average surprise. So a rare value counts for
-    much where the others are all alike, and for nothing where all differ. A facet takes its highest
-    observation, and ``main_facet`` names the highest facet.
+    An amount departs by its distance, on a log scale, from what is usual for its account and unit.
+    The other facets depart by their surprise: how much rarer a value is than usual in its context,
+    such as an account within a unit. Departures are then put on one scale. A facet scores the log
+    of how many times rarer than 1 in 20 such a departure is, and ``main_facet`` names the highest.
     """
-    observed = materialize(entries.select(*_SHOWN, _observations().alias("observations")))
-    rows = observed.select(*_SHOWN, F.inline("observations"))
-    facet, excess = F.col("facet"), F.col("excess")
-    facet_scores = [
-        F.zeroifnull(F.max(F.when(facet == number, excess))).alias(f"{name}_score")
-        for number, name in enumerate(FACETS)
-    ]
-    scores = [F.col(f"{name}_score") for name in FACETS]
+    entries = materialize(entries)
+    delay = F.datediff("loaded_at", "posting_date")
+    lateness = F.signum(delay) * F.floor(1 + F.log(4.0, F.abs(delay)))
+    facts = entries.drop("memo").withColumn("lateness", lateness)
+
+    rows = _with_amount_departure(facts)
+    for facet, context, value in [
+        ("timing", ["level1"], ["lateness"]),
+        ("unit", ["org_unit"], ["level4"]),
+        ("account", ["level4"], ["level1", "level3"]),
+    ]:
+        surprises = _surprises(facts, context, value).withColumnRenamed("surprise", f"by_{facet}")
+        rows = join_on(rows, surprises, [*context, *value], "left")
+    rows = rows.join(_memo_departures(entries), "entry_id", "left")
+    levels = [F.round(F.zeroifnull(f"by_{facet}") * _LEVELS_PER_UNIT) for facet in FACETS]
+    rows = _on_one_scale(materialize(rows.select(*_SHOWN, F.array(*levels).alias("levels"))))
+
+    scores = [F.col(f"{facet}_score") for facet in FACETS]
     highest = F.greatest(*scores)
     main = F.coalesce(*(F.when(s == highest, name) for s, name in zip(scores, FACETS, strict=True)))
-    scored = (
-        rows.join(materialize(_surprises(rows)), ["facet", "context", "value"], "left")
-        .groupBy(*_SHOWN)
-        .agg(*facet_scores)
-        .withColumns({"score": F.round(sum(scores), 4), "main_facet": F.when(highest > 0, main)})
-        .withColumn("usualness", -F.col("score"))
-    )
+    scored = rows.withColumns(
+        {"score": F.round(sum(scores), 4), "main_facet": F.when(highest > 0, main)}
+    ).withColumn("usualness", -F.col("score"))
     ranked = running_sums(scored, [], ["usualness", "entry_id"], {"review_rank": F.lit(1)})
     return ranked.drop("usualness")
 
 
-def _observations() -> Column:
-    """An entry's observations. Contexts and values are hashed, which keeps the shuffles narrow."""
-
-    def observation(facet: str, context: list[Column | str], value: list[Column | str]) -> Column:
-        return F.struct(
-            F.lit(FACETS.index(facet)).alias("facet"),
-            F.xxhash64(F.lit(len(context)), *context).alias("context"),
-            F.xxhash64(*value).alias("value"),
-        )
-
-    def scale(number: Column) -> list[Column | str]:
-        return [F.signum(number), F.floor(F.log(4.0, F.abs(number)))]
-
-    size = scale(F.col("amount"))
-    fixed = F.array(
-        observation("amount", ["level4"], size),
-        observation("amount", ["level4", "org_unit"], size),
-        observation("timing", ["level1"], scale(F.datediff("loaded_at", "posting_date"))),
-        observation("unit", ["org_unit"], ["level4"]),
-        observation("account", ["level4"], ["level1", "level3"]),
-    )
-    memo_words = F.array_distinct(words("memo"))
-    by_word = F.transform(memo_words, lambda word: observation("memo", [word], ["level3"]))
-    return F.concat(fixed, by_word)
-
-
-def _surprises(observations: DataFrame) -> DataFrame:
-    """The values that are more surprising than their context's average, with that ``excess``."""
-    counts = observations.groupBy("facet", "context", "value").count()
-    count = F.col("count")
-    typical = (F.sum(count * F.log(count)) / F.sum(count)).alias("typical_log_count")
-    contexts = counts.groupBy("facet", "context").agg(typical)
-    excess = F.round(F.col("typical_log_count") - F.log(count), 4).alias("excess")
-    scored = join_on(counts, contexts, ["facet", "context"])
-    return scored.select("facet", "context", "value", excess).where(F.col("excess") > 0)
+def _with_amount_departure(facts: DataFrame) -> DataFrame:
+    """Add ``by_amount``: what is left of the log amount after a median polish, over its spread."""
+    left = F.col("residual")
+
+    def with_summary(rows: DataFrame, keys: list[str], summary: Column) -> DataFrame:
+        reliable = F.when(F.count(left) >= _FEWEST_FOR_A_MEDIAN, summary).alias("summary")
+        return join_on(rows, materialize(rows.groupBy(*keys).agg(reliable)), keys, "left")
+
+    median = F.percentile_approx(left, 0.5, 1000)
+    rows = with_summary(facts.withColumn("residual", F.log(F.abs("amount"))), ["level4"], median)
+    rows = rows.withColumn("residual", left - F.col("summary")).drop("summary")
+    for keys in (["org_unit"], ["org_unit", "level4"]):
+        rows = with_summary(rows, keys, median)
+        rows = rows.withColumn("residual", left - F.zeroifnull("summary")).drop("summary")
+    rows = with_summary(rows, ["level4"], F.percentile_approx(F.abs(left), 0.8, 1000))
+    return rows.withColumn("by_amount", F.abs(left) / F.greatest("summary", F.lit(_LEAST_SPREAD)))
+
+
+def _memo_departures(entries: DataFrame) -> DataFrame:
+    """``by_memo``: how surprising the entry's group is, added up over the words of its memo."""
+    word = F.explode(F.array_distinct(words("memo"))).alias("word")
+    used = entries.select("entry_id", "level3", word)
+    surprising = join_on(used, _surprises(used, ["word"], ["level3"]), ["word", "level3"])
+    return surprising.groupBy("entry_id").agg(F.round(F.sum("surprise"), 4).alias("by_memo"))
+
+
+def _surprises(rows: DataFrame, context: Sequence[str], value: Sequence[str]) -> DataFrame:
+    """The values whose log frequency is below their context's average, by ``surprise``."""
+    counts, count = rows.groupBy(*context, *value).count(), F.col("count")
+    typical = (F.sum(count * F.log(count)) / F.sum(count)).alias("typical")
+    compared = join_on(counts, counts.groupBy(*context).agg(typical), context)
+    surprise = F.round(F.col("typical") - F.log(count), 4).alias("surprise")
+    return materialize(compared.select(*context, *value, surprise).where(F.col("surprise") > 0))
+
+
+def _on_one_scale(rows: DataFrame) -> DataFrame:
+    """Swap the array of ``levels`` for a score per facet, from the share of entries as high."""
+    counts = rows.select(F.posexplode("levels").alias("facet", "level")).groupBy("facet", "level")
+    facet = Window.partitionBy("facet")
+    share = F.sum("count").over(facet.orderBy(F.desc("level"))) / F.sum("count").over(facet)
+    score = F.round(F.greatest(F.log(_NOTABLE_SHARE / share), F.lit(0.0)), 4)
+    scales = materialize(counts.count().withColumn("score", score))
+    for number, name in enumerate(FACETS):
+        scale = scales.where(F.col("facet") == number)
+        scale = F.broadcast(scale.select("level", F.col("score").alias(f"{name}_score")))
+        rows = rows.withColumn("level", F.col("levels")[number]).join(scale, "level").drop("level")
+    return rows.drop("levels")

@@ -107,6 +107,16 @@ def test_entry_suggestions_are_accurate_without_seeing_the_account(spark, sample
     assert_same_rows(blind.drop("booked_group"), [(row[0], *row[2:]) for row in rows])
 
 
+def test_each_of_very_many_units_can_decide_the_group(spark, tmp_path):
+    rows = [
+        entry(2 * n + later, f"{2025 + later}-03-01", org_unit=f"Unit {n}", level3=f"G{n % 5}")
+        for n in range(60_000)
+        for later in (0, 1)
+    ]
+    suggested = jobs.posting_group_suggestions(spark, write_tables(tmp_path, ledger_entries=rows))
+    assert suggested.where("suggested_group = booked_group").count() == 60_000
+
+
 @pytest.mark.parametrize(
     ("mapping", "expected"), [([], (None, None)), ([mapping_row()], ("STAFF", 1.0))]
 )
@@ -151,6 +161,38 @@ def test_each_kind_of_planted_anomaly_rises_to_the_top(spark, tmp_path):
     assert top == {facet: row["entry_id"] for facet, row in planted.items()}
 
 
+def test_mistakes_planted_in_a_realistic_ledger_rank_in_the_top_twentieth(
+    spark, sample_dir, tmp_path
+):
+    # A few entries are corrupted on purpose, each in one facet.
+    revenue_words = r"""
+        SELECT list(word ORDER BY word) FROM (
+            SELECT word FROM ledger_entries, unnest(regexp_extract_all(memo, '\pL+')) AS used(word)
+            GROUP BY word HAVING count(*) >= 30 AND avg((level1 LIKE 'RECEITAS%')::INTEGER) > 0.8
+        )
+    """
+    mistakes = {
+        "amount": ("amount", "(amount * 100)::DECIMAL(19, 4)"),
+        "timing": ("posting_date", "posting_date - 400"),
+        "account": ("level1", "'PASSIVO'"),
+        "memo": ("memo", f"({revenue_words})[entry_id // 500 % 20 + 1]"),
+        "unit": ("level4", "'Stray ' || entry_id"),
+    }
+    changes = ", ".join(
+        f"if(entry_id % 500 = {number} AND level1 = 'DESPESAS', {wrong}, {column}) AS {column}"
+        for number, (column, wrong) in enumerate(mistakes.values())
+    )
+    ranked = jobs.posting_anomaly_scores(spark, _with_ledger_changes(sample_dir, tmp_path, changes))
+    ranks = dict(ranked.select("entry_id", "review_rank").collect())
+    expenses = "SELECT DISTINCT entry_id FROM ledger_entries WHERE level1 = 'DESPESAS'"
+    ids = [entry_id for (entry_id,) in sql_rows(expenses, sample_dir)]
+    caught = {
+        facet: mean(ranks[n] <= len(ranks) / 20 for n in ids if n % 500 == number)
+        for number, facet in enumerate(mistakes)
+    }
+    assert min(caught.values()) >= 0.8, caught
+
+
 def test_variance_is_traced_to_the_slices_that_caused_it(spark, tmp_path):
     parents = {"Head": None, "East": "Head", "West": "Head"}
     parents |= {f"{branch} {n}": branch for branch in ("East", "West") for n in range(3)}
@@ -177,11 +219,34 @@ def test_variance_is_traced_to_the_slices_that_caused_it(spark, tmp_path):
     assert_same_rows(slices, expected)
 
 
+def test_a_small_account_that_spikes_is_blamed_even_in_an_open_month(spark, tmp_path):
+    spent = {9: {"Pay": 900, "Overtime": 100}, 10: {"Pay": 900, "Overtime": 700}}
+    data = write_tables(
+        tmp_path,
+        nature_map=[mapping_row()],
+        plan_expense=[plan_row(month=str(month), amount=1000) for month in spent],
+        ledger_entries=[
+            entry(1, f"2026-{month:02d}-05", amount, level4=account)
+            for month, accounts in spent.items()
+            for account, amount in accounts.items()
+        ],
+    )
+    slices = explain_variance(spark, data)
+    assert_same_rows(
+        slices.select("month_num", "is_open", "slice_kind", "level4", "variance_amount"),
+        [
+            (9, False, "rest", None, 0),
+            (10, True, "account", "Overtime", 600),
+            (10, True, "rest", None, 0),
+        ],
+    )
+
+
 def test_slices_add_up_to_each_months_plan_and_actual(spark, awkward_dir):
     months = explain_variance(spark, awkward_dir).groupBy("month_num").sum("planned", "actual")
     totals = f"""
         SELECT month_num, sum(planned), sum(actual) FROM ({definition("unit_months")})
-        WHERE month_num <= 9 GROUP BY ALL
+        WHERE planned <> 0 OR actual <> 0 GROUP BY ALL
     """
     assert_same_rows(months, sql_rows(totals, awkward_dir))
 
