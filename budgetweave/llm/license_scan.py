@@ -12,7 +12,6 @@ The index is as small as the templates and travels as a literal, so only word co
 import re
 from collections.abc import Mapping, Sequence
 from math import log
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -18,6 +18,7 @@ _UPPER_AND_DIGITS = list(ascii_uppercase + digits)
 _BASE62 = list(ascii_letters + digits)
 _BASE64 = [*_BASE62, "+", "/"]
 _TYPED = list(ascii_lowercase * 2 + ascii_uppercase + digits * 3 + "!#$%*_-")
+_MASKS = ["xxxx", "XXXX", "0000", "****"]
 _SYLLABLES = [consonant + vowel for consonant in "bdghlmnrst" for vowel in "aeiou"] + list("nrst")
 
 # The text that comes just before a value.
@@ -76,7 +77,7 @@ _KINDS = [
     _kind(False, _NOT_AS_SECRET, [""], _UPPER_AND_DIGITS, 16, 30),
     _kind(False, _NOT_AS_SECRET, [""], list(digits), 8, 24),
     # Placeholders, identifiers, paths and long words.
-    _kind(False, _NAMED_SECRET, ["", "sk-", "ghp_", "AKIA"], ["xxxx", "XXXX", "0000", "****"], 2, 9),
+    _kind(False, _NAMED_SECRET, ["", "sk-", "ghp_", "AKIA"], _MASKS, 2, 9),
     _kind(False, _NAMED_SECRET, ["your", "my", "change", "$ENV", "os.environ"], _joined("_"), 1, 4),
     _kind(False, _ANYWHERE, ["AKIA", "ASIA", "DEFAULT"], [w.upper() for w in DICTIONARY], 2, 4),
     _kind(False, _ANYWHERE, ["get", "self.", "new"], [word.title() for word in DICTIONARY], 2, 5),
