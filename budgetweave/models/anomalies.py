@@ -13,6 +13,12 @@ from budgetweave.sources.workspace import materialize
 FACETS = ("amount", "timing", "unit", "account", "memo")
 
 _SHOWN = ("entry_id", "posting_date", "org_unit", "level4", "amount")
+# For the facets of categories: the contexts, each with the value that may be surprising in it.
+_OBSERVATIONS = {
+    "timing": [(["level1"], ["lateness"])],
+    "unit": [(["org_unit"], ["level4"]), (["level1"], ["org_unit"])],
+    "account": [(["level4"], ["level1", "level3"]), (["level3"], ["level4"])],
+}
 # A facet counts only for this share of the entries, the most unusual in it.
 _NOTABLE_SHARE = 0.05
 # Departures are compared in steps of a tenth, so a facet has at most about a thousand levels.
@@ -36,13 +42,12 @@ def rank_entries(entries: DataFrame) -> DataFrame:
     facts = entries.drop("memo").withColumn("lateness", lateness)
 
     rows = _with_amount_departure(facts)
-    for facet, context, value in [
-        ("timing", ["level1"], ["lateness"]),
-        ("unit", ["org_unit"], ["level4"]),
-        ("account", ["level4"], ["level1", "level3"]),
-    ]:
-        surprises = _surprises(facts, context, value).withColumnRenamed("surprise", f"by_{facet}")
-        rows = join_on(rows, surprises, [*context, *value], "left")
+    for facet, observations in _OBSERVATIONS.items():
+        rows = rows.withColumn(f"by_{facet}", F.lit(0.0))
+        for context, value in observations:
+            rows = join_on(rows, _surprises(facts, context, value), [*context, *value], "left")
+            highest = F.greatest(f"by_{facet}", "surprise")
+            rows = rows.withColumn(f"by_{facet}", highest).drop("surprise")
     rows = rows.join(_memo_departures(entries), "entry_id", "left")
     levels = [F.round(F.zeroifnull(f"by_{facet}") * _LEVELS_PER_UNIT) for facet in FACETS]
     rows = _on_one_scale(materialize(rows.select(*_SHOWN, F.array(*levels).alias("levels"))))

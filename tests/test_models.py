@@ -173,7 +173,8 @@ def caught_by_facet(spark, sample_dir, tmp_path_factory):
         "timing": ("posting_date", "posting_date - 400"),
         "account": ("level1", "'PASSIVO'"),
         "memo": ("memo", f"({revenue_memos})[entry_id // 500 % 200 + 1]"),
-        "unit": ("level4", "'Stray ' || entry_id"),
+        "stray account": ("level4", "'Stray ' || entry_id"),
+        "unit": ("org_unit", "'Stray ' || entry_id"),
     }
     changes = ", ".join(
         f"if(entry_id % 500 = {number} AND level1 = 'DESPESAS', {wrong}, {column}) AS {column}"
@@ -196,6 +197,7 @@ def caught_by_facet(spark, sample_dir, tmp_path_factory):
         "amount",
         "timing",
         "account",
+        "stray account",
         "unit",
         pytest.param("memo", marks=pytest.mark.xfail(reason="about 6 in 10 foreign memos rise")),
     ],
