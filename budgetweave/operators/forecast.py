@@ -1,12 +1,19 @@
 """Manual forecasts: the two in force for the organisation, and those that units submit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from budgetweave.functions.money import or_zero, ratio, total
-from budgetweave.functions.months import is_month, month_from_name, month_index, month_index_of
+from budgetweave.functions.money import or_zero, ratio, total, total_or_null
+from budgetweave.functions.months import (
+    is_month,
+    month_from_name,
+    month_index,
+    month_index_of,
+    month_label,
+)
 from budgetweave.functions.text import empty_to_null, normalize_key
 from budgetweave.operators.joins import join_on, stack
+from budgetweave.operators.reconcile import KEY, Sources, reconcile
 from budgetweave.operators.submissions import latest_records
 from budgetweave.scope import EXPENSE, REVENUE
 
@@ -22,13 +29,13 @@ def on_report_keys(revenue_forecast: DataFrame, expense_forecast: DataFrame) ->
     return stack(_keyed(revenue_forecast, REVENUE), _keyed(expense_forecast, EXPENSE))
 
 
-def _keyed(forecast: DataFrame, flow: str) -> DataFrame:
+def _keyed(forecast: DataFrame, flow: str, value: Column | str = "amount") -> DataFrame:
     month = F.col("month_num") if "month_num" in forecast.columns else month_from_name("month_name")
     return forecast.select(
         F.lit(flow).alias("flow"),
         normalize_key(empty_to_null("group_name")).alias("group_name"),
         month.alias("month_num"),
-        "amount",
+        value,
     )
 
 
@@ -53,6 +60,46 @@ def in_force(last_words: DataFrame) -> DataFrame:
     return standing.select(*UNIT_KEY, "amount", "file_id", "saved_at")
 
 
+def rolled_up(unit_forecasts: DataFrame) -> DataFrame:
+    """The ``unit_count`` and ``submitted`` sum of :func:`in_force` per named group and month."""
+    by_key = unit_forecasts.where(F.col("group_name") != "").groupBy(*KEY)
+    return by_key.agg(F.count("*").alias("unit_count"), total("amount").alias("submitted"))
+
+
+def consolidated(forecast: DataFrame, flow: str, sums: DataFrame) -> DataFrame:
+    """A flow's forecast, with each :func:`rolled_up` sum in place of all rows of its key.
+
+    The other rows stay as they were written.
+    """
+    keyed = _keyed(forecast, flow, F.struct("group_name", "month_name", "amount").alias("written"))
+    kept = join_on(keyed, sums.select(*KEY), KEY, "left_anti").select("written.*")
+    of_flow = sums.where(F.col("flow") == flow)
+    return kept.union(of_flow.select("group_name", month_label(F.col("month_num")), "submitted"))
+
+
+def consolidation_effects(
+    sums: DataFrame, sources: Sources, new_forecast: DataFrame, month_end: int = 12
+) -> DataFrame:
+    """Each :func:`rolled_up` sum beside the forecast ``in_force`` and its key's final values.
+
+    ``final_before`` is reconciled from ``sources``, and ``final_after`` with ``new_forecast``.
+    """
+    before = reconcile(sources, month_end)
+    after = reconcile(sources._replace(forecast=new_forecast), month_end)
+    amounts = stack(
+        sums,
+        sources.forecast.select(*KEY, F.col("amount").alias("in_force")),
+        before.select(*KEY, F.col("final_value").alias("final_before")),
+        after.select(*KEY, F.col("final_value").alias("final_after")),
+    )
+    effects = amounts.groupBy(*KEY).agg(
+        F.sum("unit_count").alias("unit_count"),
+        *(total_or_null(name).alias(name) for name in ("submitted", "in_force")),
+        *(total(name).alias(name) for name in ("final_before", "final_after")),
+    )
+    return effects.where(F.col("unit_count").isNotNull())
+
+
 def accuracy(records: DataFrame, postings: DataFrame, year: int, last_month: int) -> DataFrame:
     """Errors of all submitted forecasts, superseded ones too, by flow, group and months of lead.
 

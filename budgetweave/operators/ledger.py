@@ -48,6 +48,7 @@ def monthly_actuals(
     chart: Chart = DEFAULT_CHART,
     flows: Sequence[str] = FLOWS,
     by: Sequence[str] = (),
+    counts: Sequence[str] = (),
 ) -> DataFrame:
     """The report's actuals: ``flow``, ``group_name``, ``month_num`` and ``amount``.
 
@@ -55,16 +56,18 @@ def monthly_actuals(
     then labelled. A label can therefore have several rows in a month. Both flows share one scan.
 
     ``by`` names further columns to keep apart. To cover several years, pass no ``year`` and include
-    ``year_num`` in them. The ledger may be a stream.
+    ``year_num`` in them. The ledger may be a stream. It may also hold partial sums, with row
+    ``counts`` that are added up beside the amounts.
     """
     rows = with_period(in_flows(ledger, chart, flows))
     if year is not None:
         rows = rows.where(posted_in(year))
     revenue_account = F.when(F.col("flow") == REVENUE, F.col("level4")).alias("level4")
+    label = group_label(chart).alias("group_name")
     return (
         rows.groupBy(*by, "flow", "level3", revenue_account, "month_num")
-        .agg(total_or_null("amount").alias("amount"))
-        .select(*by, "flow", group_label(chart).alias("group_name"), "month_num", "amount")
+        .agg(*(F.sum(name).alias(name) for name in counts), total_or_null("amount").alias("amount"))
+        .select(*by, "flow", label, "month_num", *counts, "amount")
     )
 
 

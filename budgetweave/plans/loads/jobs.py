@@ -1,17 +1,47 @@
 """Validating the inputs into stored tables, and keeping those tables current."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetweave.functions.months import first_day
 from budgetweave.operators import forecast, mapping, submissions
 from budgetweave.operators.deliveries import batch_number, loaded_between
+from budgetweave.operators.reconcile import Sources
 from budgetweave.plans.books import Books
 from budgetweave.plans.loads import storing
-from budgetweave.scope import DEFAULT_SCOPE, Scope
-from budgetweave.sources.csv_files import write_mapping_csv
+from budgetweave.schemas import TABLES
+from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, REVENUE, Scope
+from budgetweave.sources.csv_files import write_forecast_csv, write_mapping_csv
 from budgetweave.sources.store import TableStore
-from budgetweave.sources.tables import read_table
+from budgetweave.sources.tables import conformed, read_table
+from budgetweave.sources.workspace import materialize, scratch_scope
+
+
+def source_conform(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    locations: Mapping[str, str] | None = None,
+    columns: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Store your own ledger and plans under the common column names, with control totals.
+
+    ``locations`` gives the Parquet path of each table that is not ``<data_dir>/<table>.parquet``.
+    ``columns`` gives a table's own names, as in ``{"plan_revenue": {"amount": "Valor"}}``.
+    Timestamped postings get their calendar day; all else stays as written. The three tables are
+    published together or not at all, and other jobs read them by taking ``output`` as their data.
+    """
+    locations, columns = locations or {}, columns or {}
+    if unknown := sorted({*locations, *columns} - set(storing.SOURCE_TABLES)):
+        raise ValueError(f"unknown tables {unknown}, expected some of {storing.SOURCE_TABLES}")
+    tables = {}
+    for name in storing.SOURCE_TABLES:
+        source = spark.read.parquet(locations.get(name, f"{data_dir}/{name}.parquet"))
+        tables[name] = conformed(name, source, TABLES[name], columns.get(name, {}))
+    return storing.store_sources(TableStore(spark, output), tables)
 
 
 def mapping_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,6 +117,29 @@ def forecast_upsert(
     return forecast.in_force(store.read("unit_forecasts"))
 
 
+def forecast_consolidation(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
+    """Sum the units' forecasts into new forecast files, and show how the final values would move.
+
+    A sum replaces all forecast rows of its group and month. The forecasts in force are not touched.
+    """
+    books = Books(spark, data_dir, scope)
+    with scratch_scope(), TableStore(spark, output).publishing() as draft:
+        current = forecast.in_force(forecast.last_word(books.forecast_records()))
+        sums = materialize(forecast.rolled_up(current))
+        revenue = forecast.consolidated(books.table("forecast_revenue"), REVENUE, sums)
+        expense = forecast.consolidated(books.table("forecast_expense"), EXPENSE, sums)
+        write_forecast_csv(revenue, draft.export_folder("revenue_forecast_csv"))
+        write_forecast_csv(expense, draft.export_folder("expense_forecast_csv"))
+        # Both reconciliations share one pass over the ledger and the plan.
+        planned, actual = materialize(books.mapped_plan()), materialize(books.actuals())
+        sources = Sources.of(planned, actual, books.forecast())
+        new_forecast = forecast.on_report_keys(revenue, expense)
+        effects = forecast.consolidation_effects(sums, sources, new_forecast, scope.month_end)
+        return draft.replace("consolidation_effects", effects)
+
+
 def mapping_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the proposed rows into the mapping, and write it as a new CSV for the report."""
     books = Books(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from budgetweave.functions.money import total
+from budgetweave.functions.money import total, total_or_null
 from budgetweave.operators import forecast, ledger, plan, submissions
 from budgetweave.operators.deliveries import loaded_between
 from budgetweave.operators.joins import join_on, stack
@@ -15,6 +15,7 @@ from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import TableStore, partition_values
 from budgetweave.sources.workspace import materialize, scratch_scope
 
+SOURCE_TABLES = ("ledger_entries", "plan_expense", "plan_revenue")
 POSTING_COLUMNS = (
     "entry_id",
     "posting_date",
@@ -45,6 +46,23 @@ BUDGET_LINE_COLUMNS = (
 _LONGEST_FOLDER_LABEL = 100
 
 
+def store_sources(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish ledger and plans together, and return the row counts and sums of what was stored.
+
+    The ledger is totalled by day and a plan by year. A missing day or year has a row of its own.
+    """
+    with store.publishing() as draft:
+        stored = [
+            draft.replace(name, rows).withColumn("table_name", F.lit(name))
+            for name, rows in tables.items()
+        ]
+        year = F.coalesce("year_num", F.year("posting_date")).alias("year_num")
+        totals = stack(*stored).groupBy("table_name", year, "posting_date").agg(
+            F.count("*").alias("row_count"), total_or_null("amount").alias("amount")
+        )
+        return draft.replace("control_totals", totals)
+
+
 def store_parsed_lines(store: TableStore, kind: str, lines: DataFrame) -> DataFrame:
     """Replace ``<kind>_records`` and ``<kind>_set_aside``, and return the former."""
     with scratch_scope(), store.publishing() as draft:

@@ -9,7 +9,7 @@ from budgetweave import schemas
 from budgetweave.operators import kpi_series, ledger, plan, report
 from budgetweave.operators.reconcile import in_month_order
 from budgetweave.plans.books import Books
-from budgetweave.plans.extracts.database import extract_ledger, extract_plan
+from budgetweave.plans.extracts.database import extract_monthly_sums, extract_plan
 from budgetweave.plans.report.publishing import backfill_kpis, publish_report, read_csv_inputs
 from budgetweave.scope import DEFAULT_SCOPE, EXPENSE, REVENUE, Scope
 from budgetweave.sources.csv_files import write_csv
@@ -54,6 +54,7 @@ def budget_report_from_database(
     expense_forecast_csv: str | None = None,
     collapse_duplicates: bool = False,
     ledger_table: str = "ledger_entries",
+    ledger_columns: Mapping[str, str] | None = None,
     expense_table: str = "plan_expense",
     revenue_table: str = "plan_revenue",
     jdbc_options: Mapping[str, str] | None = None,
@@ -61,16 +62,17 @@ def budget_report_from_database(
 ) -> DataFrame:
     """The whole run, with the ledger and the plan read from the database at a JDBC URL.
 
-    The ledger is read in parallel by date. To read the plan tables so too, give ``plan_split`` a
-    number ``column`` of theirs, its ``lower`` and ``upper`` bound, and how many ``readers`` to use.
+    The database sums the ledger, as in :func:`database_actuals`. To read the plan tables in
+    parallel, give ``plan_split`` a number ``column`` of theirs, its ``lower`` and ``upper`` bound,
+    and how many ``readers`` to use.
     """
     database, split = Database(url, jdbc_options or {}), Split(**plan_split) if plan_split else None
     books = Books(
         spark,
         None,
         scope,
-        ledger_entries=extract_ledger(spark, database, ledger_table, scope.year).withColumn(
-            "amount", F.col("amount").cast(schemas.MONEY)
+        ledger_entries=extract_monthly_sums(
+            spark, database, ledger_table, scope.year, ledger_columns
         ),
         plan_expense=extract_plan(spark, database, expense_table, scope, split),
         plan_revenue=extract_plan(spark, database, revenue_table, scope, split),
@@ -79,6 +81,25 @@ def budget_report_from_database(
     return publish_report(books, TableStore(spark, output), collapse_duplicates)
 
 
+def database_actuals(
+    spark: SparkSession,
+    url: str,
+    scope: Scope = DEFAULT_SCOPE,
+    *,
+    ledger_table: str = "ledger_entries",
+    ledger_columns: Mapping[str, str] | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The year's monthly actuals and their row counts, summed inside the database at a JDBC URL.
+
+    No ledger row leaves the database. ``ledger_columns`` says what its table calls a column, as in
+    ``{"amount": "Valor"}``. Labels count as written, even where the database compares them loosely.
+    """
+    database = Database(url, jdbc_options or {})
+    sums = extract_monthly_sums(spark, database, ledger_table, scope.year, ledger_columns)
+    return ledger.monthly_actuals(sums, scope.year, scope.chart, counts=["row_count"])
+
+
 def budget_report_display(
     spark: SparkSession,
     data_dir: str,

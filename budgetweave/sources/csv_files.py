@@ -14,7 +14,7 @@ from budgetweave.functions.csv_text import field_value, has_content, split_field
 from budgetweave.functions.months import month_from_name
 from budgetweave.functions.text import whole_number
 from budgetweave.sources.filesystem import SharedPath
-from budgetweave.sources.tables import empty_table
+from budgetweave.sources.store import empty_table
 
 # Header names of a forecast file. A month number takes the place of the name where both exist.
 GROUP_HEADER = "Grupo"

@@ -5,10 +5,11 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from budgetweave.schemas import TABLES, check_schema
+from budgetweave.schemas import TABLES, SchemaError, check_schema
 from budgetweave.sources.filesystem import SharedPath
+from budgetweave.sources.store import TableStore
 
 
 def read_table(
@@ -18,29 +19,40 @@ def read_table(
     schema: StructType | None = None,
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns.
+    """Read ``<data_dir>/<name>.parquet``, or else the table that a job published in ``data_dir``.
 
-    A missing or mistyped column is an error, but a timestamp serves as a date. ``schema`` is only
-    needed for a table that goes by another name than the standard one, and ``renames``, from stored
-    to declared names, for one whose columns do.
+    It must have its declared columns, as :func:`conformed` checks. ``schema`` is only needed for a
+    table that goes by another name than the standard one, and ``renames``, from stored to declared
+    names, for one whose columns do.
     """
     path, declared = f"{data_dir}/{name}.parquet", schema or TABLES[name]
-    stored = _stored_schema(spark, path, SharedPath(spark, path).changed_at())
-    table = spark.read.schema(stored).parquet(path)
-    if stored == declared and not renames:
+    changed_at = SharedPath(spark, path).changed_at()
+    if changed_at is None and (store := TableStore(spark, data_dir)).has(name):
+        table = store.read(name)
+    else:
+        table = spark.read.schema(_stored_schema(spark, path, changed_at)).parquet(path)
+    return conformed(name, table, declared, {new: old for old, new in (renames or {}).items()})
+
+
+def conformed(
+    name: str, table: DataFrame, declared: StructType, columns: Mapping[str, str]
+) -> DataFrame:
+    """The ``declared`` columns of a table, where ``columns`` says what it calls some of them.
+
+    A missing or mistyped column is an error, but a timestamp serves as a date. It becomes the day
+    as written, or the day in the session's time zone if it is stored with a zone.
+    """
+    if table.schema == declared and not columns:
         return table
-    table = table.withColumnsRenamed(dict(renames or {}))
-    check_schema(name, table.schema, declared)
-    return table.select(*(F.col(column.name).cast(column.dataType) for column in declared))
+    if unknown := sorted(set(columns) - set(declared.names)):
+        raise SchemaError(f"{name}: unknown columns {unknown}, expected some of {declared.names}")
+    stored = [StructField(columns.get(each.name, each.name), each.dataType) for each in declared]
+    check_schema(name, table.schema, StructType(stored))
+    typed = (F.col(f"`{each.name.replace('`', '``')}`").cast(each.dataType) for each in stored)
+    return table.select(*typed).toDF(*declared.names)
 
 
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, changed_at: int | None) -> StructType:
     """Finding a table's columns takes a Spark job, so it is done once for each version of it."""
     return spark.read.parquet(path).schema
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with the given columns that the optimizer knows to have no rows."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(columns).limit(0)

@@ -1,17 +1,18 @@
 """CSV files, databases, SQL statements and cube exports as inputs."""
 
+from datetime import datetime
 from decimal import Decimal
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException, PySparkException, SparkRuntimeException
 
 from budgetweave import Scope
-from budgetweave.operators import cube, plan
+from budgetweave.operators import cube, ledger, plan
 from budgetweave.plans.extracts.database import extract_ledger, extract_plan
-from budgetweave.plans.report.jobs import budget_kpis, budget_report_from_database
+from budgetweave.plans.report.jobs import budget_kpis, budget_report_from_database, database_actuals
 from budgetweave.schemas import SchemaError
 from budgetweave.sources import csv_files
 from budgetweave.sources.database import Database, Split
@@ -175,6 +176,48 @@ def test_the_whole_report_runs_from_a_database_with_its_own_types(spark, databas
     assert_same_rows(staff, [(Decimal("12.5"), 140, Decimal("152.5"))])
 
 
+def test_sums_from_the_database_equal_those_of_the_ledger(spark, awkward_dir, database):
+    actuals = database_actuals(spark, database.url, ledger_table="ledger")
+    expected = ledger.monthly_actuals(read_table(spark, awkward_dir, "ledger_entries"), 2026)
+    assert_same_rows(actuals.drop("row_count"), expected.collect())
+
+
+@pytest.mark.usefixtures("database")
+@pytest.mark.parametrize("collation", ["UCS_BASIC", "TERRITORY_BASED:PRIMARY"])
+def test_database_sums_keep_spellings_days_and_decimals(spark, collation):
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true;territory=pt_BR;collation={collation}"
+    large = Decimal("900000000000000.0001")
+    postings = [
+        (datetime(2026, 12, 31, 23, 59, 59, 999_999), "DESPESAS", "Staff", "a", large),
+        (datetime(2026, 12, 1), "DESPESAS", "Staff", "a", large),
+        (datetime(2026, 12, 1), "DESPESAS", "STAFF", "a", Decimal(2)),
+        (datetime(2026, 12, 1), "DESPESAS", "Staff ", "a", Decimal(3)),
+        (datetime(2026, 1, 1), "RECEITAS", "Fees", "a", None),
+        (datetime(2026, 1, 1), "RECEITAS ", "Fees", "a", Decimal(4)),
+        (datetime(2026, 1, 1), "Receitas", "Fees", "a", Decimal(5)),
+        (datetime(2027, 1, 1), "RECEITAS", "Fees", "a", Decimal(6)),
+    ]
+    levels = "level1 string, level3 string, level4 string"
+    schema = f"`Data lanç.` timestamp_ntz, {levels}, amount decimal(19, 4)"
+    spark.createDataFrame(postings, schema).write.jdbc(url, "journal")
+    names = {"posting_date": "Data lanç."}
+    actuals = database_actuals(spark, url, ledger_table="journal", ledger_columns=names)
+    expected = [
+        ("despesa", "STAFF", 12, 2, Decimal("1800000000000000.0002")),
+        ("despesa", "STAFF", 12, 1, 2),
+        ("despesa", "STAFF ", 12, 1, 3),
+        ("receita", "FEES", 1, 1, None),
+    ]
+    assert_same_rows(actuals, expected)
+
+
+def test_database_sums_need_their_table_and_columns(spark, database):
+    with pytest.raises(SchemaError, match="ledger: V is missing"):
+        database_actuals(spark, database.url, ledger_table="ledger", ledger_columns={"amount": "V"})
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        database_actuals(spark, database.url, ledger_table="absent")
+
+
 def test_an_unreachable_database_fails_before_any_job(spark):
     with pytest.raises((Py4JJavaError, AnalysisException)):
         extract_ledger(spark, Database("jdbc:derby:memory:absent"), "ledger", 2026)
