@@ -26,6 +26,8 @@ from budgetweave.llm.tokenizing import encode_by_chunks
 # The split into words that the rank files were made with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PLACE_SHIFT, _RANK_SHIFT = 32, 40
+_NO_MERGE = 1 << 62
 _SPREAD = 509
 _LONG_WORD = 64
 _STEPS_PER_LAP = 1024
@@ -69,90 +71,115 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
 
 def _encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
     """The ids of each of an array of byte arrays."""
-    mark = 1 << max(ranks.values()).bit_length()
+    size = 1 << max(ranks.values()).bit_length()
     # Spark searches a map entry by entry, so the literal rank map is an array of many small maps.
-    buckets: list[dict[int, int]] = [{} for _ in range(mark)]
+    buckets: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             if piece[:cut] in ranks and piece[cut:] in ranks:
-                left, right = ranks[piece[:cut]] + mark, ranks[piece[cut:]] + mark
-                buckets[(left * _SPREAD + right) % mark][left] = rank
-    rank_map = constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
-    byte_ids = constant([ranks[bytes([byte])] + mark for byte in range(256)], "array<int>")
+                left, right = ranks[piece[:cut]], ranks[piece[cut:]]
+                bucket = buckets.setdefault((left * _SPREAD + right) % size, {})
+                bucket[right] = rank << _RANK_SHIFT
+    rank_map = constant([buckets.get(bucket) for bucket in range(size)], "array<map<string, long>>")
+    byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
     def encode_all(bound_map: Column) -> Column:
-        merger = _Merger(bound_map, mark)
+        merger = _Merger(bound_map, size)
         spelt = F.transform(words, lambda word: F.transform(word, lambda byte: byte_ids[byte]))
         return F.transform(spelt, merger.merged)
 
-    return bind(rank_map, encode_all)
+    return bind(rank_map.cast("array<map<long, long>>"), encode_all)
+
+
+def _id_of(link: Column) -> Column:
+    return link.bitwiseAND((1 << _PLACE_SHIFT) - 1)
+
+
+def _place_of(link: Column) -> Column:
+    return F.shiftright(link, _PLACE_SHIFT).bitwiseAND(0xFF).cast("int")
+
+
+def _rank_of(link: Column) -> Column:
+    return F.shiftright(link, _RANK_SHIFT)
+
+
+def _without_first(items: Column) -> Column:
+    return F.slice(items, 2, 1 << 30)
 
 
 class _Merger(NamedTuple):
     """The fold that merges a word's pair of the lowest rank, the leftmost of equals, step by step.
 
-    Its state is a *chain*: the word's ids, and before, between and after them the rank of the pair
-    at that place, or null. Ids in a chain have ``mark`` added, which exceeds every rank, so the
-    chain's minimum is the next merge. A merge has to look up only the two pairs beside it.
+    Its state is a *chain* with one *link* for each of the word's pieces. From its high bits down, a
+    link holds the rank of the piece joined with the next, its place and its id, so the chain's
+    minimum is the next merge. A merge has to look up only the two pairs beside it.
     """
 
     rank_map: Column
-    mark: int
+    size: int
 
     def merged(self, ids: Column) -> Column:
-        """The plain ids that are left when no pair of these marked ones has a rank any more."""
-
-        # A fold cannot stop early, and copies its state even in an idle step. So the steps are
-        # taken in laps, and a long word that is done skips whole laps.
-        def lap(chain: Column, _: Column) -> Column:
-            stepped = F.aggregate(F.slice(ids, 2, _STEPS_PER_LAP), chain, self._step)
-            return F.when(F.array_min(chain) < self.mark, stepped).otherwise(chain)
-
+        """The ids that are left when no pair of these has a rank any more."""
+        short = F.aggregate(_without_first(ids), self._chain(ids), self._step)
         laps = F.sequence(F.lit(0), F.size(ids), F.lit(_STEPS_PER_LAP))
-        chain = F.aggregate(laps, self._chain(ids), lap)
-        return F.transform(self._ids(chain), lambda id_: id_.bitwiseXOR(self.mark))
+        long = F.aggregate(laps, self._chain(ids), self._lap)
+        chain = F.when(F.size(ids) <= _LONG_WORD, short).otherwise(long)
+        return F.transform(chain, lambda link: _id_of(link).cast("int"))
 
-    def _rank_of(self, left: Column, right: Column) -> Column:
-        return self.rank_map[(left * _SPREAD + right).bitwiseAND(self.mark - 1)][left]
+    def _link(self, place: Column, left: Column, right: Column) -> Column:
+        bucket = self.rank_map[(left * _SPREAD + right).bitwiseAND(self.size - 1)]
+        placed = F.shiftleft(place.cast("long"), _PLACE_SHIFT).bitwiseOR(left)
+        return F.coalesce(bucket[right], F.lit(_NO_MERGE)).bitwiseOR(placed)
 
     def _chain(self, ids: Column) -> Column:
-        def link(left: Column, index: Column) -> Column:
-            return F.array(left, self._rank_of(left, F.get(ids, index + 1)))
+        """Places wrap around in a long word, whose merges do not use them."""
+        return F.transform(
+            ids, lambda id_, place: self._link(place.bitwiseAND(0xFF), id_, F.get(ids, place + 1))
+        )
 
-        return F.concat(F.array(F.lit(None).cast("int")), F.flatten(F.transform(ids, link)))
+    def _step(self, chain: Column, _: Column) -> Column:
+        def merge(at: Column) -> Column:
+            new = _rank_of(chain[at])
 
-    def _ids(self, chain: Column) -> Column:
-        return F.filter(chain, lambda item: item >= self.mark)
+            def link(following: Column, place: Column) -> Column:
+                return (
+                    F.when(place > at, following - (1 << _PLACE_SHIFT))
+                    .when(place < at - 1, chain[place])
+                    .when(place < at, self._link(place, _id_of(chain[place]), new))
+                    .otherwise(self._link(place, new, _id_of(F.get(chain, at + 2))))
+                )
 
-    def _step(self, chain: Column, _: Column) -> Column:
-        best = F.array_min(chain)
-        # Inside a lambda, array_position returns by throwing, which costs more than this search.
-        numbered = F.transform(chain, lambda item, index: F.shiftleft(item, 8).bitwiseOR(index))
-        first = bind(F.array_min(numbered).bitwiseAND(0xFF), partial(self._merge_at, chain))
-        everywhere = bind(best, partial(self._merge_everywhere, chain))
-        is_short = F.size(chain) <= 2 * _LONG_WORD + 1
-        return F.when(best >= self.mark, chain).when(is_short, first).otherwise(everywhere)
-
-    def _merge_at(self, chain: Column, index: Column) -> Column:
-        new = chain[index].bitwiseOR(self.mark)
-        before, after = F.get(chain, index - 3), F.get(chain, index + 3)
-        middle = F.array(self._rank_of(before, new), new, self._rank_of(new, after))
-        return F.concat(F.slice(chain, 1, index - 2), middle, F.slice(chain, index + 4, 0xFF))
-
-    def _merge_everywhere(self, chain: Column, best: Column) -> Column:
+            shorter = F.transform(_without_first(chain), link)
+            return F.when(chain[at] >= _NO_MERGE, chain).otherwise(shorter)
+
+        return bind(_place_of(F.array_min(chain)), merge)
+
+    def _lap(self, chain: Column, _: Column) -> Column:
+        """Many steps of a long word, or none if it is done.
+
+        A fold cannot stop early, and copies its state even in an idle step.
+        """
+        stepped = F.aggregate(F.slice(chain, 2, _STEPS_PER_LAP), chain, self._merge_everywhere)
+        return F.when(F.array_min(chain) >= _NO_MERGE, chain).otherwise(stepped)
+
+    def _merge_everywhere(self, chain: Column, _: Column) -> Column:
         """Merge all pairs of the best rank at once, which spares a long word a step for each.
 
         In a trained vocabulary a merge never makes a pair of a lower rank, so they would be next
         anyway. Of two pairs that overlap, the left one wins.
         """
 
-        def replaced(id_: Column, role: Column) -> Column:
-            return F.when(role == "L", best + self.mark).when(role == ".", id_)
+        def merge(best: Column) -> Column:
+            def replaced(link: Column, role: Column) -> Column:
+                return F.when(role == "L", best).when(role == ".", _id_of(link))
+
+            hits = F.transform(chain, lambda link: F.when(_rank_of(link) == best, "x"))
+            roles = F.split(F.regexp_replace(F.array_join(hits, "", "."), "x.", "LR"), "")
+            ids = F.filter(F.zip_with(chain, roles, replaced), lambda id_: id_.isNotNull())
+            return bind(ids, self._chain)
 
-        ranks = F.filter(chain, lambda _, index: (index > 0) & (index % 2 == 0))
-        hits = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "x")), "", ".")
-        roles = F.split(F.regexp_replace(hits, "x.", "LR"), "")
-        return bind(self._ids(F.zip_with(self._ids(chain), roles, replaced)), self._chain)
+        lowest = F.array_min(chain)
+        return F.when(lowest >= _NO_MERGE, chain).otherwise(bind(_rank_of(lowest), merge))
 
 
 class _Block:
