@@ -1,27 +1,30 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
-Each task splits its texts into words and hands the JVM one row per block of documents: the block's
-distinct words as byte arrays, and each document as a list of word numbers. ``aggregate`` folds the
-ranked merges over every distinct word, and the documents are put together from the results. Nothing
-is shuffled, so a frequent word costs no more than a rare one.
+Each task splits its texts into words and numbers them. It streams two kinds of rows through the
+JVM: a word, the first time that the task meets it, and a document as a list of word numbers.
+``aggregate`` folds the ranked merges over the bytes of each word, and the same task then puts the
+documents together from the results. Nothing is shuffled, so a frequent word costs no more than a
+rare one, and a lost task is simply run again.
 """
 
 from base64 import b64decode, b64encode
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetweave.llm import corpus
-from budgetweave.llm.arrays import bytes_of, list_array, small_batches
+from budgetweave.llm.arrays import binary_array, bytes_of, list_array, portions, small_batches
 from budgetweave.llm.expressions import bind, concat_bytes, constant
-from budgetweave.llm.tokenizing import encode_by_chunks
+from budgetweave.llm.tokenizing import PLAIN_WORD, Chunks
 
 # The split into words that the rank files were made with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +34,9 @@ _NO_MERGE = 1 << 62
 _SPREAD = 509
 _LONG_WORD = 64
 _STEPS_PER_LAP = 1024
-_BLOCK = "words array<array<smallint>>, docs array<struct<doc_id long, numbers array<int>>>"
+_BLOCK_BYTES, _BLOCK_ROWS = 8 << 20, 10_000
+# A word's row has the first two columns, and a document's row the last two.
+_STREAM = "number int, word array<smallint>, doc_id long, numbers binary"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -40,25 +45,28 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 48 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    task_bytes: int = 128 << 20,
+    remembered_bytes: int = 32 << 20,
+) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them.
 
     ``ranks`` come from BPE training and have a piece for every single byte. A null or empty text
-    has no ids. Rows are encoded on their own, so repeated rows and null ids stay as they are. Words
-    are merged once per ``block_bytes`` of text, which also bounds a task's memory.
+    has no ids. Rows are encoded on their own, so repeated rows and null ids stay as they are.
+
+    A word is merged once in each task, which reads about ``task_bytes``. A task whose distinct
+    words outgrow ``remembered_bytes`` forgets them and starts again, which bounds its memory.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a piece for each of the 256 bytes")
-    blocks = corpus.texts(docs).mapInArrow(partial(_word_blocks, block_bytes), _BLOCK)
-
-    def documents(word_ids: Column) -> Column:
-        def document(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["numbers"], lambda number: word_ids[number]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
-
-        return F.transform("docs", document)
-
-    return blocks.select(F.inline(bind(_encode_words(F.col("words"), ranks), documents)))
+    return (
+        corpus.texts(corpus.in_large_tasks(docs, task_bytes))
+        .mapInArrow(partial(_number_words, remembered_bytes), _STREAM)
+        .withColumn("word", _encode_word(F.col("word"), ranks))
+        .mapInArrow(_assemble, "doc_id long, ids array<int>")
+    )
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -69,8 +77,8 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     return concat_bytes(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)))
 
 
-def _encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of each of an array of byte arrays."""
+def _encode_word(word: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The ids of an array of bytes; null for null."""
     size = 1 << max(ranks.values()).bit_length()
     # Spark searches a map entry by entry, so the literal rank map is an array of many small maps.
     buckets: dict[int, dict[int, int]] = {}
@@ -83,12 +91,11 @@ def _encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
     rank_map = constant([buckets.get(bucket) for bucket in range(size)], "array<map<string, long>>")
     byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
-    def encode_all(bound_map: Column) -> Column:
-        merger = _Merger(bound_map, size)
-        spelt = F.transform(words, lambda word: F.transform(word, lambda byte: byte_ids[byte]))
-        return F.transform(spelt, merger.merged)
+    def merged(bound_map: Column) -> Column:
+        spelt = F.transform(word, lambda byte: byte_ids[byte])
+        return bind(spelt, _Merger(bound_map, size).merged)
 
-    return bind(rank_map.cast("array<map<long, long>>"), encode_all)
+    return bind(rank_map.cast("array<map<long, long>>"), merged)
 
 
 def _id_of(link: Column) -> Column:
@@ -182,40 +189,59 @@ class _Merger(NamedTuple):
         return F.when(lowest >= _NO_MERGE, chain).otherwise(bind(_rank_of(lowest), merge))
 
 
-class _Block:
-    """Documents as lists of word numbers, with the distinct words that those stand for."""
-
-    def __init__(self) -> None:
-        self.size = 0
-        self._find_words = regex.compile(WORD_PATTERN).findall
-        self._numbers: dict[str, int] = {}
-        self._chunks: dict[bytes, bytes] = {}
-        self._docs: list[pa.Array] = []
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        numbers = list_array(*encode_by_chunks(batch["text"], self._number_words, self._chunks))
-        fields = [batch["doc_id"], numbers]
-        self._docs.append(pa.StructArray.from_arrays(fields, ["doc_id", "numbers"]))
-        self.size += batch.nbytes
-
-    def as_row(self) -> pa.RecordBatch:
-        data, offsets = bytes_of(pa.array(list(self._numbers), pa.string()))
-        words, docs = list_array(data.astype(np.int16), offsets), pa.concat_arrays(self._docs)
-        return pa.record_batch(
-            {"words": list_array(words, [0, len(words)]), "docs": list_array(docs, [0, len(docs)])}
-        )
-
-    def _number_words(self, chunk: str) -> list[int]:
-        numbers = self._numbers
-        return [numbers.setdefault(word, len(numbers)) for word in self._find_words(chunk)]
-
-
-def _word_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = _Block()
-    for batch in small_batches(batches, min(block_bytes, 2 << 20)):
-        block.add(batch)
-        if block.size >= block_bytes:
-            yield block.as_row()
-            block = _Block()
-    if block.size:
-        yield block.as_row()
+def _words_of(chunks: pa.Array) -> pa.Array:
+    """The list of words in each chunk. Most chunks are one plain word, and need no splitting."""
+    chunks = chunks.cast(pa.string())
+    plain = pc.match_substring_regex(chunks, f"^{PLAIN_WORD.pattern}$")
+    others = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
+    split = map(regex.compile(WORD_PATTERN).findall, chunks.take(others).to_pylist())
+    whole = list_array(chunks, np.arange(len(chunks) + 1))
+    chosen = np.arange(len(chunks))
+    chosen[others] = len(chunks) + np.arange(len(others))
+    return pa.concat_arrays([whole, pa.array(list(split), whole.type)]).take(chosen)
+
+
+def _number_words(
+    remembered_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each block of texts, the rows of its new words and then those of its documents."""
+    known = no_words = pa.array([], pa.string())
+    for batch in small_batches(batches, min(remembered_bytes, _BLOCK_BYTES), _BLOCK_ROWS):
+        chunks = Chunks(batch["text"])
+        words = _words_of(chunks.distinct)
+        # Values are numbered in the order in which they first occur, so known words keep theirs.
+        numbered = pa.concat_arrays([known, words.values]).dictionary_encode()
+        numbers = list_array(numbered.indices[len(known) :], words.offsets.to_numpy())
+        data, offsets = bytes_of(numbered.dictionary[len(known) :])
+        new_words = {
+            "number": np.arange(len(known), len(numbered.dictionary), dtype=np.int32),
+            "word": list_array(data.astype(np.int16), offsets),
+        }
+        docs = {"doc_id": batch["doc_id"], "numbers": binary_array(*chunks.expand(numbers))}
+        rows = pa.concat_tables([pa.table(new_words), pa.table(docs)], promote_options="default")
+        yield from rows.to_batches()
+        known = numbered.dictionary if numbered.dictionary.nbytes < remembered_bytes else no_words
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, from the words before it. Word number 0 starts a new numbering."""
+    word_ids = no_words = [pa.array([], pa.list_(pa.int32()))]
+    for batch in batches:
+        restarts = np.flatnonzero(batch["number"].fill_null(-1).to_numpy() == 0).tolist()
+        for first, last in pairwise(sorted({0, *restarts, len(batch)})):
+            rows = batch.slice(first, last - first)
+            new = rows["word"].filter(rows["number"].is_valid()).cast(pa.list_(pa.int32()))
+            word_ids = [*(no_words if first in restarts else word_ids), new]
+            docs = rows.select(["doc_id", "numbers"]).filter(rows["number"].is_null())
+            if len(docs):
+                word_ids = [pa.concat_arrays(word_ids)]
+                yield from _spell_out(docs, word_ids[0])
+
+
+def _spell_out(docs: pa.RecordBatch, word_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    for first, last in portions(bytes_of(docs["numbers"])[1], 2 << 20, len(docs)):
+        some = docs.slice(first, last - first)
+        numbers, offsets = bytes_of(some["numbers"])
+        in_order = word_ids.take(numbers.view(np.int32))
+        ids = list_array(in_order.values, in_order.offsets.to_numpy()[offsets // 4])
+        yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})

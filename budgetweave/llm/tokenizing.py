@@ -18,10 +18,11 @@ from tokenizers import Tokenizer
 
 from budgetweave.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_CHUNK_BYTES = 64
 _BEFORE, _BETWEEN = 1, 2
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Made-up text with every kind of cut, to find out whether a tokenizer allows them.
 _PROBE = "It's one,  two...\n\nThree: é\xa0 x#1 of the 2024 rows!\n \tEnd.Next;\nDone? "
@@ -58,6 +59,23 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+class Chunks:
+    """Texts cut into chunks, of which ``distinct`` has each once."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, text_offsets = bytes_of(texts)
+        cuts = chunk_offsets(data, text_offsets)
+        chunks = binary_array(data, cuts).dictionary_encode()
+        self.distinct, self._in_order = chunks.dictionary, chunks.indices
+        self._first_of_text = np.searchsorted(cuts, text_offsets)
+
+    def expand(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Given a list for each distinct chunk, all texts' numbers and each text's offset."""
+        in_order = numbers.take(self._in_order)
+        offsets = in_order.offsets.to_numpy()[self._first_of_text]
+        return in_order.values.to_numpy(), offsets.astype(np.int64)
+
+
 def encode_by_chunks(
     texts: pa.Array, encode: Callable[[str], list[int]], memory: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +84,8 @@ def encode_by_chunks(
     ``encode`` gives a chunk's numbers. It is asked only about chunks that are not in ``memory``,
     which is filled up to a fixed size.
     """
-    data, text_offsets = bytes_of(texts)
-    cuts = chunk_offsets(data, text_offsets)
-    chunks = binary_array(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+    chunks = Chunks(texts)
+    distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(memory.get, distinct))
     for index in [index for index, numbers in enumerate(encoded) if numbers is None]:
         chunk = distinct[index]
@@ -79,9 +95,7 @@ def encode_by_chunks(
 
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     known = list_array(np.frombuffer(b"".join(encoded), np.int32), offsets_of(sizes))
-    in_order = known.take(chunks.indices)
-    offsets = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-    return in_order.values.to_numpy(), offsets.astype(np.int64)
+    return chunks.expand(known)
 
 
 class DocumentEncoder:
@@ -109,7 +123,7 @@ class DocumentEncoder:
         tokenize_word = tokenizer.model.tokenize
 
         def encode_chunk(chunk: str) -> list[int]:
-            if spelling and _PLAIN_WORD.fullmatch(chunk):
+            if spelling and PLAIN_WORD.fullmatch(chunk):
                 return [token.id for token in tokenize_word(chunk.translate(spelling))]
             return tokenizer.encode(chunk, add_special_tokens=False).ids
 
@@ -129,9 +143,9 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
         return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, added)):
+    if not tokenizer.pre_tokenizer or any(map(PLAIN_WORD.fullmatch, added)):
         return {}
-    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    letters = "".join(filter(PLAIN_WORD.fullmatch, map(chr, range(256))))
     spelling = {ord(character): "".join(prepared(character)) for character in f" {letters}"}
     trials = [f" {letters}", letters[::-1]]
     return spelling if all(prepared(each) == [each.translate(spelling)] for each in trials) else {}

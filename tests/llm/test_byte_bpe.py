@@ -18,14 +18,15 @@ def ranks():
     return read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
-def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
+@pytest.mark.parametrize("remembered_bytes", [5000, 32 << 20])
+def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks, remembered_bytes):
     draw = random.Random(0)
     alphabets = ["ab", "etaoin", "=-", " \n", "01", "ao日本", " .a'sé\n\u00a09"]
     noise = ["".join(draw.choices(each, k=size)) for each in alphabets for size in (9, 65, 700)]
     rows = awkward_rows() + list(enumerate([*noise, "z" * 200_000], 100))
     library = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    encoded = encode(documents(spark, rows), ranks, block_bytes=5000)
+    encoded = encode(documents(spark, rows), ranks, remembered_bytes=remembered_bytes)
     found = encoded.withColumn("decoded", decode("ids", ranks)).collect()
     assert Counter((row.doc_id, *row.ids, row.decoded) for row in found) == Counter(
         (doc_id, *library.encode_ordinary(text or ""), (text or "").encode())
@@ -45,5 +46,10 @@ def test_a_vocabulary_must_cover_every_byte(spark):
         encode(documents(spark, []), {b"a": 0})
 
 
+def test_a_task_may_meet_no_word_at_all(spark, ranks):
+    encoded = encode(documents(spark, [(1, None), (2, "")]), ranks)
+    assert dict(encoded.collect()) == {1: [], 2: []}
+
+
 def test_an_empty_table_has_no_ids(spark, ranks):
     assert encode(documents(spark, []), ranks).collect() == []
