@@ -46,23 +46,20 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame,
-    ranks: Mapping[bytes, int],
-    task_bytes: int = 128 << 20,
-    remembered_bytes: int = 32 << 20,
+    docs: DataFrame, ranks: Mapping[bytes, int], remembered_bytes: int = 32 << 20
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them.
 
     ``ranks`` come from BPE training and have a piece for every single byte. A null or empty text
     has no ids. Rows are encoded on their own, so repeated rows and null ids stay as they are.
 
-    A word is merged once in each task, which reads about ``task_bytes``. A task whose distinct
+    A word is merged once in each partition, so larger partitions cost less. A task whose distinct
     words outgrow ``remembered_bytes`` forgets them and starts again, which bounds its memory.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a piece for each of the 256 bytes")
     return (
-        corpus.texts(corpus.in_large_tasks(docs, task_bytes))
+        corpus.texts(docs)
         .mapInArrow(partial(_number_words, remembered_bytes), _STREAM)
         .withColumn("word", _encode_word(F.col("word"), ranks))
         .mapInArrow(_assemble, "doc_id long, ids array<int>")
@@ -219,7 +216,7 @@ def _number_words(
         }
         docs = {"doc_id": batch["doc_id"], "numbers": binary_array(*chunks.expand(numbers))}
         rows = pa.concat_tables([pa.table(new_words), pa.table(docs)], promote_options="default")
-        yield from rows.to_batches()
+        yield from rows.to_batches(_BLOCK_ROWS)
         known = numbered.dictionary if numbered.dictionary.nbytes < remembered_bytes else no_words
 
 

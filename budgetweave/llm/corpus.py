@@ -20,16 +20,6 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
-def in_large_tasks(docs: DataFrame, task_bytes: int) -> DataFrame:
-    """Small partitions joined into tasks of about ``task_bytes`` of input, without a shuffle.
-
-    For work that gets cheaper the more a task has seen. Every core keeps a task.
-    """
-    estimate = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.coalesce(min(max(cores, estimate // task_bytes + 1), (1 << 31) - 1))
-
-
 def boxed(docs: DataFrame) -> DataFrame:
     """Each row as one struct, ``doc``, so that no working column can clash with the caller's."""
     return docs.select(F.struct("*").alias("doc"))
