@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetweave.functions.text import words
-from budgetweave.operators.joins import join_on
-from budgetweave.operators.ordered import running_sums
-from budgetweave.sources.workspace import materialize
+from budgetweave.operators.joins import join_on, stack
+from budgetweave.operators.ordered import row_numbers
+from budgetweave.operators.sieve import sift
+from budgetweave.sources.workspace import COMPACT, materialize
 
 FACETS = ("amount", "timing", "unit", "account", "memo")
 
 _SHOWN = ("entry_id", "posting_date", "org_unit", "level4", "amount")
+# All that is learned about units is gathered by these keys, and meets the entries in one join.
+_PLACE = ("org_unit", "level4", "level1")
 # For the facets of categories: the contexts, each with the value that may be surprising in it.
 _OBSERVATIONS = {
     "timing": [(["level1"], ["lateness"])],
@@ -26,6 +29,8 @@ _LEVELS_PER_UNIT = 10
 # Amounts within this distance on a log scale are alike, however steady their account is.
 _LEAST_SPREAD = 1.0
 _FEWEST_FOR_A_MEDIAN = 3
+# So many of the most used pairs of word and group are broadcast, and the others joined by key.
+_COMMON_WORDINGS = 2**16
 
 
 def rank_entries(entries: DataFrame) -> DataFrame:
@@ -36,65 +41,124 @@ def rank_entries(entries: DataFrame) -> DataFrame:
     such as an account within a unit. Departures are then put on one scale. A facet scores the log
     of how many times rarer than 1 in 20 such a departure is, and ``main_facet`` names the highest.
     """
-    entries = materialize(entries)
     delay = F.datediff("loaded_at", "posting_date")
-    lateness = F.signum(delay) * F.floor(1 + F.log(4.0, F.abs(delay)))
-    facts = entries.drop("memo").withColumn("lateness", lateness)
-
-    rows = _with_amount_departure(facts)
-    for facet, observations in _OBSERVATIONS.items():
-        rows = rows.withColumn(f"by_{facet}", F.lit(0.0))
-        for context, value in observations:
-            rows = join_on(rows, _surprises(facts, context, value), [*context, *value], "left")
-            highest = F.greatest(f"by_{facet}", "surprise")
-            rows = rows.withColumn(f"by_{facet}", highest).drop("surprise")
-    rows = rows.join(_memo_departures(entries), "entry_id", "left")
-    levels = [F.round(F.zeroifnull(f"by_{facet}") * _LEVELS_PER_UNIT) for facet in FACETS]
-    rows = _on_one_scale(materialize(rows.select(*_SHOWN, F.array(*levels).alias("levels"))))
+    lateness = (F.signum(delay) * F.floor(1 + F.log(4.0, F.abs(delay)))).alias("lateness")
+    entries = materialize(entries.select(*_SHOWN, "level1", "level3", "memo", lateness), COMPACT)
+
+    rows = _with_memo_level(_departures(entries.drop("memo")), entries)
+    levels = [F.col("memo_level") if name == "memo" else _level(f"by_{name}") for name in FACETS]
+    rows = _on_one_scale(rows.select(*_SHOWN, F.array(*levels).alias("levels")))
 
     scores = [F.col(f"{facet}_score") for facet in FACETS]
     highest = F.greatest(*scores)
     main = F.coalesce(*(F.when(s == highest, name) for s, name in zip(scores, FACETS, strict=True)))
-    scored = rows.withColumns(
-        {"score": F.round(sum(scores), 4), "main_facet": F.when(highest > 0, main)}
-    ).withColumn("usualness", -F.col("score"))
-    ranked = running_sums(scored, [], ["usualness", "entry_id"], {"review_rank": F.lit(1)})
-    return ranked.drop("usualness")
-
+    scored = rows.withColumn("score", F.round(sum(scores), 4))
+    ranked = row_numbers(scored, [F.desc("score"), "entry_id"], "review_rank")
+    main_facet = F.when(highest > 0, main).alias("main_facet")
+    return ranked.select(*scored.columns, main_facet, "review_rank")
 
-def _with_amount_departure(facts: DataFrame) -> DataFrame:
-    """Add ``by_amount``: what is left of the log amount after a median polish, over its spread."""
-    left = F.col("residual")
 
-    def with_summary(rows: DataFrame, keys: list[str], summary: Column) -> DataFrame:
-        reliable = F.when(F.count(left) >= _FEWEST_FOR_A_MEDIAN, summary).alias("summary")
-        return join_on(rows, materialize(rows.groupBy(*keys).agg(reliable)), keys, "left")
+def _level(departure: Column | str) -> Column:
+    return F.round(F.zeroifnull(departure) * _LEVELS_PER_UNIT)
 
-    median = F.percentile_approx(left, 0.5, 1000)
-    rows = with_summary(facts.withColumn("residual", F.log(F.abs("amount"))), ["level4"], median)
-    rows = rows.withColumn("residual", left - F.col("summary")).drop("summary")
-    for keys in (["org_unit"], ["org_unit", "level4"]):
-        rows = with_summary(rows, keys, median)
-        rows = rows.withColumn("residual", left - F.zeroifnull("summary")).drop("summary")
-    rows = with_summary(rows, ["level4"], F.percentile_approx(F.abs(left), 0.8, 1000))
-    return rows.withColumn("by_amount", F.abs(left) / F.greatest("summary", F.lit(_LEAST_SPREAD)))
 
+def _departures(facts: DataFrame) -> DataFrame:
+    """The entries with ``by_<facet>`` for every facet but the memo.
 
-def _memo_departures(entries: DataFrame) -> DataFrame:
-    """``by_memo``: how surprising the entry's group is, added up over the words of its memo."""
+    ``by_amount`` is what is left of the log amount after a median polish, over its spread.
+    """
+    facts = facts.withColumn("count", F.lit(1))
+    places = materialize(facts.groupBy(*_PLACE).count())
+    usual = join_on(_with_surprise(places, places, "unit"), _medians(facts), ["org_unit", "level4"])
+    rows = _with_surprise(_with_surprise(facts, facts, "timing"), facts, "account")
+    rows = join_on(rows, materialize(usual.drop("count")), _PLACE, "left")
+    residual = _residual("unit_median", "pair_median").alias("residual")
+    by_facet = [f"by_{facet}" for facet in _OBSERVATIONS]
+    rows = materialize(rows.select(*_SHOWN, residual, *by_facet), COMPACT)
+
+    distance = F.abs("residual")
+    spreads = materialize(rows.groupBy("level4").agg(_quantile(distance, 0.8).alias("spread")))
+    by_amount = distance / F.greatest("spread", F.lit(_LEAST_SPREAD))
+    return join_on(rows, spreads, ["level4"], "left").withColumn("by_amount", by_amount)
+
+
+def _medians(facts: DataFrame) -> DataFrame:
+    """For each unit and account, the three medians that are taken off its log amounts in turn."""
+
+    def medians(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+        return materialize(rows.groupBy(*keys).agg(_quantile(value, 0.5).alias(name)))
+
+    accounts = medians(facts, ["level4"], F.log(F.abs("amount")), "account_median")
+    rows = join_on(facts, accounts, ["level4"], "left")
+    units = medians(rows, ["org_unit"], _residual(), "unit_median")
+    rows = join_on(rows, units, ["org_unit"], "left")
+    pairs = medians(rows, ["org_unit", "level4"], _residual("unit_median"), "pair_median")
+    return join_on(join_on(pairs, accounts, ["level4"]), units, ["org_unit"])
+
+
+def _residual(*medians: str) -> Column:
+    """The log amount less its account's median, and less these further ones where they exist."""
+    left = F.log(F.abs("amount")) - F.col("account_median")
+    for median in medians:
+        left -= F.zeroifnull(median)
+    return left
+
+
+def _quantile(value: Column, share: float) -> Column:
+    return F.when(F.count(value) >= _FEWEST_FOR_A_MEDIAN, F.percentile_approx(value, share, 1000))
+
+
+def _with_surprise(rows: DataFrame, counted: DataFrame, facet: str) -> DataFrame:
+    """Add ``by_<facet>``: the greatest surprise among the facet's observations in ``counted``."""
+    rows = rows.withColumn(f"by_{facet}", F.lit(0.0))
+    for context, value in _OBSERVATIONS[facet]:
+        surprises = _surprises(counted, context, value).drop("count")
+        rows = join_on(rows, surprises, [*context, *value], "left")
+        highest = F.greatest(f"by_{facet}", "surprise")
+        rows = rows.withColumn(f"by_{facet}", highest).drop("surprise")
+    return rows
+
+
+def _with_memo_level(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``memo_level``. A level too usual to score is left at 0, so that few rows are joined."""
+    levels = materialize(_memo_levels(entries))
+    counts = levels.groupBy("memo_level").count()
+    from_highest = Window.partitionBy(F.isnull("memo_level")).orderBy(F.desc("memo_level"))
+    shares = counts.withColumn("share", F.sum("count").over(from_highest) / entries.count())
+    scoring = F.broadcast(materialize(shares.where(F.col("share") <= _NOTABLE_SHARE)))
+    notable = levels.join(scoring, "memo_level", "left_semi")
+    candidates, others = sift(rows, notable, ["entry_id"])
+    joined = materialize(candidates.join(notable, "entry_id", "left"))
+    return stack(others, joined).fillna(0, "memo_level")
+
+
+def _memo_levels(entries: DataFrame) -> DataFrame:
+    """``memo_level``: how surprising the entry's group is, added up over the words of its memo."""
+    wording = ["word", "level3"]
     word = F.explode(F.array_distinct(words("memo"))).alias("word")
     used = entries.select("entry_id", "level3", word)
-    surprising = join_on(used, _surprises(used, ["word"], ["level3"]), ["word", "level3"])
-    return surprising.groupBy("entry_id").agg(F.round(F.sum("surprise"), 4).alias("by_memo"))
+    surprises = _surprises(used.withColumn("count", F.lit(1)), ["word"], ["level3"])
+    common = F.broadcast(materialize(surprises.orderBy(F.desc("count")).limit(_COMMON_WORDINGS)))
+    surprising = join_on(used, common, wording)
+    if surprises.count() > _COMMON_WORDINGS:
+        rare = join_on(surprises, common, wording, "left_anti")
+        candidates, _ = sift(used, rare, wording)
+        surprising = stack(surprising, join_on(candidates, rare, wording))
+    level = _level(F.round(F.sum("surprise"), 4)).alias("memo_level")
+    return surprising.groupBy("entry_id").agg(level)
 
 
-def _surprises(rows: DataFrame, context: Sequence[str], value: Sequence[str]) -> DataFrame:
-    """The values whose log frequency is below their context's average, by ``surprise``."""
-    counts, count = rows.groupBy(*context, *value).count(), F.col("count")
+def _surprises(counted: DataFrame, context: Sequence[str], value: Sequence[str]) -> DataFrame:
+    """The values whose log frequency is below their context's average, by ``surprise``.
+
+    Each row stands for ``count`` observations, here and in the result.
+    """
+    count = F.col("count")
+    counts = counted.groupBy(*context, *value).agg(F.sum(count).alias("count"))
     typical = (F.sum(count * F.log(count)) / F.sum(count)).alias("typical")
     compared = join_on(counts, counts.groupBy(*context).agg(typical), context)
     surprise = F.round(F.col("typical") - F.log(count), 4).alias("surprise")
-    return materialize(compared.select(*context, *value, surprise).where(F.col("surprise") > 0))
+    return materialize(compared.select(*counts.columns, surprise).where(F.col("surprise") > 0))
 
 
 def _on_one_scale(rows: DataFrame) -> DataFrame:

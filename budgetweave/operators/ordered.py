@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from budgetweave.sources.workspace import materialize
+from budgetweave.sources.workspace import COMPACT, materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -39,6 +39,20 @@ def running_sums(
     )
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the column ``name``. The ``order`` must tell them apart.
+
+    Counting needs no window inside a slice, so it takes one shuffle where a running sum takes two.
+    """
+    in_slice = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(in_slice), COMPACT)
+    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    carry = (F.sum("size").over(_over_slices()) - F.col("last")).alias(_CARRY)
+    carries = slices.withColumn(_GROUP, F.col(_SLICE).isNotNull()).select(_SLICE, carry)
+    carried = sliced.join(F.broadcast(carries), _SLICE)
+    return carried.withColumn(name, F.col(name) + F.col(_CARRY)).drop(_SLICE, _CARRY)
+
+
 def previous_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -7,7 +7,9 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from budgetweave.models import anomalies
 from budgetweave.plans.definitions import definition
 from budgetweave.plans.learning import jobs
 from budgetweave.plans.units.jobs import explain_variance
@@ -15,6 +17,7 @@ from budgetweave.schemas import TABLES
 from budgetweave.sources.csv_files import read_forecast_csv
 from budgetweave.sources.store import TableStore
 from tests.comparing import assert_same_rows, connect, sql_rows
+from tests.costs import measured, one_ledger_shuffle, write_ledger
 from tests.tables import entry, mapping_row, plan_row, write_tables
 
 
@@ -161,6 +164,25 @@ def test_each_kind_of_planted_anomaly_rises_to_the_top(spark, tmp_path):
     assert top == {facet: row["entry_id"] for facet, row in planted.items()}
 
 
+def test_ranking_shuffles_less_than_the_ledger_itself(spark, tmp_path, many_partitions):
+    data = write_ledger(spark, tmp_path, 20_000, loaded_at=F.col("loaded_at"))
+    with measured(spark, tmp_path) as cost:
+        ranks = jobs.posting_anomaly_scores(spark, data).select("entry_id", "review_rank")
+        assert_same_rows(ranks, [(n, n + 1) for n in range(20_000)])
+    assert cost.shuffled_bytes < 0.5 * one_ledger_shuffle(spark, tmp_path)
+
+
+def test_memo_words_count_the_same_whether_broadcast_or_joined(spark, tmp_path, monkeypatch):
+    rows = [entry(n, memo="wages bonus") for n in range(100)]
+    rows += [entry(n, level3="Travel", memo="flight") for n in range(100, 200)]
+    rows += [entry(200, memo="flight"), entry(201, level3=None, memo="wages bonus flight")]
+    data = write_tables(tmp_path, ledger_entries=rows)
+    monkeypatch.setattr(anomalies, "_COMMON_WORDINGS", 2)
+    odd = jobs.posting_anomaly_scores(spark, data).where("memo_score > 0")
+    expected = [(200, round(math.log(0.05 * 101), 4)), (201, round(math.log(0.05 * 202), 4))]
+    assert_same_rows(odd.select("entry_id", "memo_score"), expected)
+
+
 @pytest.fixture(scope="module")
 def caught_by_facet(spark, sample_dir, tmp_path_factory):
     """The share in the top twentieth of entries corrupted on purpose, in one facet each."""
