@@ -13,7 +13,7 @@ from budgetweave.operators.mapping import normalized
 from budgetweave.scope import DEFAULT_CHART, Chart
 from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import TableStore, partition_values
-from budgetweave.sources.workspace import materialize, scratch_scope
+from budgetweave.sources.workspace import COMPACT, materialize, scratch_scope
 
 SOURCE_TABLES = ("ledger_entries", "plan_expense", "plan_revenue")
 POSTING_COLUMNS = (
@@ -106,18 +106,20 @@ def _snapshot_key() -> Column:
 def merge_entries(store: TableStore, deliveries: DataFrame) -> None:
     """Merge deliveries into ``entries``. An older or repeated delivery changes nothing.
 
-    New entries are appended. Only a shard that holds a superseded version is rewritten.
+    New entries are appended. Only a shard that holds a superseded version is rewritten. An entry
+    with a single version is shuffled once, on the way to its shard.
     """
     with scratch_scope(), store.publishing() as draft:
         entries = ShardedTable(draft, "entries", deliveries.schema, "entry_id")
-        batch = materialize(ledger.current_entries(deliveries))
-        rivals = entries.read_near(batch).join(batch, "entry_id", "left_semi")
+        # The source is read once, since it may be one that keeps changing.
+        batch = materialize(deliveries, COMPACT)
         # A stored version wins against an equal delivery, since true sorts after null.
-        winners = ledger.current_entries(stack(batch, rivals.withColumn("is_stored", F.lit(True))))
-        fresh = materialize(winners.where(F.col("is_stored").isNull()).drop("is_stored"))
+        stored = entries.read_near(batch).withColumn("is_stored", F.lit(True))
+        winners = ledger.current_entries(stack(batch, stored))
+        fresh = winners.where(F.col("is_stored").isNull()).drop("is_stored")
         stale = entries.holding(fresh, "entry_id")
-        bystanders = entries.read(stale).join(fresh, "entry_id", "left_anti")
-        entries.replace(stale, stack(fresh, bystanders), fresh.count())
+        rows = ledger.current_entries(stack(fresh, entries.read(stale))) if stale else fresh
+        entries.replace(stale, rows, fresh.count())
 
 
 def merge_forecast_files(store: TableStore, files: DataFrame) -> None:

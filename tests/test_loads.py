@@ -12,7 +12,9 @@ from budgetweave.schemas import SchemaError
 from budgetweave.sources.csv_files import read_mapping_csv
 from budgetweave.sources.filesystem import SharedPath
 from budgetweave.sources.store import TableStore
+from budgetweave.sources.tables import read_table
 from tests.comparing import assert_same_rows
+from tests.costs import measured, one_ledger_shuffle, write_ledger
 from tests.tables import (
     arrow_table,
     entry,
@@ -103,6 +105,15 @@ def test_older_and_replayed_deliveries_change_nothing(spark, tmp_path):
     assert len(first_folders & set(store.folders("entries"))) == 1
 
 
+def test_merging_shuffles_an_entry_once_on_the_way_to_its_shard(spark, tmp_path):
+    rows = read_table(spark, write_ledger(spark, tmp_path, 20_000), "ledger_entries")
+    store = TableStore(spark, str(tmp_path / "out"))
+    with measured(spark, tmp_path) as cost:
+        storing.merge_entries(store, rows)
+    assert_same_rows(store.read("entries"), rows.distinct().collect())
+    assert cost.shuffled_bytes < 1.5 * one_ledger_shuffle(spark, tmp_path)
+
+
 def test_a_refresh_moves_a_corrected_entry_and_survives_a_stop(spark, tmp_path, monkeypatch):
     rows = [
         entry(1, "2026-01-10", 10, "2026-01-11"),
