@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.ordered import previous_row
+from budgetweave.operators.sieve import combine_repeated
 from budgetweave.sources.shards import ShardedTable
 from budgetweave.sources.store import Draft, TableStore
 from budgetweave.sources.workspace import materialize
@@ -25,13 +26,21 @@ def first_deliveries(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append to ``deliveries`` each row that differs from all before in more than ``loaded_at``.
 
     The feed is expected in order of ``loaded_at``, which makes the first copy seen the earliest.
+    Rows are compared in full only where their ``entry_id`` repeats, in the batch or in the table.
     """
     content = [name for name in feed.columns if name != "loaded_at"]
 
+    def earliest(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*content).agg(
+            F.min("loaded_at").alias("loaded_at"), F.max("is_stored").alias("is_stored")
+        )
+
     def apply(draft: Draft, batch: DataFrame) -> None:
         deliveries = ShardedTable(draft, "deliveries", batch.schema, "entry_id")
-        firsts = batch.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
-        deliveries.append(join_on(firsts, deliveries.read_near(batch), content, "left_anti"))
+        stored = deliveries.read_near(batch).withColumn("is_stored", F.lit(True))
+        firsts = combine_repeated(stack(batch, stored), "entry_id", earliest)
+        fresh = firsts.where(F.col("is_stored").isNull()).drop("is_stored")
+        deliveries.replace([], fresh, fresh.count())
 
     return publish_batches(feed, store, apply)
 

@@ -24,6 +24,7 @@ from budgetweave.streaming import alerts, entries, forecasts, jobs, totals
 from budgetweave.streaming.feeds import read_feed
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.costs import measured, one_ledger_shuffle, write_ledger
 from tests.tables import arrow_table, entry, frame, mapping_row, plan_row, write_tables
 
 LEDGER = awkward_tables()["ledger_entries"]
@@ -104,6 +105,14 @@ def test_repeats_are_recognised_after_restarts(stream, awkward_dir):
     assert_matches_sql(deliveries, definition("stream_dedup"), awkward_dir)
 
 
+def test_dropping_repeats_shuffles_a_first_delivery_once(spark, tmp_path):
+    data = write_ledger(spark, tmp_path, 20_000)
+    with measured(spark, tmp_path) as cost:
+        deliveries = jobs.stream_dedup(spark, data)
+    assert_same_rows(deliveries.select("entry_id"), [(n,) for n in range(20_000)])
+    assert cost.shuffled_bytes < 1.5 * one_ledger_shuffle(spark, tmp_path)
+
+
 def test_alerts_ignore_batch_boundaries(spark, stream, awkward_dir):
     job = partial(alerts.budget_alerts, budget=Books(spark, awkward_dir).unit_budget())
     raised = stream(job, _in_order_but_splitting_moments()).read("alerts")
