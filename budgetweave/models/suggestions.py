@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from budgetweave.functions.months import first_day, posted_in
 from budgetweave.functions.text import normalize_key, without_accents, words
 from budgetweave.operators import mapping as mappings
-from budgetweave.operators.joins import join_on
+from budgetweave.operators.joins import join_on, stack
 from budgetweave.operators.plan_audits import nature_totals
-from budgetweave.sources.workspace import materialize
+from budgetweave.sources.workspace import materialize, task_count
 
 _SMOOTHING = 0.1
 # Evidence is added up in whole millionths, so that the order of the rows cannot change a sum.
@@ -22,6 +22,9 @@ _STEPS_PER_NAT = 10**6
 _GRAM_LENGTH = 4
 # Later digits depend on the order in which tasks finish.
 _CONFIDENCE_DECIMALS = 6
+# A term has one lift for each group, and an entry one sum. Either takes eight bytes.
+_BROADCAST_LIFTS = 2**18
+_SUMS_PER_TASK = 2**22
 
 
 def for_natures(plan: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -90,7 +93,8 @@ def for_entries(entries: DataFrame, year: int) -> DataFrame:
     lift = F.round(F.log1p(F.col("count") / _SMOOTHING) * _STEPS_PER_NAT).cast("long")
     by_name = F.map_from_entries(F.collect_list(F.struct("name", lift))).alias("by_name")
     in_order = F.transform(F.lit(groups), lambda name: F.zeroifnull(F.col("by_name")[name]))
-    lifts = materialize(counts.groupBy("term").agg(by_name).select("term", in_order.alias("lifts")))
+    by_term = counts.groupBy("term").agg(by_name, F.sum("count").alias("uses"))
+    lifts = materialize(by_term.select("term", "uses", in_order.alias("lifts")))
     smoothing, all_sizes = _SMOOTHING * lifts.count(), sum(sizes.values())
     log_odds = [
         log(size / all_sizes)
@@ -98,8 +102,9 @@ def for_entries(entries: DataFrame, year: int) -> DataFrame:
         + F.zeroifnull(F.sum(F.col("lifts")[number])) / _STEPS_PER_NAT
         for number, size in enumerate(sizes.values())
     ]
+    tasks = task_count(entries.sparkSession, current.count() * len(groups), _SUMS_PER_TASK)
     scored = (
-        join_on(current.select(*shown, term), lifts, ["term"], "left")
+        _lifts_by_entry(current.select(*shown, term), lifts, _BROADCAST_LIFTS // len(groups), tasks)
         .groupBy(*shown)
         .agg(F.array(*log_odds).alias("log_odds"))
         .withColumn("highest", F.array_max("log_odds"))
@@ -108,6 +113,19 @@ def for_entries(entries: DataFrame, year: int) -> DataFrame:
     return _with_likeliest(scored.select(*shown, odds.alias("odds")), groups)
 
 
+def _lifts_by_entry(used: DataFrame, lifts: DataFrame, common_terms: int, tasks: int) -> DataFrame:
+    """The rows of each entry in one of ``tasks`` partitions, with each known term's ``lifts`` once.
+
+    Sums that start before an entry's terms are together would hold nearly every entry in every
+    task. The commonest terms get their lifts after the shuffle, by broadcast, and the rest before.
+    """
+    most_used = lifts.orderBy(F.desc("uses")).limit(common_terms)
+    common = F.broadcast(materialize(most_used.select("term", F.col("lifts").alias("common"))))
+    rare = join_on(used.join(common, "term", "left_anti"), lifts.drop("uses"), ["term"])
+    together = stack(used, rare.drop("term")).repartition(tasks, "entry_id")
+    return together.join(common, "term", "left").withColumn("lifts", F.coalesce("lifts", "common"))
+
+
 def _with_likeliest(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Swap ``odds``, an array in the order of ``groups``, for a suggestion and its confidence."""
     best = F.array_max("odds")

@@ -120,6 +120,19 @@ def test_each_of_very_many_units_can_decide_the_group(spark, tmp_path):
     assert suggested.where("suggested_group = booked_group").count() == 60_000
 
 
+def test_no_task_holds_the_evidence_of_all_entries_for_all_groups(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries, groups, number = 200_000, 60, F.col("entry_id")
+    day = F.when(number < groups, "2025-03-01").otherwise("2026-03-01").cast("date")
+    label = (number % groups).cast("string")
+    columns = {"posting_date": day, "level3": label, "org_unit": label, "memo": label}
+    data = write_ledger(spark, tmp_path, groups + entries, **columns)
+    with measured(spark, tmp_path) as cost:
+        right = F.count_if(F.col("suggested_group") == F.col("booked_group"))
+        assert jobs.posting_group_suggestions(spark, data).agg(right).first()[0] == entries
+    assert cost.task_memory < 8 * entries * groups
+
+
 @pytest.mark.parametrize(
     ("mapping", "expected"), [([], (None, None)), ([mapping_row()], ("STAFF", 1.0))]
 )
