@@ -8,42 +8,58 @@ from pyspark.sql import functions as F
 from budgetweave.functions.text import normalize_key
 from budgetweave.operators.ledger import booked, with_period
 from budgetweave.operators.quantiles import quantiles
-from budgetweave.sources.workspace import materialize
+from budgetweave.sources.workspace import materialize, task_count
 
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
 # 2**14 registers give a standard error of about 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
+_VALUES_PER_TASK = 2**19
+# So many values are drawn to find the frequent ones. No count depends on which they are.
+_PROBED_VALUES = 2**17
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """For each column: rows, nulls, exact distinct values, and distinct text once normalised.
 
-    The table is scanned once and turned into pairs of column and value, which are counted before
-    they are shuffled. Only the distinct values are then normalised.
+    Values are counted in tasks of a bounded size, each of which has all spellings of its keys.
+    Frequent values would crowd a task, so those that turn up in a small draw of the rows are sent
+    just once. Every other value of every row is sent as it is, so the draw changes no count.
     """
+    spark, names = table.sparkSession, table.columns
+    rows, *filled = table.agg(F.count("*"), *(F.count(table[name]) for name in names)).first()
+    drawn = table.sample(fraction=_PROBED_VALUES / max(sum(filled), _PROBED_VALUES), seed=0)
+    known = materialize(_values(drawn).distinct())
+    others = _values(table).join(F.broadcast(known), known.columns, "left_anti")
+
     text_positions = [n for n, (_, kind) in enumerate(table.dtypes) if kind == "string"]
-    is_text = F.col("position").isin(text_positions)
-    as_text = F.array(*(table[name].cast("string") for name in table.columns))
-    value, rows = F.col("value"), F.col("count")
-    sums = ["row_count", "null_count", "distinct_count"]
+    is_text, value = F.col("position").isin(text_positions), F.col("value")
+    key = F.when(is_text, normalize_key(value)).otherwise(value).alias("key")
     counted = (
-        table.select(F.posexplode(as_text).alias("position", "value"))
-        .groupBy("position", value)
+        known.unionByName(others)
+        .select("position", key, F.when(is_text, value).alias("spelling"))
+        .repartition(task_count(spark, sum(filled), _VALUES_PER_TASK), "position", "key")
+        .distinct()
+        .groupBy("position", "key")
         .count()
-        .groupBy("position", F.when(is_text, normalize_key(value)).alias("key"))
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-        )
         .groupBy("position")
-        .agg(*(F.sum(name).alias(name) for name in sums), F.count("key").alias("keys"))
+        .agg(F.sum("count").alias("distinct_count"), F.count("*").alias("keys"))
     )
-    names = F.posexplode(F.lit(table.columns)).alias("position", "column_name")
-    every_column = table.sparkSession.range(1).select(names).join(counted, "position", "left")
-    normalised = F.when(is_text, F.col("keys")).alias("normalised_count")
-    return every_column.fillna(0).select("column_name", *sums, normalised)
+    columns = spark.range(1).select(F.posexplode(F.lit(names)).alias("position", "column_name"))
+    null_count = F.lit([rows - count for count in filled])[F.col("position")]
+    return columns.join(counted, "position", "left").select(
+        "column_name",
+        F.lit(rows).cast("long").alias("row_count"),
+        null_count.cast("long").alias("null_count"),
+        F.zeroifnull("distinct_count").alias("distinct_count"),
+        F.when(is_text, F.zeroifnull("keys")).alias("normalised_count"),
+    )
+
+
+def _values(table: DataFrame) -> DataFrame:
+    """Every ``value`` that is not null, as text, with the ``position`` of its column."""
+    as_text = F.array(*(table[name].cast("string") for name in table.columns))
+    return table.select(F.posexplode(as_text).alias("position", "value")).dropna()
 
 
 def amount_quantiles(ledger: DataFrame, rank_error: float = 0.001) -> DataFrame:
